@@ -1,0 +1,58 @@
+"""A join that stays spread over the cluster when one key holds much of the data."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
+
+from isohyet.session import shuffle_partitions
+
+TILE_ROWS = 256
+
+# Bounds the broadcast of crowded keys. A key that misses the list holds less than this fraction
+# of the rows; it is joined in full all the same, as a single tile.
+MAX_CROWDED_KEYS = 50_000
+
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """An inner equi-join for keys that may have many rows on both sides.
+
+    Adaptive execution judges skew by the bytes that enter a join, so it overlooks a key whose
+    few thousand rows pair up into millions. Here the rows of such a key are hashed into bands of
+    about ``tile_rows`` on each side, and every pair of bands becomes a join key of its own.
+    Both inputs are read twice, so an expensive one should be materialized first.
+    """
+    tasks = shuffle_partitions(left.sparkSession)
+    sides = left.select(*keys, F.lit(True).alias("is_left")).union(
+        right.select(*keys, F.lit(False))
+    )
+
+    def bands(rows: str) -> Column:
+        return F.least(F.floor(F.col(rows) / tile_rows) + 1, F.lit(tasks)).cast("int")
+
+    crowded = F.broadcast(
+        sides.groupBy(*keys)
+        .agg(F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right"))
+        .where(F.greatest("n_left", "n_right") >= tile_rows)
+        .orderBy((F.col("n_left") + F.col("n_right")).desc(), *keys)
+        .limit(MAX_CROWDED_KEYS)
+        .select(*keys, bands("n_left").alias("left_bands"), bands("n_right").alias("right_bands"))
+    )
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+        own_band = F.coalesce(F.pmod(F.hash(*plain), F.col(f"{own}_bands")), F.lit(0))
+        other_bands = F.sequence(F.lit(0), F.coalesce(F.col(f"{other}_bands") - 1, F.lit(0)))
+        return rows.join(crowded, list(keys), "left").select(
+            *rows.columns,
+            own_band.alias(f"{own}_band"),
+            F.explode(other_bands).alias(f"{other}_band"),
+        )
+
+    tile = [*keys, "left_band", "right_band"]
+    spread = tiled(left, "left", "right").repartition(tasks, *tile)
+    partners = tiled(right, "right", "left").repartition(tasks, *tile).hint("merge")
+    return spread.join(partners, tile).drop("left_band", "right_band")

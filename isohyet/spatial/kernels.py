@@ -1,0 +1,96 @@
+"""NumPy steps that run inside Spark tasks, each on one tile of bounded size.
+
+The module travels with the tasks, so executors need NumPy and pandas but not this package. For
+that reason it imports nothing from the package.
+"""
+
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def merge_linked(links: pd.DataFrame) -> pd.DataFrame:
+    """Map each ``node`` of the links ``node_a``-``node_b`` to the least it is connected with."""
+    ends, nodes = pd.factorize(pd.concat([links["node_a"], links["node_b"]]), sort=True)
+    first, second = np.split(ends, 2)
+    root = np.arange(len(nodes))
+    while (root[first] != root[second]).any():
+        lesser, greater = np.sort([root[first], root[second]], axis=0)
+        np.minimum.at(root, greater, lesser)
+        while (root[root] != root).any():
+            root = root[root]
+    merged = root != np.arange(len(nodes))
+    return pd.DataFrame({"node": nodes[merged], "root": nodes[root[merged]]})
+
+
+def keep_spaced(tile: pd.DataFrame, chord_m: float) -> pd.DataFrame:
+    """The sites of a tile that are certain to survive thinning, deciding in order of ``turn``.
+
+    A site on the tile's rim has neighbours that the tile does not show. Unless a kept site covers
+    it, it stays open, and so does every later site that it could displace.
+    """
+    tile = tile.sort_values("turn")
+    points = tile[["x", "y", "z"]].to_numpy()
+    still_open = tile["on_rim"].to_numpy(copy=True)
+    covered = np.zeros(len(tile), dtype=bool)
+    kept = np.zeros(len(tile), dtype=bool)
+    for site, point in enumerate(points):
+        if covered[site]:
+            continue
+        near = np.linalg.norm(points[site:] - point, axis=1) < chord_m
+        if still_open[site]:
+            still_open[site:] |= near
+        else:
+            kept[site] = True
+            covered[site:] |= near
+    return tile.loc[kept, ["station_id", "latitude", "longitude", "record_years"]]
+
+
+def solve_kriging(
+    latitude: pd.Series,
+    longitude: pd.Series,
+    blocks: pd.Series,
+    *,
+    nugget: float,
+    sill: float,
+    range_m: float,
+    earth_radius_m: float,
+) -> pd.DataFrame:
+    """The ordinary-kriging ``estimate`` and ``variance`` at a batch of nodes.
+
+    A node's ``blocks`` are laid end to end as latitude, longitude, gauges and value. Nodes with
+    equally many blocks are solved together.
+    """
+    scale = (nugget + sill) or 1.0
+    nodes = _unit_vectors(latitude.to_numpy(), longitude.to_numpy())
+    sizes = blocks.map(len).to_numpy() // 4
+    estimate, variance = np.empty((2, len(blocks)))
+
+    def covariance(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        chord = np.linalg.norm(first - second, axis=-1) * earth_radius_m
+        return sill / scale * np.exp(-chord / range_m)
+
+    for size in np.unique(sizes):
+        rows = sizes == size
+        lat, lon, n_gauges, value = np.moveaxis(np.stack(blocks[rows]).reshape(-1, size, 4), -1, 0)
+        points = _unit_vectors(lat, lon)
+        # The last row and column make the weights add up to one.
+        system = np.ones((len(points), size + 1, size + 1))
+        system[:, :-1, :-1] = covariance(points[:, :, None], points[:, None, :])
+        system[:, range(size), range(size)] += nugget / scale / n_gauges + 1e-9
+        system[:, -1, -1] = 0
+        target = np.ones((len(points), size + 1))
+        target[:, :-1] = covariance(points, nodes[rows, None])
+        solution = np.linalg.solve(system, target[..., None])[..., 0]
+        estimate[rows] = (solution[:, :-1] * value).sum(axis=1)
+        variance[rows] = (nugget + sill) * (1 - (solution * target).sum(axis=1))
+    return pd.DataFrame({"estimate": estimate, "variance": variance.clip(min=0)})
+
+
+def _unit_vectors(latitude: np.ndarray, longitude: np.ndarray) -> np.ndarray:
+    lat, lon = np.radians(latitude), np.radians(longitude)
+    return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=-1)
