@@ -41,7 +41,7 @@ def refresh_rainfall_summary(
     whether the feed has already been applied to ``observations``.
     """
     newest = materialize(newest_messages(feed.where(element_in(["PRCP"]))))
-    touched = newest.select(country_code(), obs_year()).distinct()
+    touched = materialize(newest.select(country_code(), obs_year()).distinct())
     years = summary.partitions_of(touched)
     if not years:
         return
@@ -51,11 +51,11 @@ def refresh_rainfall_summary(
         observations.where(F.col("obs_date").between(first_day, last_day))
         .transform(with_country_code)
         .transform(with_year)
-        .join(materialize(touched), _GROUP, "left_semi")
+        .join(touched, _GROUP, "left_semi")
     )
     recomputed = summary_by_country_year(apply_corrections(affected, newest), "PRCP")
-    changes = touched.join(recomputed, _GROUP, "left").withColumn("touched", F.lit(True))
-    summary.upsert(materialize(changes), _GROUP, keep=F.col("n_values").isNotNull())
+    untouched = summary.read(years).join(touched, _GROUP, "left_anti")
+    summary.replace_partitions(untouched.union(recomputed.withColumn("touched", F.lit(True))), years)
 
 
 def _store(rows: DataFrame, table_dir: str) -> StoredTable:

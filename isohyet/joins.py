@@ -1,6 +1,7 @@
-"""A join that stays spread over the cluster when one key holds much of the data."""
+"""Joins for the cases that adaptive execution does not cover."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,10 @@ TILE_ROWS = 256
 # of the rows; it is joined in full all the same, as a single tile.
 MAX_CROWDED_KEYS = 50_000
 
+# A Bloom filter has a 64-bit word per eight keys, which lets through about 4% of the other rows.
+# Its broadcast is bounded by this many words; with more than 32 keys in each it is not worth it.
+MAX_BLOOM_WORDS = 2**22
+
 
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
@@ -56,3 +61,34 @@ def tiled_join(
     spread = tiled(left, "left", "right").repartition(tasks, *tile)
     partners = tiled(right, "right", "left").repartition(tasks, *tile).hint("merge")
     return spread.join(partners, tile).drop("left_band", "right_band")
+
+
+def filter_by_key(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: Literal["semi", "anti"]
+) -> DataFrame:
+    """The rows whose key is (``semi``) or is not (``anti``) in ``other``; null equals null."""
+    other_keys = other.select(*(F.col(key).alias(f"other_{key}") for key in keys))
+    same_key = [F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys]
+    return rows.join(other_keys, same_key, how)
+
+
+def possible_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key is in ``other``, and a few more, found without shuffling ``rows``.
+
+    This goes in front of an exact join with a side that is too large to broadcast. Spark adds a
+    Bloom filter by itself only where that side has a selective predicate.
+    """
+    n_keys = other.count()
+    if n_keys > 32 * MAX_BLOOM_WORDS:
+        return rows
+    n_words = min(n_keys // 8 + 1, MAX_BLOOM_WORDS)
+
+    def with_bits(frame: DataFrame) -> DataFrame:
+        # A shift uses only the lowest six bits of its count, so each term picks one of 64 bits.
+        bits = " | ".join(f"shiftleft(1L, int(key_hash >> {start}))" for start in (40, 46, 52, 58))
+        hashed = frame.withColumn("key_hash", F.xxhash64(*keys))
+        return hashed.withColumns({"word": F.pmod("key_hash", n_words), "bits": F.expr(bits)})
+
+    bloom = with_bits(other).groupBy("word").agg(F.bit_or("bits").alias("all_bits"))
+    has_all_bits = F.col("bits").bitwiseAND(F.col("all_bits")) == F.col("bits")
+    return with_bits(rows).join(F.broadcast(bloom), "word").where(has_all_bits).select(*rows.columns)

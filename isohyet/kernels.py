@@ -1,4 +1,4 @@
-"""NumPy steps that run inside Spark tasks, each on one tile of bounded size.
+"""NumPy steps that run inside Spark tasks, each on groups of bounded size.
 
 The module travels with the tasks, so executors need NumPy and pandas but not this package. For
 that reason it imports nothing from the package.
@@ -13,6 +13,26 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def clip_histograms(
+    values: pd.Series, counts: pd.Series, sigmas: float, tolerance: float
+) -> pd.DataFrame:
+    """Sigma-clip a batch of histograms, all at once, until no pass removes anything."""
+    n_kept, mean, spread = np.zeros((3, len(values)))
+    owner = np.repeat(np.arange(len(values)), values.map(len))
+    value, count = np.concatenate(values.to_numpy()), np.concatenate(counts.to_numpy())
+    while len(owner):
+        active, starts = np.unique(owner, return_index=True)
+        n_kept[active] = np.add.reduceat(count, starts)
+        mean[active] = np.add.reduceat(count * value, starts) / n_kept[active]
+        distance = np.abs(value - mean[owner])
+        squares = np.add.reduceat(count * distance**2, starts)
+        spread[active] = np.sqrt(squares / np.maximum(n_kept[active] - 1, 1))
+        extreme = distance > sigmas * spread[owner] + tolerance
+        goes_on = ~extreme & np.isin(owner, owner[extreme])
+        owner, value, count = owner[goes_on], value[goes_on], count[goes_on]
+    return pd.DataFrame({"n_kept": n_kept.astype("int64"), "mean_value": mean, "spread": spread})
+
+
 def merge_linked(links: pd.DataFrame) -> pd.DataFrame:
     """Map each ``node`` of the links ``node_a``-``node_b`` to the least it is connected with."""
     ends, nodes = pd.factorize(pd.concat([links["node_a"], links["node_b"]]), sort=True)

@@ -1,12 +1,13 @@
 """Which temperature readings look faulty, learnt from the suppliers' past quality flags."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isohyet.functions.readings import is_measurement_of, is_unflagged
 from isohyet.models.linear import fit_logistic, with_prediction
-from isohyet.schema import LOST_VALUE, TEMPERATURE_ELEMENTS
-from isohyet.workspace import materialize
+from isohyet.schema import LOST_VALUE, READING_KEY, TEMPERATURE_ELEMENTS
 
 FEATURES = ("jump", "large_jump", "inverted", "lost", "repetition")
 
@@ -19,9 +20,11 @@ GREATEST_JUMP_DEGREES = 20
 
 def quality_flag_model(observations: DataFrame, first_test_year: int) -> DataFrame:
     """Fit on the flags before a year; return the later readings with ``flagged`` and ``score``."""
-    examples = materialize(flag_examples(observations))
-    model = fit_logistic(examples.where(F.year("obs_date") < first_test_year), FEATURES, "flagged")
-    later = examples.where(F.year("obs_date") >= first_test_year)
+    first_day = date(first_test_year, 1, 1)
+    earlier = flag_examples(observations.where(F.col("obs_date") < first_day))
+    model = fit_logistic(earlier, FEATURES, "flagged")
+    with_context = observations.where(F.col("obs_date") >= first_day - timedelta(CONTEXT_DAYS))
+    later = flag_examples(with_context).where(F.col("obs_date") >= first_day)
     return with_prediction(later, "score", model and model.probability()).drop(*FEATURES)
 
 
@@ -30,47 +33,45 @@ def flag_examples(observations: DataFrame) -> DataFrame:
 
     The features use values and dates only, never a flag.
     """
-    summaries = [column for element in TEMPERATURE_ELEMENTS for column in _summary(element)]
-    return (
+    in_order = Window.partitionBy("station_id").orderBy("obs_date")
+    middles = (((F.col(f"{e}.low") + F.col(f"{e}.high")) / 2).alias(e) for e in TEMPERATURE_ELEMENTS)
+    days = (
         observations.where(is_measurement_of(TEMPERATURE_ELEMENTS))
         .groupBy("station_id", "obs_date")
-        .agg(*summaries)
-        .withColumn("readings", F.array(*map(_example, TEMPERATURE_ELEMENTS)))
-        .select("station_id", "obs_date", F.inline("readings"))
-        .where(F.col("flagged").isNotNull())
+        .agg(*map(_summary, TEMPERATURE_ELEMENTS))
+        .withColumn("inverted", (F.col("TMIN.low") > F.col("TMAX.high")).eqNullSafe(True))
+        .withColumn("day", F.struct("obs_date", *middles))
+        .withColumns({"before": F.lag("day").over(in_order), "after": F.lead("day").over(in_order)})
+    )
+    context = ["station_id", "obs_date", "inverted", "before", "after"]
+    # A spike is far from the days on both sides of it. The day next to a spike is not.
+    distance = F.coalesce(
+        F.least(_distance_from("before"), _distance_from("after")), (F.col("high") - F.col("low")) / 2
+    )
+    return (
+        days.unpivot(context, list(TEMPERATURE_ELEMENTS), "element", "reading")
+        .select("*", "reading.*")
+        .where(F.col("n_rows") > 0)
+        .withColumn("jump", F.rint(F.least(distance / 10, F.lit(GREATEST_JUMP_DEGREES))))
+        .withColumn("large_jump", F.col("jump") >= GREATEST_JUMP_DEGREES / 2)
+        .withColumns({"lost": F.col("low") == LOST_VALUE, "repetition": F.floor(F.log2("n_rows"))})
+        .select(*READING_KEY, "flagged", *FEATURES)
     )
 
 
-def _summary(element: str) -> list[Column]:
-    """The aggregates of an element's rows on one day, as ``<element>_<measure>``."""
+def _summary(element: str) -> Column:
     own = F.col("element") == element
     value = F.when(own, F.col("value"))
-    return [
-        F.min(value).alias(f"{element}_low"),
-        F.max(value).alias(f"{element}_high"),
-        F.count(value).alias(f"{element}_rows"),
-        F.bool_or(F.when(own, ~is_unflagged())).alias(f"{element}_flagged"),
-    ]
-
-
-def _example(element: str) -> Column:
-    in_order = Window.partitionBy("station_id").orderBy("obs_date")
-    low, high = F.col(f"{element}_low"), F.col(f"{element}_high")
-
-    def distance_from_day(offset: int) -> Column:
-        other = F.lag((low + high) / 2, offset).over(in_order)
-        days_apart = F.abs(F.datediff("obs_date", F.lag("obs_date", offset).over(in_order)))
-        return F.when(days_apart <= CONTEXT_DAYS, F.greatest(high - other, other - low))
-
-    # A spike is far from the days on both sides of it. The day next to a spike is not.
-    distance = F.coalesce(F.least(distance_from_day(1), distance_from_day(-1)), (high - low) / 2)
-    jump = F.rint(F.least(distance / 10, F.lit(GREATEST_JUMP_DEGREES)))
     return F.struct(
-        F.lit(element).alias("element"),
-        F.col(f"{element}_flagged").alias("flagged"),
-        jump.alias("jump"),
-        (jump >= GREATEST_JUMP_DEGREES / 2).alias("large_jump"),
-        (F.col("TMIN_low") > F.col("TMAX_high")).eqNullSafe(True).alias("inverted"),
-        (low == LOST_VALUE).alias("lost"),
-        F.floor(F.log2(f"{element}_rows")).alias("repetition"),
-    )
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
+        F.count(value).alias("n_rows"),
+        F.bool_or(own & ~is_unflagged()).alias("flagged"),
+    ).alias(element)
+
+
+def _distance_from(day: str) -> Column:
+    """How far a reading's furthest row is from the same element on an adjacent day."""
+    other = F.when(F.col("element") == "TMAX", F.col(f"{day}.TMAX")).otherwise(F.col(f"{day}.TMIN"))
+    is_close = F.abs(F.datediff("obs_date", f"{day}.obs_date")) <= CONTEXT_DAYS
+    return F.when(is_close, F.greatest(F.col("high") - other, other - F.col("low")))

@@ -6,7 +6,7 @@ precipitation data", 1986). Each pass finds the strongest step in every unbroken
 unless a neighbour's own jump could explain it, and levels the segments to the latest one. Passes
 repeat, against the adjusted neighbours, until one finds nothing.
 
-Neighbours are pooled by *region*, a cube a quarter of the radius wide. Every station in range
+Neighbours are pooled by *region*, a cube a third of the radius wide. Every station in range
 counts, yet no two stations are ever paired, so the work is linear however dense the network is.
 """
 
@@ -23,7 +23,7 @@ from isohyet.spatial.sites import station_sites
 from isohyet.workspace import materialize
 
 _SERIES = ("station_id", "element")
-_REGIONS_PER_RADIUS = 4
+_REGIONS_PER_RADIUS = 3
 
 # A jump counts as a station's own if it is this many times the mean size of those that its
 # neighbours show within so many months of it.
@@ -53,42 +53,44 @@ def homogenize_temperatures(
     ``n_neighbours`` says how many stations the month could be compared with. Months without a
     normal or a valid position have none, but are adjusted along with the rest of their segment.
     """
-    sites = materialize(
-        with_cartesian(station_sites(stations)).withColumn(
-            "region", own_cube(test.radius_m / _REGIONS_PER_RADIUS)
-        )
-    )
-    links = materialize(_region_links(sites, test.radius_m))
-    months = materialize(
+    side = test.radius_m / _REGIONS_PER_RADIUS
+    sites = with_cartesian(station_sites(stations)).withColumn("region", own_cube(side))
+    located = materialize(
         monthly_anomalies(observations, TEMPERATURE_ELEMENTS)
-        .join(sites.select("station_id", "region"), "station_id", "left")
         .withColumn("month", F.col("obs_year") * 12 + F.col("obs_month"))
-        .withColumns({"segment": F.lit(0), "adjustment": F.lit(0.0)})
+        .join(sites, "station_id", "left")
     )
+    links = materialize(_region_links(located.dropna(subset=["region", "anomaly"]), test.radius_m))
+
+    has_anomaly = F.when(F.col("anomaly").isNotNull(), 1.0)
+    compared = _with_neighbour_sums(located, links, weight=has_anomaly, anomaly=F.col("anomaly"))
+    comparable = (F.col("n_others") >= test.min_neighbours) & (F.col("others_weight") > 0)
+    months = compared.select(
+        *_SERIES,
+        *("obs_year", "obs_month", "month", "region", "mean_value", "others_weight"),
+        F.col("n_others").alias("n_neighbours"),
+        F.when(comparable, F.col("anomaly") - _neighbour_mean("anomaly")).alias("raw_difference"),
+        F.lit(0).alias("segment"),
+        F.lit(0.0).alias("adjustment"),
+    ).withColumn("difference", F.col("raw_difference"))
     while True:
-        compared = _with_neighbour_mean(months, F.col("anomaly") + F.col("adjustment"), links)
-        tested = materialize(_with_strongest_step(compared, test))
+        tested = materialize(_with_strongest_step(months, test))
         if tested.where("at_step").isEmpty():
             break
-        judged = materialize(_with_own_breaks(tested, links))
-        if judged.where("at_break").isEmpty():
+        levelled = materialize(_levelled(_with_own_breaks(tested, links)))
+        if levelled.where("at_break").isEmpty():
             break
-        months = _levelled(judged).select(*months.columns)
+        months = _against_adjusted_neighbours(levelled, links).select(*months.columns)
     return tested.select(
         *_SERIES,
-        "obs_year",
-        "obs_month",
-        "mean_value",
-        "n_neighbours",
-        "segment",
-        "adjustment",
+        *("obs_year", "obs_month", "mean_value", "n_neighbours", "segment", "adjustment"),
         (F.col("mean_value") + F.col("adjustment")).alias("adjusted_value"),
     )
 
 
-def _region_links(sites: DataFrame, radius_m: float) -> DataFrame:
+def _region_links(points: DataFrame, radius_m: float) -> DataFrame:
     """Regions in range of each other, with a weight that falls from 1 to 0 at the radius."""
-    regions = sites.groupBy("region").agg(*centre_of_points())
+    regions = points.groupBy("region").agg(*centre_of_points())
     return pairs_within(regions, regions, radius_m).select(
         F.col("region_a").alias("target"),
         F.col("region_b").alias("region"),
@@ -96,39 +98,48 @@ def _region_links(sites: DataFrame, radius_m: float) -> DataFrame:
     )
 
 
-def _with_neighbour_mean(months: DataFrame, value: Column, links: DataFrame) -> DataFrame:
-    """Add ``neighbour_mean`` of a value over the ``n_neighbours`` other stations that have it."""
+def _with_neighbour_sums(months: DataFrame, links: DataFrame, **values: Column) -> DataFrame:
+    """Add ``others_<name>``, the weighted sum of each value over the other stations in range.
+
+    The values are null together, on the rows that take no part. ``n_others`` counts the rest.
+    """
     key = ["region", "element", "month"]
-    weight = F.col("weight")
+    takes_part = next(iter(values.values())).isNotNull()
     around = (
-        months.where(value.isNotNull())
+        months.where(takes_part)
         .groupBy(*key)
-        .agg(F.sum(value).alias("total"), F.count("*").alias("n"))
+        .agg(F.count("*").alias("n"), *(F.sum(v).alias(f"sum_{name}") for name, v in values.items()))
         .join(links, "region")
         .groupBy(F.col("target").alias("region"), "element", "month")
         .agg(
-            F.sum(weight * F.col("total")).alias("all_total"),
-            F.sum(weight * F.col("n")).alias("all_weight"),
-            F.sum("n").alias("all_n"),
+            F.sum("n").alias("n_others"),
+            *(F.expr(f"sum(weight * sum_{name}) AS others_{name}") for name in values),
         )
     )
-    without_own = {
-        "neighbour_mean": F.try_divide(F.col("all_total") - value, F.col("all_weight") - 1),
-        "n_neighbours": F.coalesce(F.when(value.isNotNull(), F.col("all_n") - 1), F.lit(0)),
-    }
-    joined = months.join(around, key, "left")
-    return joined.withColumns(without_own).drop("all_total", "all_weight", "all_n")
+    own = {"n_others": takes_part.cast("int")} | {f"others_{name}": v for name, v in values.items()}
+    return months.join(around, key, "left").withColumns(
+        {name: F.zeroifnull(F.col(name) - F.zeroifnull(share)) for name, share in own.items()}
+    )
+
+
+def _neighbour_mean(name: str) -> Column:
+    return F.try_divide(f"others_{name}", "others_weight")
+
+
+def _against_adjusted_neighbours(months: DataFrame, links: DataFrame) -> DataFrame:
+    """Update ``difference`` by the neighbours' adjustments, of which few are not zero."""
+    summed = _with_neighbour_sums(months, links, adjustment=F.nullifzero("adjustment"))
+    return summed.withColumn("difference", F.col("raw_difference") - _neighbour_mean("adjustment"))
 
 
-def _with_strongest_step(compared: DataFrame, test: BreakTest) -> DataFrame:
+def _with_strongest_step(months: DataFrame, test: BreakTest) -> DataFrame:
     """Find the split of each segment with the greatest two-sample t, if it passes the test.
 
     ``at_step`` marks the first month after the split, and ``nearby_jump`` is the size of the jump
-    for the months around it and zero for the others.
+    for the months around it and null for the others.
     """
     segment = Window.partitionBy(*_SERIES, "segment")
     earlier = segment.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    comparable = F.col("n_neighbours") >= test.min_neighbours
     difference = F.col("difference")
 
     n, n_before = F.count(difference).over(segment), F.count(difference).over(earlier)
@@ -143,22 +154,22 @@ def _with_strongest_step(compared: DataFrame, test: BreakTest) -> DataFrame:
         & (explained * (n - 2) >= test.min_t**2 * unexplained)
     )
     step = F.when(passes, F.struct(explained, "month", F.abs(jump).alias("size")))
-    is_near = F.abs(F.col("month") - F.col("step.month")) <= _SAME_TIME_MONTHS
+    months_apart = F.abs(F.col("month") - F.col("step.month"))
+    is_near = difference.isNotNull() & (months_apart <= _SAME_TIME_MONTHS)
     return (
-        compared.withColumn("difference", F.when(comparable, F.expr("anomaly - neighbour_mean")))
-        .withColumn("step", step)
+        months.withColumn("step", step)
         .withColumn("step", F.max("step").over(segment))
         .withColumn("at_step", F.col("month").eqNullSafe(F.col("step.month")))
-        .withColumn("nearby_jump", F.when(is_near, F.col("step.size")).otherwise(0.0))
+        .withColumn("nearby_jump", F.when(is_near, F.col("step.size")))
         .drop("step")
     )
 
 
 def _with_own_breaks(tested: DataFrame, links: DataFrame) -> DataFrame:
     """Mark ``at_break`` the steps that are not the echo of a jump at a neighbour."""
-    jump = F.when(F.col("anomaly").isNotNull(), F.col("nearby_jump"))
-    is_own = jump > _OWN_JUMP_RATIO * F.col("neighbour_mean")
-    return _with_neighbour_mean(tested, jump, links).withColumn("at_break", F.col("at_step") & is_own)
+    summed = _with_neighbour_sums(tested, links, jump=F.col("nearby_jump"))
+    is_own = F.col("nearby_jump") > _OWN_JUMP_RATIO * _neighbour_mean("jump")
+    return summed.withColumn("at_break", F.col("at_step") & is_own).select(*tested.columns, "at_break")
 
 
 def _levelled(judged: DataFrame) -> DataFrame:

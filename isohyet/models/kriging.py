@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from isohyet.functions.dates import days_in_month
 from isohyet.functions.sphere import EARTH_RADIUS_M
+from isohyet.kernels import solve_kriging
 from isohyet.operators.day_values import monthly_means
 from isohyet.spatial.cubes import centre_of_points, own_cube, with_cartesian
-from isohyet.spatial.kernels import solve_kriging
 from isohyet.spatial.radius import pairs_within
 from isohyet.spatial.sites import SPOT, station_sites
 from isohyet.workspace import materialize

@@ -7,10 +7,11 @@ is clipped there to the end, with no further shuffle; a wider one gets a Spark j
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.readings import is_measurement_of, obs_month
+from isohyet.kernels import clip_histograms
 from isohyet.operators.rows import combine_extracts
 from isohyet.schema import TEMPERATURE_ELEMENTS
 from isohyet.workspace import materialize
@@ -69,48 +70,19 @@ def sigma_clip(
 
 
 def _clip_in_rows(bins: DataFrame, keys: list[str], sigmas: float, min_values: int) -> DataFrame:
-    def clip_once(state: Column, _: Column) -> Column:
-        kept = F.filter(
-            state.bins, lambda bin_: _is_kept(bin_.value, state.mean_value, state.spread, sigmas)
-        )
-        return F.when(state.settled, state).otherwise(_describe(kept, state.n_kept))
-
-    # A pass that changes something removes a bin, so one step per bin always reaches the end.
-    final = F.aggregate("bins", _describe(F.col("bins"), F.lit(0)), clip_once)
+    clip = F.pandas_udf(
+        lambda values, counts: clip_histograms(values, counts, sigmas, _TOLERANCE),
+        "n_kept long, mean_value double, spread double",
+    )
     return (
         bins.groupBy(*keys)
         .agg(F.sum("n").alias("n_values"), F.collect_list(F.struct("value", "n")).alias("bins"))
         .where(F.col("n_values") >= min_values)
-        .select(*keys, "n_values", F.inline(F.array(final)))
-        .select(*keys, "n_values", "n_kept", "mean_value", "spread")
+        .withColumn("clipped", clip("bins.value", "bins.n"))
+        .select(*keys, "n_values", "clipped.*")
     )
 
 
-def _describe(bins: Column, n_before: Column) -> Column:
-    """A histogram with its size, mean and spread, by Welford's update for weighted values."""
-
-    def add(moments: Column, bin_: Column) -> Column:
-        n = moments.n + bin_.n
-        step = bin_.value - moments.mean
-        return F.struct(
-            n.alias("n"),
-            (moments.mean + step * (bin_.n / n)).alias("mean"),
-            (moments.squares + (moments.n / n) * bin_.n * step * step).alias("squares"),
-        )
-
-    def finish(moments: Column) -> Column:
-        return F.struct(
-            bins.alias("bins"),
-            moments.n.alias("n_kept"),
-            moments.mean.alias("mean_value"),
-            F.sqrt(F.try_divide(moments.squares, moments.n - 1)).alias("spread"),
-            (moments.n == n_before).alias("settled"),
-        )
-
-    nothing = F.expr("named_struct('n', 0L, 'mean', 0D, 'squares', 0D)")
-    return F.aggregate(bins, nothing, add, finish)
-
-
 def _clip_by_jobs(
     bins: DataFrame, groups: DataFrame, keys: list[str], sigmas: float
 ) -> list[DataFrame]:
@@ -130,26 +102,18 @@ def _clip_by_jobs(
                 F.max(value).alias("high"),
             )
         )
-        variance = F.try_divide(F.sum(n * F.pow(value - mean, 2)), F.sum(n) - 1)
+        variance = F.sum(n * F.pow(value - mean, 2)) / F.greatest(F.sum(n) - 1, F.lit(1))
         described = materialize(
             bins.join(centred, keys)
             .where(value.between(F.col("low"), F.col("high")))
             .groupBy(*centred.columns)
             .agg(F.sqrt(variance).alias("spread"))
         )
-        low = F.greatest("low", mean - _allowance(spread, sigmas))
-        high = F.least("high", mean + _allowance(spread, sigmas))
+        low = F.greatest("low", mean - sigmas * spread - _TOLERANCE)
+        high = F.least("high", mean + sigmas * spread + _TOLERANCE)
         narrowed = ((low > F.col("low")) | (high < F.col("high"))) & ~F.isnan(low)
         results.append(described.where(~narrowed).drop("low", "high"))
         groups = described.where(narrowed).select(
             *keys, "n_values", low.alias("low"), high.alias("high")
         )
     return results
-
-
-def _allowance(spread: Column, sigmas: float) -> Column:
-    return sigmas * F.coalesce(spread, F.lit(0.0)) + _TOLERANCE
-
-
-def _is_kept(value: Column, mean: Column, spread: Column, sigmas: float) -> Column:
-    return F.abs(value - mean) <= _allowance(spread, sigmas)

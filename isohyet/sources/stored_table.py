@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from isohyet.joins import filter_by_key, possible_matches
 from isohyet.sources import filesystem
 
 Partition = int | None
@@ -96,12 +97,10 @@ class StoredTable:
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add those of ``rows`` whose key is not stored yet; null equals null.
 
-        The stored side is first cut down to the keys on offer, so it is only scanned, not
-        shuffled, whenever the offer is small enough to broadcast.
+        The stored side is scanned but hardly shuffled: it is first cut down to the keys on offer.
         """
-        stored = self.read(self.partitions_of(rows)).select(*keys)
-        present = _filter_by_key(stored, rows, keys, "left_semi").distinct()
-        self.append(_filter_by_key(rows, present, keys, "left_anti"))
+        stored = possible_matches(self.read(self.partitions_of(rows)).select(*keys), rows, keys)
+        self.append(filter_by_key(rows, stored.distinct(), keys, "anti"))
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
         """Replace the stored rows of every key in ``changes``; null equals null.
@@ -112,7 +111,7 @@ class StoredTable:
         partitions = self.partitions_of(changes)
         stored = self.read(partitions)
         added = changes if keep is None else changes.where(keep)
-        unchanged = _filter_by_key(stored, changes, keys, "left_anti")
+        unchanged = filter_by_key(stored, changes, keys, "anti")
         self.replace_partitions(unchanged.union(added.select(*stored.columns)), partitions)
 
     def unused_folders(self) -> list[str]:
@@ -154,9 +153,3 @@ class StoredTable:
         names = filesystem.child_names(self.spark, folder)
         commits = (re.fullmatch(r"([0-9]+)\.json", name) for name in names)
         return max((int(commit[1]) for commit in commits if commit), default=0)
-
-
-def _filter_by_key(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    other_keys = other.select(*(F.col(key).alias(f"other_{key}") for key in keys))
-    same_key = [F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys]
-    return rows.join(other_keys, same_key, how)

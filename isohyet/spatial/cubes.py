@@ -46,6 +46,16 @@ def cube_indices(side: Column | float) -> list[Column]:
     return [F.floor(F.col(axis) / side) for axis in AXES]
 
 
+def curve_position() -> Column:
+    """A point's place on the Z-order curve, along which nearby points tend to follow each other.
+
+    Reading an index's binary digits as octal spreads them three bits apart, ready to interleave.
+    Cubes of eight metres have indices of 21 bits, so the three fill a long.
+    """
+    x, y, z = (F.conv(F.bin(index), 8, 10).cast("long") for index in cube_indices(8.0))
+    return x * 4 + y * 2 + z
+
+
 def own_cube(side: Column | float) -> Column:
     """The join key of the cube in which a point lies.
 
@@ -83,7 +93,7 @@ def cube_summaries(points: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     """``n_points`` and their bounding box (``low_x`` to ``high_z``) per cube of every level."""
     return (
         in_every_level(points)
-        .groupBy(*on, "side", "cube")
+        .groupBy("cube", *on, "side")
         .agg(
             F.count("*").alias("n_points"),
             *(F.min(axis).alias(f"low_{axis}") for axis in AXES),

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.sphere import Formula, great_circle_m
+from isohyet.joins import tiled_join
 from isohyet.operators.rows import with_country_code
-from isohyet.operators.skew import tiled_join
 from isohyet.operators.stations import station_attribute
 from isohyet.spatial.sites import SPOT, sites_at_spots, station_sites
 from isohyet.workspace import materialize

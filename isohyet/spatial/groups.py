@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.sphere import chord_m, millimetres
+from isohyet.kernels import merge_linked
+from isohyet.session import shuffle_partitions
 from isohyet.spatial.cubes import AXES, SLACK_M, cube_indices, with_cartesian
 from isohyet.spatial.distances import as_side
-from isohyet.spatial.kernels import merge_linked
 from isohyet.spatial.nearest import nearest_targets
 from isohyet.spatial.radius import pairs_within
 from isohyet.spatial.sites import SPOT, sites_at_spots
@@ -27,6 +28,9 @@ CROWDED_SPOTS = 16
 FIRST_TILE_BITS = 9
 _MORE_TILE_BITS = 4
 
+# Most tiles hold a handful of links, so they are handed to pandas in batches of whole tiles.
+_LINKS_PER_BATCH = 200_000
+
 
 def station_site_groups(
     stations: DataFrame,
@@ -105,10 +109,12 @@ def _merge(cells: DataFrame, links: DataFrame, first_tile_bits: int) -> DataFram
     inside = F.col("tile_a") == F.col("tile_b")
     links = links.withColumnsRenamed({"cell_a": "tile_a", "cell_b": "tile_b"})
     links = _in_wider_tiles(links, first_tile_bits)
+    n_batches = shuffle_partitions(links.sparkSession) + links.count() // _LINKS_PER_BATCH
     while True:
         roots = materialize(
             links.where(inside)
-            .groupBy("tile_a")
+            .select("node_a", "node_b", F.pmod(F.hash("tile_a"), n_batches).alias("batch"))
+            .groupBy("batch")
             .applyInPandas(merge_linked, "node string, root string")
         )
         cells = _relabel(cells, "group_id", roots)

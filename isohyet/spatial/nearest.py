@@ -1,12 +1,13 @@
 """Exact nearest neighbours, with no limit on distance and no assumption about density.
 
-1. The targets are counted and boxed in nested cubes.
-2. Each query takes as its *reach* the far corner of the best box that holds enough targets.
-3. It visits the cubes within reach, at a level that fits the reach: metres in a city, thousands
-   of kilometres in mid-ocean.
-4. While the visited cubes hold too many targets, the crowded ones are opened into smaller cubes,
-   which shortens the reach and rules most of them out.
-5. Only the targets in the remaining cubes are measured and ranked.
+1. Queries and targets are sorted along a space-filling curve. The targets next to a query on the
+   curve give it a *reach* that is sure to hold its nearest ones, and is usually tight.
+2. The query visits the cubes within reach, at a level that fits the reach: metres in a city,
+   thousands of kilometres in mid-ocean.
+3. If the visited cubes hold too many targets, as when a whole region has none of its own, the
+   crowded ones are opened into smaller cubes. Their bounding boxes shorten the reach and rule most
+   of them out.
+4. Only the targets in the remaining cubes are measured and ranked.
 """
 
 from collections.abc import Sequence
@@ -14,15 +15,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isohyet.functions.sphere import millimetres
+from isohyet.functions.sphere import EARTH_RADIUS_M, millimetres
 from isohyet.operators.networks import stations_in_network
-from isohyet.session import shuffle_partitions
 from isohyet.spatial.cubes import (
     AXES,
     LEVEL_RATIO,
     LEVEL_SIDES_M,
     SLACK_M,
     cube_summaries,
+    curve_position,
     in_cubes_around,
     in_cubes_over,
     in_every_level,
@@ -33,8 +34,9 @@ from isohyet.spatial.distances import as_side, with_distance
 from isohyet.spatial.sites import SPOT, first_at_each_spot, sites_at_spots
 from isohyet.workspace import materialize
 
-# Cubes are opened until the crowded ones hold no more than this many targets per visit.
-CROWDED_TARGETS = 128
+# A cube with more targets is crowded. Such cubes are opened until, together, they add no more
+# than this many candidates per query.
+CROWDED_TARGETS = 256
 
 
 def nearest_stations(stations: DataFrame, k: int = 5) -> DataFrame:
@@ -63,33 +65,34 @@ def nearest_targets(
     Both sides need ``latitude`` and ``longitude``, and targets a unique ``station_id``. The result
     has ``on``, the query's position, ``place``, ``neighbour_id`` and ``distance_m``.
     """
-    query, cube = [*on, *SPOT], [*on, "side", "cube"]
-    tasks = shuffle_partitions(queries.sparkSession)
+    query, cube = [*on, *SPOT], ["cube", *on]
     contenders = first_at_each_spot(targets.select(*query, "station_id"), k, on)
-    points = materialize(with_cartesian(contenders))
-    cubes = materialize(cube_summaries(points, on))
-
-    holds_enough = (F.col("n_points") >= k) | (F.col("side") == LEVEL_SIDES_M[0])
-    seekers = (
-        in_every_level(with_cartesian(queries.select(*query).repartition(tasks, *query).distinct()))
-        .join(cubes.where(holds_enough), cube)
-        .groupBy(*query, *AXES)
-        .agg((F.min(_far_corner()) + SLACK_M).alias("reach"))
-        .withColumn("side", _level_side(F.col("reach") * LEVEL_RATIO))
-    )
-    visits = in_cubes_around(seekers, F.col("reach"), F.col("side")).join(cubes, cube)
-    visits = materialize(_within_reach(visits, query, k))
+    everyone = contenders.unionByName(queries.select(*query).distinct(), allowMissingColumns=True)
+    on_curve = materialize(_with_reach(with_cartesian(everyone), k, on))
+    points = on_curve.where(F.col("station_id").isNotNull()).drop("reach")
+    seekers = on_curve.where(F.col("station_id").isNull()).drop("station_id")
+
+    sized = seekers.withColumn("side", _level_side(F.col("reach") * 2 * LEVEL_RATIO))
+    visits = in_cubes_around(sized, F.col("reach"), F.col("side")).drop("side")
 
     crowded = (F.col("n_points") > max(crowded_targets, k)) & (F.col("side") > LEVEL_SIDES_M[-1])
-    excess = F.sum(F.when(crowded, F.col("n_points"))) > F.count("*") * crowded_targets
-    while visits.agg(excess).first()[0]:
-        opened = _smaller_cubes(visits.where(crowded), query).join(cubes, cube)
-        visits = materialize(_within_reach(visits.where(~crowded).unionByName(opened), query, k))
 
+    def too_costly(boxed_visits: DataFrame) -> bool:
+        n_candidates = boxed_visits.where(crowded).agg(F.sum("n_points")).first()[0]
+        return n_candidates is not None and n_candidates > crowded_targets * seekers.count()
+
+    cubes = cube_summaries(points, on)
+    if too_costly(visits.join(cubes, cube)):
+        cubes = materialize(cubes)
+        visits = materialize(_within_reach(visits.join(cubes, cube), query, k))
+        while too_costly(visits):
+            opened = _smaller_cubes(visits.where(crowded), query).join(cubes, cube)
+            visits = materialize(_within_reach(visits.where(~crowded).unionByName(opened), query, k))
+
+    residents = as_side(in_every_level(points), "b", cube).hint("merge")
+    straight_line = length(F.col(axis) - F.col(f"{axis}_b") for axis in AXES)
     candidates = with_distance(
-        visits.join(as_side(in_every_level(points), "b", cube), cube).where(
-            length(F.col(axis) - F.col(f"{axis}_b") for axis in AXES) <= F.col("reach")
-        ),
+        visits.join(residents, cube).where(straight_line <= F.col("reach")),
         lat1="latitude",
         lon1="longitude",
         lat2="latitude_b",
@@ -119,6 +122,32 @@ def _nearest_others(sites: DataFrame, targets: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _with_reach(points: DataFrame, k: int, on: Sequence[str]) -> DataFrame:
+    """Add ``reach``: the k-th least distance to the k targets on either side along the curve.
+
+    Each task sees only its own stretch of the curve. Any k targets give a valid reach, so the cuts
+    cost a little tightness and nothing else. With fewer than k, the reach is the whole Earth.
+    """
+    along = Window.partitionBy("stretch", *on).orderBy("curve")
+    target = F.when(F.col("station_id").isNotNull(), F.struct(*AXES))
+    nearby = {
+        f"{direction}_{step}": F.expr(f"{direction}(target, {step}) IGNORE NULLS").over(along)
+        for direction in ("lag", "lead")
+        for step in range(1, k + 1)
+    }
+    distances = (
+        F.expr(f"least(hypot(hypot({t}.x - x, {t}.y - y), {t}.z - z), {2 * EARTH_RADIUS_M}D)")
+        for t in nearby
+    )
+    return (
+        points.withColumns({"curve": curve_position(), "target": target})
+        .repartitionByRange(*on, "curve")
+        .withColumn("stretch", F.spark_partition_id())
+        .withColumns(nearby)
+        .select(*points.columns, (F.sort_array(F.array(*distances))[k - 1] + SLACK_M).alias("reach"))
+    )
+
+
 def _within_reach(visits: DataFrame, query: Sequence[str], k: int) -> DataFrame:
     """Shorten each query's reach by the boxes that it visits, and drop those now beyond it."""
     sure = F.min(F.when(F.col("n_points") >= k, _far_corner())).over(Window.partitionBy(*query))
@@ -133,7 +162,7 @@ def _smaller_cubes(visits: DataFrame, query: Sequence[str]) -> DataFrame:
     low = [F.greatest(f"low_{axis}", F.col(axis) - F.col("reach")) for axis in AXES]
     high = [F.least(f"high_{axis}", F.col(axis) + F.col("reach")) for axis in AXES]
     opened = in_cubes_over(smaller.drop("cube"), low, high, F.col("side"))
-    return opened.select(*query, *AXES, "reach", "side", "cube")
+    return opened.select(*query, *AXES, "reach", "cube")
 
 
 def _level_side(size: Column) -> Column:

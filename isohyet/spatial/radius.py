@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.sphere import millimetres
-from isohyet.operators.skew import tiled_join
+from isohyet.joins import tiled_join
 from isohyet.spatial.cubes import AXES, SLACK_M, in_cubes_around, length, own_cube, with_cartesian
 from isohyet.spatial.distances import PAIR_IDS, as_side, with_pair_distance
 from isohyet.spatial.sites import station_sites
@@ -32,7 +32,7 @@ def pairs_within(
     """
     reach = radius_m + SLACK_M
     side = reach * _SIDE_PER_REACH
-    keys = [*on, "cube"]
+    keys = ["cube", *on]
     seekers = as_side(in_cubes_around(with_cartesian(left), reach, side), "a", keys)
     residents = as_side(with_cartesian(right).withColumn("cube", own_cube(side)), "b", keys)
     candidates = tiled_join(seekers, residents, keys) if tiled else seekers.join(residents, keys)

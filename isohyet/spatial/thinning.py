@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isohyet.functions.sphere import EARTH_RADIUS_M, chord_m
+from isohyet.kernels import keep_spaced
 from isohyet.operators.inventory import station_year_span
 from isohyet.operators.rows import combine_extracts
 from isohyet.spatial.cubes import SLACK_M, in_cubes_around, own_cube, with_cartesian
-from isohyet.spatial.kernels import keep_spaced
 from isohyet.spatial.radius import pairs_within
 from isohyet.spatial.sites import SPOT, station_sites
 from isohyet.workspace import materialize
