@@ -1,11 +1,10 @@
 """The whole study of an archive, from its five text datasets to two extracts and its key figures."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isohyet.functions.readings import element_in
+from isohyet.jobs.restart import save_csv_once, save_parquet_once
 from isohyet.operators.inventory import active_station_count
 from isohyet.operators.observations import (
     observation_count,
@@ -16,9 +15,7 @@ from isohyet.operators.observations import (
 from isohyet.operators.rows import combine_extracts, count_copies, with_country_code
 from isohyet.operators.stations import station_count
 from isohyet.schema import CORE_ELEMENTS, OBSERVATION_COLUMNS, TEMPERATURE_ELEMENTS
-from isohyet.sources import filesystem
 from isohyet.sources.archive_folder import ArchiveFolder
-from isohyet.sources.csv_files import read_csv, write_csv
 
 DISTINCT_OBSERVATIONS = "distinct_observations"
 TEMPERATURE_EXTRACT = "temperature_extract"
@@ -35,13 +32,15 @@ def run_study(
     Running again with the same arguments keeps the finished outputs and redoes the others.
     """
     archive = ArchiveFolder(spark, archive_dir)
-    distinct = _save_parquet(count_copies(archive.daily()), f"{output_dir}/{DISTINCT_OBSERVATIONS}")
+    distinct = save_parquet_once(
+        count_copies(archive.daily()), f"{output_dir}/{DISTINCT_OBSERVATIONS}"
+    )
     temperatures = distinct.where(element_in(TEMPERATURE_ELEMENTS)).select(*OBSERVATION_COLUMNS)
-    extract = _save_csv(
+    extract = save_csv_once(
         observations_in_country(temperatures, country),
         f"{output_dir}/{TEMPERATURE_EXTRACT}_{country}",
     )
-    rainfall = _save_csv(
+    rainfall = save_csv_once(
         summarize_country_years(distinct.where(element_in(["PRCP"]))).drop("n_values"),
         f"{output_dir}/{RAINFALL_MEANS}",
     )
@@ -63,22 +62,3 @@ def run_study(
     return combine_extracts(
         *(figure.select(F.lit(name), "*").toDF("metric", "n") for name, figure in figures.items())
     )
-
-
-def _save_parquet(rows: DataFrame, path: str) -> DataFrame:
-    _unless_finished(rows.sparkSession, path, lambda: rows.write.parquet(path))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def _save_csv(rows: DataFrame, path: str) -> DataFrame:
-    _unless_finished(rows.sparkSession, path, lambda: write_csv(rows, path))
-    return read_csv(rows.sparkSession, path, rows.schema)
-
-
-def _unless_finished(spark: SparkSession, path: str, write: Callable[[], None]) -> None:
-    """Write an output that lacks Spark's success marker, setting aside what a stopped run left."""
-    if filesystem.exists(spark, f"{path}/_SUCCESS"):
-        return
-    if filesystem.exists(spark, path):
-        filesystem.rename(spark, path, filesystem.hidden_sibling(path, "unfinished"))
-    write()

@@ -3,7 +3,7 @@
 Weather is shared with the neighbours and a jump is not, so it shows as a step in the difference
 between a station's monthly anomalies and theirs (Alexandersson, "A homogeneity test applied to
 precipitation data", 1986). Each pass finds the strongest step in every unbroken segment, keeps it
-unless a neighbour's own jump could explain it, and levels the segments to the latest one. Passes
+unless jumps at the neighbours could explain it, and levels the segments to the latest one. Passes
 repeat, against the adjusted neighbours, until one finds nothing.
 
 Neighbours are pooled by *region*, a cube a third of the radius wide. Every station in range
@@ -23,12 +23,11 @@ from isohyet.spatial.sites import station_sites
 from isohyet.workspace import materialize
 
 _SERIES = ("station_id", "element")
+_MONTH = (*_SERIES, "obs_year", "obs_month", "mean_value")
 _REGIONS_PER_RADIUS = 3
 
-# A jump counts as a station's own if it is this many times the mean size of those that its
-# neighbours show within so many months of it.
-_OWN_JUMP_RATIO = 1.5
-_SAME_TIME_MONTHS = 6
+# A step is a station's own if it is this many times the echo expected from its neighbours' steps.
+_ECHO_MARGIN = 2
 
 
 @dataclass(frozen=True)
@@ -50,42 +49,28 @@ def homogenize_temperatures(
     """Every complete month of TMAX and TMIN, with its ``adjustment`` and ``adjusted_value``.
 
     ``segment`` counts the breaks before the month, and the latest segment is never adjusted.
-    ``n_neighbours`` says how many stations the month could be compared with. Months without a
-    normal or a valid position have none, but are adjusted along with the rest of their segment.
+    ``n_neighbours`` counts the stations in range that have an anomaly for the month. A month that
+    cannot be compared, for lack of those or of a normal, is adjusted with the rest of its segment.
     """
-    side = test.radius_m / _REGIONS_PER_RADIUS
-    sites = with_cartesian(station_sites(stations)).withColumn("region", own_cube(side))
+    region = own_cube(test.radius_m / _REGIONS_PER_RADIUS)
+    sites = with_cartesian(station_sites(stations)).withColumn("region", region)
     located = materialize(
         monthly_anomalies(observations, TEMPERATURE_ELEMENTS)
         .withColumn("month", F.col("obs_year") * 12 + F.col("obs_month"))
         .join(sites, "station_id", "left")
     )
     links = materialize(_region_links(located.dropna(subset=["region", "anomaly"]), test.radius_m))
-
-    has_anomaly = F.when(F.col("anomaly").isNotNull(), 1.0)
-    compared = _with_neighbour_sums(located, links, weight=has_anomaly, anomaly=F.col("anomaly"))
-    comparable = (F.col("n_others") >= test.min_neighbours) & (F.col("others_weight") > 0)
-    months = compared.select(
-        *_SERIES,
-        *("obs_year", "obs_month", "month", "region", "mean_value", "others_weight"),
-        F.col("n_others").alias("n_neighbours"),
-        F.when(comparable, F.col("anomaly") - _neighbour_mean("anomaly")).alias("raw_difference"),
-        F.lit(0).alias("segment"),
-        F.lit(0.0).alias("adjustment"),
-    ).withColumn("difference", F.col("raw_difference"))
+    months = _compared(located, links, test.min_neighbours)
     while True:
         tested = materialize(_with_strongest_step(months, test))
-        if tested.where("at_step").isEmpty():
+        if tested.dropna(subset="step_month").isEmpty():
             break
-        levelled = materialize(_levelled(_with_own_breaks(tested, links)))
-        if levelled.where("at_break").isEmpty():
+        split = materialize(_levelled(_split_at_own_steps(tested, links)))
+        if split.where("breaks").isEmpty():
             break
-        months = _against_adjusted_neighbours(levelled, links).select(*months.columns)
-    return tested.select(
-        *_SERIES,
-        *("obs_year", "obs_month", "mean_value", "n_neighbours", "segment", "adjustment"),
-        (F.col("mean_value") + F.col("adjustment")).alias("adjusted_value"),
-    )
+        months = _against_adjusted_neighbours(split, links).select(*months.columns)
+    adjusted = (F.col("mean_value") + F.col("adjustment")).alias("adjusted_value")
+    return _levelled(tested).select(*_MONTH, "n_neighbours", "segment", "adjustment", adjusted)
 
 
 def _region_links(points: DataFrame, radius_m: float) -> DataFrame:
@@ -98,87 +83,110 @@ def _region_links(points: DataFrame, radius_m: float) -> DataFrame:
     )
 
 
-def _with_neighbour_sums(months: DataFrame, links: DataFrame, **values: Column) -> DataFrame:
-    """Add ``others_<name>``, the weighted sum of each value over the other stations in range.
-
-    The values are null together, on the rows that take no part. ``n_others`` counts the rest.
-    """
+def _with_neighbour_sums(months: DataFrame, links: DataFrame, value: Column) -> DataFrame:
+    """Add the number, the weight and the weighted sum of the neighbours that have a value."""
     key = ["region", "element", "month"]
-    takes_part = next(iter(values.values())).isNotNull()
     around = (
-        months.where(takes_part)
+        months.where(value.isNotNull())
         .groupBy(*key)
-        .agg(F.count("*").alias("n"), *(F.sum(v).alias(f"sum_{name}") for name, v in values.items()))
+        .agg(F.count("*").alias("n"), F.sum(value).alias("total"))
         .join(links, "region")
         .groupBy(F.col("target").alias("region"), "element", "month")
         .agg(
-            F.sum("n").alias("n_others"),
-            *(F.expr(f"sum(weight * sum_{name}) AS others_{name}") for name in values),
+            F.sum("n").alias("others_n"),
+            F.sum(F.col("weight") * F.col("n")).alias("others_weight"),
+            F.sum(F.col("weight") * F.col("total")).alias("others_sum"),
         )
     )
-    own = {"n_others": takes_part.cast("int")} | {f"others_{name}": v for name, v in values.items()}
-    return months.join(around, key, "left").withColumns(
-        {name: F.zeroifnull(F.col(name) - F.zeroifnull(share)) for name, share in own.items()}
-    )
+    counted = value.isNotNull().cast("int")
+    own = {"others_n": counted, "others_weight": counted, "others_sum": F.zeroifnull(value)}
+    without_own = {name: F.zeroifnull(F.col(name) - share) for name, share in own.items()}
+    return months.join(around, key, "left").withColumns(without_own)
 
 
-def _neighbour_mean(name: str) -> Column:
-    return F.try_divide(f"others_{name}", "others_weight")
+def _compared(located: DataFrame, links: DataFrame, min_neighbours: int) -> DataFrame:
+    """Every series as one unadjusted segment, with its ``difference`` from the neighbours."""
+    difference = F.when(
+        F.col("others_n") >= min_neighbours,
+        F.col("anomaly") - F.try_divide("others_sum", "others_weight"),
+    )
+    return _with_neighbour_sums(located, links, F.col("anomaly")).select(
+        *_MONTH,
+        "month",
+        "region",
+        F.col("others_n").alias("n_neighbours"),
+        F.col("others_weight").alias("neighbour_weight"),
+        difference.alias("raw_difference"),
+        difference.alias("difference"),
+        F.lit(0).alias("segment"),
+    )
 
 
 def _against_adjusted_neighbours(months: DataFrame, links: DataFrame) -> DataFrame:
     """Update ``difference`` by the neighbours' adjustments, of which few are not zero."""
-    summed = _with_neighbour_sums(months, links, adjustment=F.nullifzero("adjustment"))
-    return summed.withColumn("difference", F.col("raw_difference") - _neighbour_mean("adjustment"))
+    summed = _with_neighbour_sums(months, links, F.nullifzero("adjustment"))
+    shift = F.try_divide("others_sum", "neighbour_weight")
+    return summed.withColumn("difference", F.col("raw_difference") - shift)
 
 
 def _with_strongest_step(months: DataFrame, test: BreakTest) -> DataFrame:
-    """Find the split of each segment with the greatest two-sample t, if it passes the test.
+    """Give each segment the ``step_month`` and ``step_size`` of its best split, if one passes.
 
-    ``at_step`` marks the first month after the split, and ``nearby_jump`` is the size of the jump
-    for the months around it and null for the others.
+    The best split has the greatest two-sample t; the month is the first one after it.
     """
     segment = Window.partitionBy(*_SERIES, "segment")
     earlier = segment.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    difference = F.col("difference")
-
-    n, n_before = F.count(difference).over(segment), F.count(difference).over(earlier)
-    mean_before = F.avg(difference).over(earlier)
-    jump = F.try_divide((F.avg(difference).over(segment) - mean_before) * n, n - n_before)
-    explained = F.try_divide(jump * jump * n_before * (n - n_before), n)
-    unexplained = n * F.var_pop(difference).over(segment) - explained
+    moments = {
+        "n": F.count("difference").over(segment),
+        "mean": F.avg("difference").over(segment),
+        "variance": F.var_pop("difference").over(segment),
+        "n_before": F.count("difference").over(earlier),
+        "mean_before": F.avg("difference").over(earlier),
+    }
+    n, mean, variance, n_before, mean_before = map(F.col, moments)
+    size = F.abs(F.try_divide((mean - mean_before) * n, n - n_before))
+    explained = F.try_divide(size * size * n_before * (n - n_before), n)
     passes = (
-        difference.isNotNull()
+        F.col("difference").isNotNull()
         & (F.least(n_before, n - n_before) >= test.min_segment_months)
-        & (F.abs(jump) >= test.min_jump)
-        & (explained * (n - 2) >= test.min_t**2 * unexplained)
+        & (size >= test.min_jump)
+        & (explained * (n - 2) >= test.min_t**2 * (n * variance - explained))
     )
-    step = F.when(passes, F.struct(explained, "month", F.abs(jump).alias("size")))
-    months_apart = F.abs(F.col("month") - F.col("step.month"))
-    is_near = difference.isNotNull() & (months_apart <= _SAME_TIME_MONTHS)
+    step = F.struct(explained, F.col("month").alias("step_month"), size.alias("step_size"))
     return (
-        months.withColumn("step", step)
-        .withColumn("step", F.max("step").over(segment))
-        .withColumn("at_step", F.col("month").eqNullSafe(F.col("step.month")))
-        .withColumn("nearby_jump", F.when(is_near, F.col("step.size")))
-        .drop("step")
+        months.withColumns(moments)
+        .withColumn("step", F.max(F.when(passes, step)).over(segment))
+        .select(*months.columns, "step.step_month", "step.step_size")
     )
 
 
-def _with_own_breaks(tested: DataFrame, links: DataFrame) -> DataFrame:
-    """Mark ``at_break`` the steps that are not the echo of a jump at a neighbour."""
-    summed = _with_neighbour_sums(tested, links, jump=F.col("nearby_jump"))
-    is_own = F.col("nearby_jump") > _OWN_JUMP_RATIO * _neighbour_mean("jump")
-    return summed.withColumn("at_break", F.col("at_step") & is_own).select(*tested.columns, "at_break")
+def _split_at_own_steps(tested: DataFrame, links: DataFrame) -> DataFrame:
+    """Start a new ``segment`` at each step that ``breaks`` the series and is no mere echo.
+
+    A neighbour's jump shows in the difference in proportion to its weight. Jumps at different
+    neighbours are independent, so their echoes add up as the root of a sum of squares.
+    """
+    squared_links = links.withColumn("weight", F.pow("weight", 2))
+    echo = F.try_divide(F.sqrt(F.abs("others_sum")), "neighbour_weight")
+    loudest = F.max(F.when(F.col("difference").isNotNull(), echo))
+    at_break = F.col("breaks") & (F.col("month") == F.col("step_month"))
+    new_breaks = F.count_if(at_break).over(Window.partitionBy(*_SERIES).orderBy("month"))
+    return (
+        _with_neighbour_sums(tested, squared_links, F.pow("step_size", 2))
+        .repartition(*_SERIES)
+        .withColumn("echo", loudest.over(Window.partitionBy(*_SERIES, "segment")))
+        .withColumn("breaks", F.col("step_size") > _ECHO_MARGIN * F.col("echo"))
+        .withColumn("segment", (F.col("segment") + new_breaks).cast("int"))
+        .select(*tested.columns, "breaks")
+    )
 
 
-def _levelled(judged: DataFrame) -> DataFrame:
-    """Split the segments at their new breaks and bring each to the level of the latest."""
-    series = Window.partitionBy(*_SERIES)
-    new_breaks = F.count_if("at_break").over(series.orderBy("month"))
+def _levelled(months: DataFrame) -> DataFrame:
+    """Set the ``adjustment`` that brings each segment to the level of the latest."""
+    latest_level = F.max_by("level", "month").over(Window.partitionBy(*_SERIES))
     return (
-        judged.withColumn("segment", (F.col("segment") + new_breaks).cast("int"))
+        months.repartition(*_SERIES)
         .withColumn("level", F.avg("difference").over(Window.partitionBy(*_SERIES, "segment")))
-        .withColumn("adjustment", F.max_by("level", "month").over(series) - F.col("level"))
-        .fillna({"adjustment": 0.0})
+        .withColumn("adjustment", F.zeroifnull(latest_level - F.col("level")))
+        .drop("level")
     )

@@ -40,6 +40,36 @@ def station_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stations.station_lookup(listed, WATCHED_STATIONS, STUDY_COUNTRY)
 
 
+def stations_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full rows of the watched stations."""
+    return stations.stations_by_id(Tables(spark, tables_dir).stations(), WATCHED_STATIONS)
+
+
+def stations_without_wmo(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full rows of the stations that have no international number."""
+    return networks.stations_without_wmo(Tables(spark, tables_dir).stations())
+
+
+def stations_in_network(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full rows of the GSN stations."""
+    return networks.stations_in_network(Tables(spark, tables_dir).stations(), "GSN")
+
+
+def stations_in_all_networks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full rows of the stations that belong to both GSN and HCN."""
+    return networks.stations_in_all_networks(Tables(spark, tables_dir).stations(), ["GSN", "HCN"])
+
+
+def stations_outside_networks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full rows of the stations that belong to neither HCN nor CRN."""
+    return networks.stations_outside_networks(Tables(spark, tables_dir).stations(), ["HCN", "CRN"])
+
+
+def stations_without_network_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full rows of the stations whose HCN/CRN field is blank."""
+    return networks.stations_without_network_flag(Tables(spark, tables_dir).stations())
+
+
 def network_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The number of stations in each observing network, in two at once and in none."""
     return networks.network_summary(Tables(spark, tables_dir).stations())
@@ -73,6 +103,21 @@ def stations_per_place_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     return places.stations_per_place_name(tables.stations(), tables.countries(), tables.states())
 
 
+def station_element_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's number of inventory rows that name an element."""
+    return inventory.station_element_count(Tables(spark, tables_dir).inventory())
+
+
+def station_core_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stations that measure a core element, with their distinct core rows."""
+    return inventory.station_core_count(Tables(spark, tables_dir).inventory())
+
+
+def station_other_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stations that measure any other element, with their distinct rows of those."""
+    return inventory.station_other_count(Tables(spark, tables_dir).inventory())
+
+
 def station_element_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many elements, core and other, the inventory lists for each station."""
     return inventory.station_element_counts(Tables(spark, tables_dir).inventory())

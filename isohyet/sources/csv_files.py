@@ -46,5 +46,8 @@ def write_csv(
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | str, header: bool = False
 ) -> DataFrame:
-    """Read back a folder saved by :func:`write_csv`."""
-    return spark.read.schema(schema).options(header=header, mode="FAILFAST", **_DIALECT).csv(path)
+    """Read back a folder saved by :func:`write_csv` whose text has no line breaks."""
+    # An unquoted empty field is always null. Naming a null marker that cannot occur stops Spark
+    # from also taking the quoted empty text for one.
+    options = {"header": header, "mode": "FAILFAST", "nullValue": "\n", **_DIALECT}
+    return spark.read.schema(schema).options(**options).csv(path)

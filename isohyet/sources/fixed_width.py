@@ -5,14 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isohyet.functions.text import blank_to_null, plain_decimal, plain_integer
+from isohyet.functions.text import plain_decimal, plain_integer
+from isohyet.operators.rows import normalize_blanks
 from isohyet.schema import COUNTRY_LAYOUT, INVENTORY_LAYOUT, STATE_LAYOUT, STATION_LAYOUT, Field
 
-_CONVERSIONS = {
-    "text": blank_to_null,
-    "decimal": plain_decimal,
-    "integer": lambda text: plain_integer(F.trim(text)),
-}
+_NUMBERS = {"decimal": plain_decimal, "integer": plain_integer}
 
 
 def parse_fixed_width(lines: DataFrame, layout: Sequence[Field]) -> DataFrame:
@@ -20,12 +17,9 @@ def parse_fixed_width(lines: DataFrame, layout: Sequence[Field]) -> DataFrame:
 
     A field that is blank, unreadable or past the end of its line is null.
     """
-    return lines.select(
-        *(
-            _CONVERSIONS[kind](F.substring("line", start, length)).alias(name)
-            for name, start, length, kind in layout
-        )
-    )
+    cut = lines.select(*(F.substring("line", f.start, f.length).alias(f.name) for f in layout))
+    numbers = {f.name: _NUMBERS[f.kind](F.col(f.name)) for f in layout if f.kind != "text"}
+    return normalize_blanks(cut, cut.columns).withColumns(numbers)
 
 
 def read_fixed_width(spark: SparkSession, path: str, layout: Sequence[Field]) -> DataFrame:

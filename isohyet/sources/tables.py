@@ -1,6 +1,5 @@
 """An archive as it is kept for analysis: a folder of Parquet tables."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +8,14 @@ from pyspark.sql.types import StructType
 from isohyet import schema
 from isohyet.sources.fixed_width import parse_fixed_width
 
+# The table that holds the lines of each fixed-width file.
+LINE_TABLES = {
+    "stations": "station_lines",
+    "inventory": "inventory_lines",
+    "countries": "country_lines",
+    "states": "state_lines",
+}
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -31,19 +38,23 @@ class Tables:
 
     def stations(self) -> DataFrame:
         """One row per line of the station file."""
-        return self._parse("station_lines", schema.STATION_LAYOUT)
+        return parse_fixed_width(self.lines("stations"), schema.STATION_LAYOUT)
 
     def inventory(self) -> DataFrame:
         """One row per line of the inventory file."""
-        return self._parse("inventory_lines", schema.INVENTORY_LAYOUT)
+        return parse_fixed_width(self.lines("inventory"), schema.INVENTORY_LAYOUT)
 
     def countries(self) -> DataFrame:
         """One row per line of the country file."""
-        return self._parse("country_lines", schema.COUNTRY_LAYOUT)
+        return parse_fixed_width(self.lines("countries"), schema.COUNTRY_LAYOUT)
 
     def states(self) -> DataFrame:
         """One row per line of the state file."""
-        return self._parse("state_lines", schema.STATE_LAYOUT)
+        return parse_fixed_width(self.lines("states"), schema.STATE_LAYOUT)
+
+    def lines(self, dataset: str) -> DataFrame:
+        """The unparsed lines of one of the fixed-width files."""
+        return self._read(LINE_TABLES[dataset], "line string")
 
     def path(self, name: str) -> str:
         """Where a table is stored."""
@@ -51,6 +62,3 @@ class Tables:
 
     def _read(self, name: str, columns: StructType | str) -> DataFrame:
         return self.spark.read.schema(columns).parquet(self.path(name))
-
-    def _parse(self, name: str, layout: Sequence[schema.Field]) -> DataFrame:
-        return parse_fixed_width(self._read(name, "line string"), layout)

@@ -74,21 +74,21 @@ def pairwise_distances(
     ordered: bool = False,
     formula: Formula = "standard",
 ) -> DataFrame:
-    """The distance of every pair of sites that share the column ``within``.
+    """Every pair of sites that share the column ``within``, with both positions and the distance.
 
     A pair comes once, with the lesser id first, unless ``ordered`` asks for both directions and
     for each site with itself.
     """
-    pairs = with_pair_distance(_site_pairs(stations, within), formula)
+    sites = materialize(with_scope(station_sites(stations), stations, within))
+    pairs = with_pair_distance(_all_pairs(sites), formula).withColumnsRenamed(PAIR_IDS)
     if not ordered:
         pairs = pairs.where(F.col("station_a") < F.col("station_b"))
-    scope = [F.col("scope").alias(within)] if within else []
-    return pairs.select(*scope, "station_a", "station_b", "distance_m")
+    return pairs.withColumnRenamed("scope", within) if within else pairs.drop("scope")
 
 
 def distance_matrix(stations: DataFrame) -> DataFrame:
     """The full matrix of the given stations by both formulas, to audit older results."""
-    pairs = with_pair_distance(_site_pairs(stations, None))
+    pairs = pairwise_distances(stations, within=None, ordered=True)
     both = with_pair_distance(pairs, "one_cosine", "one_cosine_m")
     return both.select("station_a", "station_b", "distance_m", "one_cosine_m")
 
@@ -122,11 +122,6 @@ def distinct_station_distances(stations: DataFrame) -> DataFrame:
     return distinct_distances(weighted, "n_pairs")
 
 
-def _site_pairs(stations: DataFrame, within: str | None) -> DataFrame:
-    sites = materialize(with_scope(station_sites(stations), stations, within))
-    return _all_pairs(sites).withColumnsRenamed(PAIR_IDS)
-
-
 def _all_pairs(points: DataFrame) -> DataFrame:
     keys = ["scope"]
     return tiled_join(as_side(points, "a", keys), as_side(points, "b", keys), keys)
