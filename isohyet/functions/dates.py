@@ -16,6 +16,11 @@ def year_month(date: Column | str) -> Column:
     return F.year(date) * 100 + F.month(date)
 
 
+def utc_month(timestamp: Column | str) -> Column:
+    """The :func:`year_month` of an instant in UTC."""
+    return year_month(utc_date(timestamp))
+
+
 def days_in_year(year: Column | str) -> Column:
     """365, or 366 in a leap year."""
     return F.dayofyear(F.make_date(year, F.lit(12), F.lit(31)))

@@ -1,4 +1,4 @@
-"""Joins for the cases that adaptive execution does not cover."""
+"""Joins for skewed or lopsided inputs, where adaptive execution needs help."""
 
 from collections.abc import Sequence
 from typing import Literal
@@ -20,6 +20,19 @@ MAX_CROWDED_KEYS = 50_000
 MAX_BLOOM_WORDS = 2**22
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join an aggregate to rows of which one key may hold a large share.
+
+    A small lookup is broadcast. With a large one, adaptive execution splits the hot key over many
+    tasks, but only if both sides come straight from a shuffle. An aggregate by the join key would
+    be joined where it lies, so its partitioning is hidden here by a ``coalesce`` that merges nothing.
+    """
+    reshuffled = lookup.coalesce(shuffle_partitions(rows.sparkSession))
+    return rows.join(reshuffled, keys if isinstance(keys, str) else list(keys), how)
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:

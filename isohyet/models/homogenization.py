@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from isohyet.joins import lookup_join
 from isohyet.operators.climate import monthly_anomalies
 from isohyet.schema import TEMPERATURE_ELEMENTS
 from isohyet.spatial.cubes import centre_of_points, own_cube, with_cartesian
@@ -101,7 +102,7 @@ def _with_neighbour_sums(months: DataFrame, links: DataFrame, value: Column) ->
     counted = value.isNotNull().cast("int")
     own = {"others_n": counted, "others_weight": counted, "others_sum": F.zeroifnull(value)}
     without_own = {name: F.zeroifnull(F.col(name) - share) for name, share in own.items()}
-    return months.join(around, key, "left").withColumns(without_own)
+    return lookup_join(months, around, key).withColumns(without_own)
 
 
 def _compared(located: DataFrame, links: DataFrame, min_neighbours: int) -> DataFrame:

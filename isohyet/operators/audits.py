@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from isohyet.functions.readings import has_station_and_date
 from isohyet.functions.sphere import has_valid_position
+from isohyet.joins import lookup_join
 from isohyet.operators.rows import label_matches, with_country_code
 from isohyet.spatial.distances import with_distance
 from isohyet.spatial.sites import station_sites
@@ -111,7 +112,7 @@ def inventory_position_offsets(stations: DataFrame, inventory: DataFrame) -> Dat
         F.when(has_valid_position(), F.col("longitude")).alias("claimed_longitude"),
     ).distinct()
     offsets = with_distance(
-        station_sites(stations).join(claims, "station_id"),
+        lookup_join(claims, station_sites(stations), "station_id", "inner"),
         lat1="latitude",
         lon1="longitude",
         lat2="claimed_latitude",

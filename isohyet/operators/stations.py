@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.readings import country_code, element_in
+from isohyet.joins import lookup_join
 from isohyet.operators.inventory import active_in, station_coverage, station_element_profile
 from isohyet.operators.places import stations_with_country, stations_with_state
 from isohyet.operators.rows import label_matches, with_country_code
@@ -93,7 +94,7 @@ def station_attribute(stations: DataFrame, column: str) -> DataFrame:
 
 def stations_with_inventory(stations: DataFrame, inventory: DataFrame) -> DataFrame:
     """Every station row with its element profile, which is null without inventory."""
-    return stations.join(station_element_profile(inventory), "station_id", "left")
+    return lookup_join(stations, station_element_profile(inventory), "station_id")
 
 
 def enrich_stations(
@@ -115,5 +116,5 @@ def stations_with_observations(
     """
     profiled = materialize(stations_with_inventory(with_country_code(stations), inventory))
     reporting = observations.select("station_id").distinct()
-    silent = profiled.join(reporting, "station_id", "left_anti")
+    silent = lookup_join(profiled, reporting, "station_id", "left_anti")
     return profiled.join(observations, "station_id").unionByName(silent, allowMissingColumns=True)

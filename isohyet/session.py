@@ -9,6 +9,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # An observation compresses to about three bytes, so the default least split of 4 MB would
     # leave more than a million rows to one task.
     "spark.sql.files.openCostInBytes": "262144",

@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file is there, rather than a folder or nothing."""
+    system, location = _resolve(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme, as Spark's listings spell it."""
     system, location = _resolve(spark, path)

@@ -48,6 +48,11 @@ class StoredTable:
         """The latest streaming batch that a change recorded, or -1."""
         return self._state.get("last_batch", -1)
 
+    @property
+    def partitions(self) -> set[Partition]:
+        """The partitions that have rows."""
+        return set(self._state["folders"].values())
+
     def create(self, schema: StructType, partition_by: str) -> None:
         """Start an empty table, unless there is one already."""
         if not self.exists:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.sphere import chord_m, millimetres
+from isohyet.joins import lookup_join
 from isohyet.kernels import merge_linked
 from isohyet.session import shuffle_partitions
 from isohyet.spatial.cubes import AXES, SLACK_M, cube_indices, with_cartesian
@@ -57,7 +58,7 @@ def station_site_groups(
         cells = _merge(cells, _links_between_crowds(crowded, cells, link_m), first_tile_bits)
 
     sizes = cells.groupBy("group_id").agg(F.sum("n_sites").alias("group_size"))
-    members = sites.join(cells.join(sizes, "group_id"), "cell")
+    members = sites.join(lookup_join(cells, sizes, "group_id"), "cell")
     return members.select("station_id", "group_id", "group_size")
 
 
@@ -71,7 +72,8 @@ def _spots_in_cells(sites: DataFrame, crowded_spots: int) -> DataFrame:
         F.sum("n_here").alias("n_sites"),
         (F.count("*") > crowded_spots).alias("crowded"),
     )
-    return spots.join(cells, "cell").withColumn("leads", F.col("station_id") == F.col("node"))
+    leads = F.col("station_id") == F.col("node")
+    return lookup_join(spots, cells, "cell").withColumn("leads", leads)
 
 
 def _links_between_crowds(crowded: DataFrame, cells: DataFrame, link_m: float) -> DataFrame:

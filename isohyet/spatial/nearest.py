@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isohyet.functions.sphere import EARTH_RADIUS_M, millimetres
+from isohyet.joins import lookup_join
 from isohyet.operators.networks import stations_in_network
 from isohyet.spatial.cubes import (
     AXES,
@@ -111,7 +112,7 @@ def _nearest_others(sites: DataFrame, targets: DataFrame, k: int) -> DataFrame:
     rankings = nearest_targets(sites, targets, k + 1).groupBy(*SPOT).agg(ranking.alias("ranking"))
     others = F.filter("ranking", lambda entry: entry.neighbour_id != F.col("station_id"))
     return (
-        sites.join(rankings, list(SPOT))
+        lookup_join(sites, rankings, SPOT, "inner")
         .select("station_id", F.posexplode(F.slice(others, 1, k)).alias("index", "entry"))
         .select(
             "station_id",

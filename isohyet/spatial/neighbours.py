@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isohyet.functions.dates import year_month
+from isohyet.joins import lookup_join
 from isohyet.operators.day_values import day_series
 from isohyet.spatial.distances import PAIR_IDS
 from isohyet.spatial.radius import pairs_within
@@ -82,7 +83,8 @@ def temperature_gap_fill(
             F.sum("n_b").alias("n_neighbours"),
         )
     )
-    return gaps.join(estimates, _SPOT_DAY).select("station_id", "obs_date", "estimate", "n_neighbours")
+    filled = lookup_join(gaps, estimates, _SPOT_DAY, "inner")
+    return filled.select("station_id", "obs_date", "estimate", "n_neighbours")
 
 
 def neighbour_temperature_check(

@@ -7,11 +7,15 @@ rows that a batch changed are upserted into the stored table.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.functions.readings import element_in, is_finite, obs_year
+from isohyet.functions.dates import year_month
+from isohyet.functions.readings import element_in, is_finite
 from isohyet.operators.corrections import names_a_reading
 from isohyet.operators.observations import summary_by_country_year
 from isohyet.schema import OBSERVATION_COLUMNS, TEMPERATURE_ELEMENTS
-from isohyet.streaming.runner import FeedTable, maintain_table, station_bucket, upsert_by
+from isohyet.streaming.runner import FeedTable, maintain_table, upsert_by
+
+# A latest reading moves in time, so that table is partitioned by a hash of the station instead.
+_STATION_BUCKETS = 4
 
 
 def start_rainfall_summary(
@@ -49,7 +53,7 @@ def start_latest_readings(
         .select("station_id", "element", "obs_date", "value", "withdrawn", "feed_id")
     )
     return maintain_table(
-        latest.withColumn("bucket", station_bucket()),
+        latest.withColumn("bucket", F.pmod(F.hash("station_id"), _STATION_BUCKETS)),
         output_dir,
         upsert_by("station_id", "element"),
         partition_by="bucket",
@@ -75,13 +79,14 @@ def start_temperature_range(
         feed.where(names_a_reading() & element_in(TEMPERATURE_ELEMENTS))
         .groupBy("station_id", "obs_date")
         .agg(*map(newest_value, TEMPERATURE_ELEMENTS))
-        .select("*", (F.col("tmax") - F.col("tmin")).alias("temperature_range"), obs_year())
+        .withColumn("temperature_range", F.col("tmax") - F.col("tmin"))
+        .withColumn("month", year_month("obs_date"))
     )
     return maintain_table(
         days,
         output_dir,
         upsert_by("station_id", "obs_date", keep=F.col("temperature_range").isNotNull()),
-        partition_by="obs_year",
-        hidden=["obs_year"],
+        partition_by="month",
+        hidden=["month"],
         interval=interval,
     )

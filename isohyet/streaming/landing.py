@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.functions.dates import utc_date, year_month
+from isohyet.functions.dates import utc_month
 from isohyet.functions.readings import is_measurement_of, is_unflagged, obs_month, severity
+from isohyet.joins import lookup_join
 from isohyet.operators.rows import with_country_code
 from isohyet.schema import CLIMATE_ELEMENTS, READING_KEY
 from isohyet.sources.stored_table import StoredTable
@@ -20,11 +21,11 @@ def start_ingest(
     """Land every message once, with its country and whether its station is ``listed``."""
     listed = stations.select("station_id").distinct().withColumn("listed", F.lit(True))
     messages = with_country_code(feed.dropDuplicates(["feed_id"])).withColumn(
-        "sent_month", year_month(utc_date("sent_at"))
+        "sent_month", utc_month("sent_at")
     )
 
     def write(table: StoredTable, batch: DataFrame, batch_id: int) -> None:
-        marked = batch.join(listed, "station_id", "left")
+        marked = lookup_join(batch, listed, "station_id")
         table.append(marked.fillna({"listed": False}), batch_id)
 
     return maintain_table(
@@ -53,7 +54,7 @@ def start_record_alerts(
         .agg(severity(F.max(severity(F.col("value")))).alias("record_value"))
     )
     readings = feed.where(trusted & ~F.col("withdrawn")).select(
-        "feed_id", *READING_KEY, "value", year_month(utc_date("sent_at")).alias("sent_month")
+        "feed_id", *READING_KEY, "value", utc_month("sent_at").alias("sent_month")
     )
 
     def write(table: StoredTable, batch: DataFrame, _: int) -> None:

@@ -5,10 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from isohyet.functions.dates import utc_date, year_month
+from isohyet.functions.dates import utc_date, utc_month, year_month
 from isohyet.functions.readings import country_code
 from isohyet.sources.stored_table import StoredTable
-from isohyet.streaming.runner import FeedTable, maintain_table, station_bucket, upsert_by
+from isohyet.streaming.runner import FeedTable, maintain_table, upsert_by
 
 
 def start_delay_monitor(
@@ -48,7 +48,8 @@ def start_reporting_sessions(
 
     Spark's session windows need a watermark to emit anything but the whole result, and would then
     drop the late message that joins two sessions. So each batch is reduced to short spans, which
-    are merged with the sessions in the stored table.
+    are merged with the sessions in the stored table. That is partitioned by the month in which a
+    session ends, and the months that closed before the batch's oldest message are not touched.
     """
     silence_micros = max_silence // timedelta(microseconds=1)
     messages = (
@@ -60,20 +61,29 @@ def start_reporting_sessions(
             F.col("sent_at").alias("first_sent"),
             F.col("sent_at").alias("last_sent"),
             F.lit(1).cast("long").alias("n_messages"),
-            station_bucket().alias("bucket"),
+            utc_month("sent_at").alias("last_month"),
         )
     )
 
     def write(table: StoredTable, batch: DataFrame, batch_id: int) -> None:
-        buckets = table.partitions_of(batch)
+        reach = F.timestamp_micros(F.unix_micros(F.min("first_sent")) - silence_micros)
+        first_month = batch.agg(utc_month(reach)).first()[0]
+        if first_month is None:
+            return
+        months = {month for month in table.partitions if month >= first_month}
         # Messages in one slot of the longest silence are in one session, so even the busiest
-        # station brings only a row per slot to the window below.
+        # station brings only a row per slot to the window that merges them.
         slot = F.floor(F.unix_micros("first_sent") / silence_micros)
-        spans = _combine(batch.withColumn("part", slot)).unionByName(table.read(buckets))
-        table.replace_partitions(_merge_spans(spans, silence_micros), buckets, batch_id)
+        spans = _combine(batch.withColumn("part", slot)).unionByName(table.read(months))
+        table.replace_partitions(_merge_spans(spans, silence_micros), months, batch_id)
 
     return maintain_table(
-        messages, output_dir, write, partition_by="bucket", hidden=["bucket"], interval=interval
+        messages,
+        output_dir,
+        write,
+        partition_by="last_month",
+        hidden=["last_month"],
+        interval=interval,
     )
 
 
@@ -88,11 +98,12 @@ def _merge_spans(spans: DataFrame, silence_micros: int) -> DataFrame:
 def _combine(spans: DataFrame) -> DataFrame:
     """One span per station and ``part``."""
     return (
-        spans.groupBy("station_id", "bucket", "part")
+        spans.groupBy("station_id", "part")
         .agg(
             F.min("first_sent").alias("first_sent"),
             F.max("last_sent").alias("last_sent"),
             F.sum("n_messages").alias("n_messages"),
+            F.max("last_month").alias("last_month"),
         )
         .drop("part")
     )

@@ -5,7 +5,6 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -25,9 +24,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Partitions of the tables whose rows move in time and so cannot be partitioned by it.
-STATION_BUCKETS = 4
-
 
 @dataclass(frozen=True)
 class FeedTable:
@@ -50,14 +46,14 @@ class FeedTable:
 
 def read_feed(spark: SparkSession, path: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The feed as a stream, from a folder in which Parquet files arrive or from a single file."""
-    reader = spark.readStream.schema(FEED_SCHEMA)
+    # By default Spark would skip a file that arrives with a timestamp more than a week old.
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFileAge", "36500d")
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    if not filesystem.exists(spark, path):
-        raise FileNotFoundError(path)
-    # Spark's file stream takes a single file only when it is named by a pattern.
-    parent, _, name = filesystem.qualified(spark, path).rpartition("/")
-    return reader.parquet(f"{parent}/{{{name}}}")
+    if filesystem.is_file(spark, path):
+        # Spark's file stream takes a single file only when it is named by a pattern.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return reader.parquet(path)
 
 
 def maintain_table(
@@ -108,11 +104,6 @@ def upsert_by(*keys: str, keep: Column | None = None) -> BatchWriter:
     return lambda table, batch, _: table.upsert(batch, keys, keep)
 
 
-def station_bucket() -> Column:
-    """A partition that a station never leaves."""
-    return F.pmod(F.hash("station_id"), STATION_BUCKETS)
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset settings while a stream starts; the stream keeps its own copy of them."""

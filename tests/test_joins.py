@@ -1,15 +1,31 @@
-"""The tiled join and the Bloom prefilter."""
+"""The joins for skewed and lopsided inputs."""
 
 from pyspark.sql import functions as F
 
 from isohyet import joins
 from tests.builders import frame, rows_of
+from tests.cluster_like import NO_BROADCAST, TINY_PARTITIONS
 
 
 def lopsided(spark, name, n_rows):
     """Rows of which half share the key 0, and some have no key."""
     key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 7 > 0, F.col("id") % 50)
-    return spark.range(n_rows).select(key.alias("key"), F.col("id").alias(name))
+    return spark.range(n_rows, numPartitions=8).select(key.alias("key"), F.col("id").alias(name))
+
+
+def test_a_lookup_too_large_to_broadcast_splits_the_hot_key(spark, settings):
+    rows = lopsided(spark, "a", 400_000)
+    lookup = lopsided(spark, "b", 1000).groupBy("key").agg(F.max("b"))
+
+    def hot_rows_per_task(joined):
+        found = joined.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+        return found[found.key == 0].task.value_counts()
+
+    with settings(NO_BROADCAST | TINY_PARTITIONS):
+        plain = hot_rows_per_task(rows.join(lookup, "key", "left"))
+        split = hot_rows_per_task(joins.lookup_join(rows, lookup, "key"))
+    assert plain.max() == split.sum() == 200_000
+    assert split.max() < 50_000
 
 
 def test_a_tiled_join_gives_the_rows_of_a_plain_one(spark):

@@ -9,10 +9,10 @@ from isohyet.operators.stations import stations_with_observations
 from isohyet.plans.catalog import all_reports
 from isohyet.plans.sql import report_sql
 from isohyet.sources.tables import Tables
+from tests.cluster_like import NO_BROADCAST, TINY_PARTITIONS
 from tests.comparison import assert_same_rows, run_sql
 
 REPORTS = all_reports()
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture
@@ -79,11 +79,7 @@ def test_a_dominant_station_is_split_over_several_tasks(spark, sample_tables, se
     tables = Tables(spark, sample_tables)
     dominant = F.when(F.day("obs_date") <= 20, "NZA00000000").otherwise(F.col("station_id"))
     daily = tables.daily().withColumn("station_id", dominant).repartition(8, "obs_date")
-    small_partitions = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }
-    with settings(NO_BROADCAST | small_partitions):
+    with settings(NO_BROADCAST | TINY_PARTITIONS):
         joined = stations_with_observations(tables.stations(), tables.inventory(), daily)
         joined.toArrow()
         assert "skew=true" in plan_of(joined)
