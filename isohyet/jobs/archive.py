@@ -6,7 +6,7 @@ It is partitioned by ``obs_year``. A change reads only the years that it concern
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.operators.corrections import newest_messages
+from isohyet.operators.corrections import names_a_reading, newest_messages
 from isohyet.operators.rows import deduplicate, with_country_code, with_year
 from isohyet.schema import OBSERVATION_COLUMNS, READING_KEY
 from isohyet.sources.stored_table import StoredTable
@@ -48,11 +48,16 @@ def append_delivery(archive: StoredTable, delivery: DataFrame) -> DataFrame:
 def apply_feed(archive: StoredTable, feed: DataFrame) -> None:
     """Replace all rows of each reading by its newest message, or remove them if it is withdrawn.
 
-    The order of the messages does not matter, and applying them again changes nothing. They are
-    compared with each other, not with earlier calls, so pass all that exist about a reading.
+    The newest messages so far are kept in a table beside the rows. So the order of the messages
+    does not matter, even across calls, and applying them again changes nothing.
     """
-    changes = materialize(newest_messages(feed).transform(with_year).transform(with_country_code))
-    archive.upsert(changes, READING_KEY, keep=~F.col("withdrawn"))
+    messages = with_year(feed.where(names_a_reading()))
+    applied = StoredTable(archive.spark, f"{archive.path}/applied_messages")
+    applied.create(messages.schema, partition_by="obs_year")
+    years = applied.partitions_of(messages)
+    newest = newest_messages(messages.unionByName(applied.read(years)))
+    applied.replace_partitions(with_year(newest), years)
+    archive.upsert(with_country_code(applied.read(years)), READING_KEY, keep=~F.col("withdrawn"))
 
 
 def _archive_rows(observations: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The whole study of an archive, from its five text datasets to two extracts and its key figures."""
+"""The whole study of an archive, from five text datasets to two extracts and the key figures."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -55,7 +55,8 @@ def refresh_rainfall_summary(
     )
     recomputed = summary_by_country_year(apply_corrections(affected, newest), "PRCP")
     untouched = summary.read(years).join(touched, _GROUP, "left_anti")
-    summary.replace_partitions(untouched.union(recomputed.withColumn("touched", F.lit(True))), years)
+    refreshed = untouched.unionByName(recomputed.withColumn("touched", F.lit(True)))
+    summary.replace_partitions(refreshed, years)
 
 
 def _store(rows: DataFrame, table_dir: str) -> StoredTable:

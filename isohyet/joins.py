@@ -11,8 +11,8 @@ from isohyet.session import shuffle_partitions
 
 TILE_ROWS = 256
 
-# Bounds the broadcast of crowded keys. A key that misses the list holds less than this fraction
-# of the rows; it is joined in full all the same, as a single tile.
+# Bounds the broadcast of crowded keys. A key that misses the list holds less than one row in this
+# many; it is joined in full all the same, as a single tile.
 MAX_CROWDED_KEYS = 50_000
 
 # A Bloom filter has a 64-bit word per eight keys, which lets through about 4% of the other rows.
@@ -27,7 +27,7 @@ def lookup_join(
 
     A small lookup is broadcast. With a large one, adaptive execution splits the hot key over many
     tasks, but only if both sides come straight from a shuffle. An aggregate by the join key would
-    be joined where it lies, so its partitioning is hidden here by a ``coalesce`` that merges nothing.
+    be joined where it lies, so a ``coalesce`` that merges nothing hides its partitioning.
     """
     reshuffled = lookup.coalesce(shuffle_partitions(rows.sparkSession))
     return rows.join(reshuffled, keys if isinstance(keys, str) else list(keys), how)
@@ -104,4 +104,5 @@ def possible_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str]) ->
 
     bloom = with_bits(other).groupBy("word").agg(F.bit_or("bits").alias("all_bits"))
     has_all_bits = F.col("bits").bitwiseAND(F.col("all_bits")) == F.col("bits")
-    return with_bits(rows).join(F.broadcast(bloom), "word").where(has_all_bits).select(*rows.columns)
+    passed = with_bits(rows).join(F.broadcast(bloom), "word").where(has_all_bits)
+    return passed.select(*rows.columns)

@@ -36,10 +36,12 @@ def monthly_climates(observations: DataFrame) -> DataFrame:
 def cluster_climates(climates: DataFrame, n_types: int, seed: int = 0) -> DataFrame:
     """Add ``climate_type`` by k-means over the standardised measures."""
     climates = materialize(climates)
-    moments = climates.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in MEASURES)).first()
-    if moments[0][0] is None:
+    means, deviations = climates.agg(
+        F.array(*map(F.avg, MEASURES)), F.array(*map(F.stddev_pop, MEASURES))
+    ).first()
+    if None in means:
         return climates.withColumn("climate_type", F.lit(None).cast("int"))
-    scores = [_standardised(F.col(name), *moment) for name, moment in zip(MEASURES, moments)]
+    scores = list(map(_standardised, map(F.col, MEASURES), means, deviations))
     model = KMeans(k=n_types, seed=seed, maxIter=50, tol=0.01).fit(
         climates.select(feature_vector(scores))
     )

@@ -34,7 +34,7 @@ def flag_examples(observations: DataFrame) -> DataFrame:
     The features use values and dates only, never a flag.
     """
     in_order = Window.partitionBy("station_id").orderBy("obs_date")
-    middles = (((F.col(f"{e}.low") + F.col(f"{e}.high")) / 2).alias(e) for e in TEMPERATURE_ELEMENTS)
+    middles = (F.expr(f"({name}.low + {name}.high) / 2 AS {name}") for name in TEMPERATURE_ELEMENTS)
     days = (
         observations.where(is_measurement_of(TEMPERATURE_ELEMENTS))
         .groupBy("station_id", "obs_date")
@@ -45,9 +45,8 @@ def flag_examples(observations: DataFrame) -> DataFrame:
     )
     context = ["station_id", "obs_date", "inverted", "before", "after"]
     # A spike is far from the days on both sides of it. The day next to a spike is not.
-    distance = F.coalesce(
-        F.least(_distance_from("before"), _distance_from("after")), (F.col("high") - F.col("low")) / 2
-    )
+    from_both = F.least(_distance_from("before"), _distance_from("after"))
+    distance = F.coalesce(from_both, (F.col("high") - F.col("low")) / 2)
     return (
         days.unpivot(context, list(TEMPERATURE_ELEMENTS), "element", "reading")
         .select("*", "reading.*")

@@ -26,7 +26,8 @@ def temperature_geography_model(
 def temperature_examples(observations: DataFrame, stations: DataFrame) -> DataFrame:
     """Each site's complete months, with its position and elevation and mean TMAX as ``actual``."""
     known = stations.where(F.col("elevation") != UNKNOWN_ELEVATION)
-    sites = station_sites(stations).join(station_attribute(known, "elevation"), "station_id", "left")
+    elevations = station_attribute(known, "elevation")
+    sites = station_sites(stations).join(elevations, "station_id", "left")
     months = monthly_means(observations, ["TMAX"]).withColumnRenamed("mean_value", "actual")
     return months.join(sites, "station_id").drop("element", "n_days")
 

@@ -27,7 +27,7 @@ _LAG_BINS = 16
 
 @dataclass(frozen=True)
 class Variogram:
-    """An exponential covariance ``sill * exp(-distance / range_m)``, plus each gauge's own noise."""
+    """The covariance ``sill * exp(-distance / range_m)``, and each gauge's own noise."""
 
     nugget: float
     sill: float

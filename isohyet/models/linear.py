@@ -37,9 +37,8 @@ def fit_linear(examples: DataFrame, features: Sequence[str], label: str) -> Line
     """Least squares by the normal equations, in one pass; None if there are no examples."""
     if examples.isEmpty():
         return None
-    fitted = LinearRegression(solver="normal", regParam=RIDGE).fit(
-        examples.select(*_training_columns(features, label))
-    )
+    learner = LinearRegression(solver="normal", regParam=RIDGE)
+    fitted = learner.fit(examples.select(*_training_columns(features, label)))
     return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.tolist())))
 
 
@@ -52,9 +51,8 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> Li
     counted = materialize(count_copies(examples.select(*features, label)))
     if counted.isEmpty():
         return None
-    fitted = LogisticRegression(family="binomial", weightCol="n_copies", regParam=RIDGE).fit(
-        counted.select(*_training_columns(features, label), "n_copies")
-    )
+    learner = LogisticRegression(family="binomial", weightCol="n_copies", regParam=RIDGE)
+    fitted = learner.fit(counted.select(*_training_columns(features, label), "n_copies"))
     return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.tolist())))
 
 

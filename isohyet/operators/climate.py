@@ -6,18 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isohyet.functions.readings import country_code, obs_month, obs_year
-from isohyet.operators.day_values import day_series, monthly_means, station_days
-from isohyet.operators.stations import stations_in_hemisphere
-from isohyet.schema import CLIMATE_ELEMENTS, TEMPERATURE_ELEMENTS, WET_DAY_PRCP
+from isohyet.operators.day_values import monthly_means, station_days
+from isohyet.schema import CLIMATE_ELEMENTS, FREEZING_POINT, TEMPERATURE_ELEMENTS, WET_DAY_PRCP
 from isohyet.spatial.sites import station_sites
 
 # A calendar month has a normal once it is complete in this many years.
 NORMAL_YEARS = 3
 
-FROST_BELOW = 0.0
+# A summer day is warmer than 25 degrees, and heating is needed below a daily mean of 18.
 SUMMER_ABOVE = 250.0
 HEATING_BASE_CELSIUS = 18.0
-NORTHERN_SEASON_FIRST_MONTH = 7
 
 
 def monthly_station_summary(observations: DataFrame) -> DataFrame:
@@ -56,7 +54,8 @@ def monthly_anomalies(
 ) -> DataFrame:
     """The complete months with ``anomaly``, their departure from the normal; null without one."""
     same_month = Window.partitionBy("station_id", "element", "obs_month")
-    normal = F.when(F.count("*").over(same_month) >= min_years, F.avg("mean_value").over(same_month))
+    has_normal = F.count("*").over(same_month) >= min_years
+    normal = F.when(has_normal, F.avg("mean_value").over(same_month))
     return monthly_means(observations, elements).withColumn("anomaly", F.col("mean_value") - normal)
 
 
@@ -78,7 +77,8 @@ def gridded_temperature_anomalies(
     """
 
     def corner(coordinate: str, limit: int) -> Column:
-        index = F.least(F.floor(F.col(coordinate) / cell_degrees), F.lit((limit - 1) // cell_degrees))
+        last = F.lit((limit - 1) // cell_degrees)
+        index = F.least(F.floor(F.col(coordinate) / cell_degrees), last)
         return (index * cell_degrees).cast("int")
 
     cells = station_sites(stations).select(
@@ -95,6 +95,28 @@ def gridded_temperature_anomalies(
     )
 
 
+def global_temperature_anomalies(
+    observations: DataFrame, stations: DataFrame, cell_degrees: int = 5
+) -> DataFrame:
+    """The monthly anomaly of maximum temperature for the ``north``, ``south`` and ``world``.
+
+    Grid cells are weighted by their area, so a crowded country counts no more than an empty one.
+    """
+    middle = F.col("lat_south") + cell_degrees / 2
+    area = F.cos(F.radians(middle))
+    regions = F.array(F.when(middle < 0, "south").otherwise("north"), F.lit("world"))
+    return (
+        gridded_temperature_anomalies(observations, stations, cell_degrees)
+        .withColumn("region", F.explode(regions))
+        .groupBy("region", "obs_year", "obs_month")
+        .agg(
+            F.count("*").alias("n_cells"),
+            F.sum("n_stations").alias("n_stations"),
+            (F.sum(area * F.col("anomaly")) / F.sum(area)).alias("anomaly"),
+        )
+    )
+
+
 def station_temperature_trends(observations: DataFrame, min_years: int = NORMAL_YEARS) -> DataFrame:
     """Each station's change of maximum and of minimum temperature per decade.
 
@@ -127,39 +149,34 @@ def annual_climate_indices(observations: DataFrame) -> DataFrame:
     days = station_days(observations, CLIMATE_ELEMENTS)
     return days.groupBy("station_id", obs_year()).agg(
         F.count("*").alias("n_days"),
-        F.sum((tmin < FROST_BELOW).cast("int")).alias("frost_days"),
+        F.sum((tmin < FREEZING_POINT).cast("int")).alias("frost_days"),
         F.sum((tmax > SUMMER_ABOVE).cast("int")).alias("summer_days"),
         F.sum((prcp >= WET_DAY_PRCP).cast("int")).alias("wet_days"),
         F.sum(F.when(shortfall < 0, 0.0).otherwise(shortfall)).alias("heating_degree_days"),
     )
 
 
-def snow_seasons(observations: DataFrame, stations: DataFrame) -> DataFrame:
-    """The first and last day, the number of days and the greatest depth of each winter's snow.
+def drought_percentiles(
+    observations: DataFrame, n_months: int = 3, min_years: int = 5
+) -> DataFrame:
+    """How wet each run of ``n_months`` complete months was, among the same months of all years.
 
-    A southern season is the calendar year. Everywhere else, and at unlisted stations, it runs
-    from July to June and is named by the year in which it starts.
+    A run is named by its last month. ``percentile`` is the Gringorten plotting position of its
+    ``mean_prcp``, so it assumes no distribution; 20 or less is commonly called a drought.
     """
-    months = (
-        day_series(observations.where(F.col("value") > 0), "SNWD")
-        .groupBy("station_id", obs_year(), obs_month())
-        .agg(
-            F.min("obs_date").alias("first_date"),
-            F.max("obs_date").alias("last_date"),
-            F.count("*").alias("n_snow_days"),
-            F.max("value").alias("max_depth"),
-        )
-    )
-    southern = stations_in_hemisphere(stations, "south").select("station_id").distinct()
-    begun_last_year = F.col("southern").isNull() & (F.col("obs_month") < NORTHERN_SEASON_FIRST_MONTH)
-    season_year = (F.col("obs_year") - begun_last_year.cast("int")).alias("season_year")
+    month = F.col("obs_year") * 12 + F.col("obs_month")
+    run = Window.partitionBy("station_id").orderBy("month").rangeBetween(1 - n_months, 0)
+    same_months = Window.partitionBy("station_id", "obs_month")
+    driest_first = same_months.orderBy("compared")
+    middle_rank = (F.rank().over(driest_first) + F.count("*").over(driest_first)) / 2
     return (
-        months.join(southern.withColumn("southern", F.lit(True)), "station_id", "left")
-        .groupBy("station_id", season_year)
-        .agg(
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-            F.sum("n_snow_days").alias("n_snow_days"),
-            F.max("max_depth").alias("max_depth"),
-        )
+        monthly_means(observations, ["PRCP"])
+        .withColumn("month", month)
+        .withColumns({"mean_prcp": F.avg("mean_value").over(run), "length": F.count("*").over(run)})
+        .where(F.col("length") == n_months)
+        .withColumn("compared", F.round("mean_prcp", 6))
+        .withColumns({"rank": middle_rank, "n_years": F.count("*").over(same_months)})
+        .where(F.col("n_years") >= min_years)
+        .withColumn("percentile", 100 * (F.col("rank") - 0.44) / (F.col("n_years") + 0.12))
+        .select("station_id", "obs_year", "obs_month", "mean_prcp", "n_years", "percentile")
     )

@@ -54,6 +54,10 @@ def country_temperature_fit(
 def _sweep_terms(observations: DataFrame, element: str) -> DataFrame:
     """Per country and year: ``n_months``, ``anomaly`` and the weights of all years as ``links``."""
     n_months = F.max("n_series")
+
+    def weighted(link: Column) -> Column:
+        return link.withField("weight", link.weight / n_months)
+
     return (
         monthly_means(observations, [element])
         .groupBy("station_id", "obs_month")
@@ -61,24 +65,20 @@ def _sweep_terms(observations: DataFrame, element: str) -> DataFrame:
             F.collect_list(F.struct("obs_year", "mean_value")).alias("series"),
             F.avg("mean_value").alias("series_mean"),
         )
-        .where(F.size("series") >= 2)
-        .select(
-            country_code(), F.col("series.obs_year").alias("years"), "series_mean", F.inline("series")
-        )
+        .withColumn("years", F.col("series.obs_year"))
+        .where(F.size("years") >= 2)
+        .select(country_code(), "years", "series_mean", F.inline("series"))
         .withColumn("year", F.explode("years"))
         .groupBy("country_code", "obs_year", "year")
         .agg(
             F.count("*").alias("n_series"),
             F.avg(F.col("mean_value") - F.col("series_mean")).alias("anomaly"),
-            F.sum(1 / F.size("years")).alias("share"),
+            F.sum(1 / F.size("years")).alias("weight"),
         )
         .groupBy("country_code", "obs_year")
         .agg(
             n_months.alias("n_months"),
             F.max(F.when(F.col("year") == F.col("obs_year"), F.col("anomaly"))).alias("anomaly"),
-            F.transform(
-                F.collect_list(F.struct("year", "share")),
-                lambda link: F.struct(link.year.alias("year"), (link.share / n_months).alias("weight")),
-            ).alias("links"),
+            F.transform(F.collect_list(F.struct("year", "weight")), weighted).alias("links"),
         )
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isohyet.operators import climate, clipping, country_signal, extremes
+from isohyet.operators import climate, clipping, country_signal, extremes, seasons
 from isohyet.sources.tables import Tables
 
 
@@ -27,6 +27,12 @@ def gridded_temperature_anomalies(spark: SparkSession, tables_dir: str) -> DataF
     return climate.gridded_temperature_anomalies(tables.daily(), tables.stations(), cell_degrees=5)
 
 
+def global_temperature_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The area-weighted monthly anomaly of maximum temperature by hemisphere and for the world."""
+    tables = Tables(spark, tables_dir)
+    return climate.global_temperature_anomalies(tables.daily(), tables.stations(), cell_degrees=5)
+
+
 def station_temperature_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's warming or cooling per decade."""
     return climate.station_temperature_trends(Tables(spark, tables_dir).daily())
@@ -40,7 +46,18 @@ def annual_climate_indices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snow_seasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's winters of snow cover."""
     tables = Tables(spark, tables_dir)
-    return climate.snow_seasons(tables.daily(), tables.stations())
+    return seasons.snow_seasons(tables.daily(), tables.stations())
+
+
+def frost_free_seasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's growing seasons, from the last frost of spring to the first of autumn."""
+    tables = Tables(spark, tables_dir)
+    return seasons.frost_free_seasons(tables.daily(), tables.stations())
+
+
+def drought_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How dry each three months were at a station, among the same months of all years."""
+    return climate.drought_percentiles(Tables(spark, tables_dir).daily(), n_months=3)
 
 
 def clipped_climatology(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ WITH RECURSIVE readings AS (
     UNION ALL
     SELECT station_id, element, obs_month, value, n_values, pass + 1
     FROM (
-        SELECT *, abs(value - avg(value) OVER w) > 3 * stddev_samp(value) OVER w + 0.000001 AS extreme
+        SELECT *,
+               abs(value - avg(value) OVER w) > 3 * stddev_samp(value) OVER w + 0.000001 AS extreme
         FROM passes WINDOW w AS (PARTITION BY station_id, element, obs_month)
     )
     QUALIFY bool_or(extreme) OVER (PARTITION BY station_id, element, obs_month) AND NOT extreme

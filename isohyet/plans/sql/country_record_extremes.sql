@@ -1,4 +1,5 @@
-SELECT *, (SELECT min(station_name) FROM stations s WHERE s.station_id = r.station_id) AS station_name
+SELECT *,
+       (SELECT min(station_name) FROM stations s WHERE s.station_id = r.station_id) AS station_name
 FROM (
     SELECT station_id[1:2] AS country_code, element, value AS record_value, station_id, obs_date
     FROM day_values

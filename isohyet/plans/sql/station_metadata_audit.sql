@@ -1,5 +1,6 @@
 SELECT * FROM (
-    SELECT station_id, 'repeated_id' AS problem FROM stations GROUP BY station_id HAVING count(*) > 1
+    SELECT station_id, 'repeated_id' AS problem
+    FROM stations GROUP BY station_id HAVING count(*) > 1
     UNION SELECT station_id, 'bad_position' FROM stations
           WHERE latitude IS NULL OR longitude IS NULL OR abs(latitude) > 90 OR abs(longitude) > 180
     UNION SELECT station_id, 'unknown_country'

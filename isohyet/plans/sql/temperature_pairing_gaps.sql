@@ -7,7 +7,8 @@ SELECT station_id,
                AND (gsn_flag = 'GSN' OR hcn_crn_flag IN ('HCN', 'CRN'))) AS in_network
 FROM (
     SELECT station_id, obs_date,
-           max(value) FILTER (element = 'TMAX') AS tmax, min(value) FILTER (element = 'TMIN') AS tmin
+           max(value) FILTER (element = 'TMAX') AS tmax,
+           min(value) FILTER (element = 'TMIN') AS tmin
     FROM measured WHERE element IN ('TMAX', 'TMIN') GROUP BY ALL
 ) d
 GROUP BY station_id

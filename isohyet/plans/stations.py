@@ -20,7 +20,9 @@ def station_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stations_with_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every station and its element profile beside each of its observations, if it has any."""
     tables = Tables(spark, tables_dir)
-    return stations.stations_with_observations(tables.stations(), tables.inventory(), tables.daily())
+    return stations.stations_with_observations(
+        tables.stations(), tables.inventory(), tables.daily()
+    )
 
 
 def station_census(spark: SparkSession, tables_dir: str) -> DataFrame:

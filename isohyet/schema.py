@@ -17,8 +17,9 @@ CLIMATE_ELEMENTS = ("TMAX", "TMIN", "PRCP")
 LOST_VALUE = -9999.0
 UNKNOWN_ELEVATION = -999.9
 
-# A day is wet from one millimetre of precipitation on.
+# A day is wet from one millimetre of precipitation on, and has frost if its minimum is below zero.
 WET_DAY_PRCP = 10.0
+FREEZING_POINT = 0.0
 
 OBSERVATION_SCHEMA = T.StructType(
     [

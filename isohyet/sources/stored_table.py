@@ -12,7 +12,6 @@ import uuid
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from isohyet.joins import filter_by_key, possible_matches
@@ -34,9 +33,10 @@ class StoredTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.version = self._latest_version()
-        self._state = {}
+        self._committed = {}
         if self.exists:
-            self._state = json.loads(filesystem.read_text(spark, self._commit_path(self.version)))
+            text = filesystem.read_text(spark, self._commit_path(self.version))
+            self._committed = json.loads(text)
 
     @property
     def exists(self) -> bool:
@@ -60,8 +60,6 @@ class StoredTable:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """All rows, or those of the given partitions."""
-        if not self.exists:
-            raise FileNotFoundError(f"no table at {self.path}")
         schema = StructType.fromJson(json.loads(self._state["schema"]))
         paths = [
             f"{self.path}/{folder}"
@@ -120,15 +118,24 @@ class StoredTable:
         self.replace_partitions(unchanged.union(added.select(*stored.columns)), partitions)
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced partitions and stopped writes, for a retention policy to expire."""
+        """Folders that this version does not use, for a retention policy to expire by age.
+
+        They are replaced partitions, stopped writes, and any write that is still under way.
+        """
         return [
             f"{self.path}/{folder}"
             for write in filesystem.child_names(self.spark, self.path)
             if write.startswith("write=")
             for folder in self._partition_folders(write)
-            if folder not in self._state.get("folders", {})
+            if folder not in self._state["folders"]
         ]
 
+    @property
+    def _state(self) -> dict:
+        if not self.exists:
+            raise FileNotFoundError(f"no table at {self.path}")
+        return self._committed
+
     def _write(self, rows: DataFrame, partition_by: str) -> dict[str, Partition]:
         write = f"write=w{uuid.uuid4().hex}"
         rows.write.partitionBy(partition_by).parquet(f"{self.path}/{write}")
@@ -143,10 +150,10 @@ class StoredTable:
         return folders
 
     def _commit(self, **changed: object) -> None:
-        state = self._state | changed
+        state = self._committed | changed
         filesystem.publish_text(self.spark, self._commit_path(self.version + 1), json.dumps(state))
         self.version += 1
-        self._state = state
+        self._committed = state
 
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/_commits/{version:010d}.json"

@@ -75,21 +75,9 @@ def nearest_targets(
 
     sized = seekers.withColumn("side", _level_side(F.col("reach") * 2 * LEVEL_RATIO))
     visits = in_cubes_around(sized, F.col("reach"), F.col("side")).drop("side")
+    visits = _uncrowded(visits, seekers, points, k, on, crowded_targets)
 
-    crowded = (F.col("n_points") > max(crowded_targets, k)) & (F.col("side") > LEVEL_SIDES_M[-1])
-
-    def too_costly(boxed_visits: DataFrame) -> bool:
-        n_candidates = boxed_visits.where(crowded).agg(F.sum("n_points")).first()[0]
-        return n_candidates is not None and n_candidates > crowded_targets * seekers.count()
-
-    cubes = cube_summaries(points, on)
-    if too_costly(visits.join(cubes, cube)):
-        cubes = materialize(cubes)
-        visits = materialize(_within_reach(visits.join(cubes, cube), query, k))
-        while too_costly(visits):
-            opened = _smaller_cubes(visits.where(crowded), query).join(cubes, cube)
-            visits = materialize(_within_reach(visits.where(~crowded).unionByName(opened), query, k))
-
+    # The planner does not see that the levels multiply the targets, and would broadcast too many.
     residents = as_side(in_every_level(points), "b", cube).hint("merge")
     straight_line = length(F.col(axis) - F.col(f"{axis}_b") for axis in AXES)
     candidates = with_distance(
@@ -136,19 +124,45 @@ def _with_reach(points: DataFrame, k: int, on: Sequence[str]) -> DataFrame:
         for direction in ("lag", "lead")
         for step in range(1, k + 1)
     }
-    distances = (
-        F.expr(f"least(hypot(hypot({t}.x - x, {t}.y - y), {t}.z - z), {2 * EARTH_RADIUS_M}D)")
-        for t in nearby
-    )
+    squares = (" + ".join(f"pow({name}.{axis} - {axis}, 2)" for axis in AXES) for name in nearby)
+    distances = (F.least(F.sqrt(F.expr(sum_)), F.lit(2 * EARTH_RADIUS_M)) for sum_ in squares)
     return (
         points.withColumns({"curve": curve_position(), "target": target})
         .repartitionByRange(*on, "curve")
         .withColumn("stretch", F.spark_partition_id())
         .withColumns(nearby)
-        .select(*points.columns, (F.sort_array(F.array(*distances))[k - 1] + SLACK_M).alias("reach"))
+        .withColumn("reach", F.sort_array(F.array(*distances))[k - 1] + SLACK_M)
+        .select(*points.columns, "reach")
     )
 
 
+def _uncrowded(
+    visits: DataFrame,
+    seekers: DataFrame,
+    points: DataFrame,
+    k: int,
+    on: Sequence[str],
+    crowded_targets: int,
+) -> DataFrame:
+    """The visits, with crowded cubes opened for as long as they hold too many candidates."""
+    query, cube = [*on, *SPOT], ["cube", *on]
+    crowded = (F.col("n_points") > max(crowded_targets, k)) & (F.col("side") > LEVEL_SIDES_M[-1])
+
+    def too_costly(boxed: DataFrame) -> bool:
+        n_candidates = boxed.where(crowded).agg(F.sum("n_points")).first()[0]
+        return n_candidates is not None and n_candidates > crowded_targets * seekers.count()
+
+    cubes = cube_summaries(points, on)
+    if not too_costly(lookup_join(visits, cubes, cube, "inner")):
+        return visits
+    cubes = materialize(cubes)
+    boxed = materialize(_within_reach(visits.join(cubes, cube), query, k))
+    while too_costly(boxed):
+        opened = _smaller_cubes(boxed.where(crowded), query).join(cubes, cube)
+        boxed = materialize(_within_reach(boxed.where(~crowded).unionByName(opened), query, k))
+    return boxed
+
+
 def _within_reach(visits: DataFrame, query: Sequence[str], k: int) -> DataFrame:
     """Shorten each query's reach by the boxes that it visits, and drop those now beyond it."""
     sure = F.min(F.when(F.col("n_points") >= k, _far_corner())).over(Window.partitionBy(*query))

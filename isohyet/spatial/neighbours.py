@@ -107,13 +107,14 @@ def neighbour_temperature_check(
         found = F.col(position)
         return F.when(found < F.col("value"), found).otherwise(F.col(f"after_{position}"))
 
+    median = (without_own_value("lower") + without_own_value("upper")) / 2
     return (
         days.join(materialize(_middle_values(suspects, days, radius_m)), _SPOT_DAY)
         .select(
             "station_id",
             "obs_date",
             F.col("value").alias("tmax"),
-            ((without_own_value("lower") + without_own_value("upper")) / 2).alias("neighbour_median"),
+            median.alias("neighbour_median"),
             "n_neighbours",
         )
         .where(F.abs(F.col("tmax") - F.col("neighbour_median")) > tolerance)
@@ -137,8 +138,8 @@ def _suspect_spot_days(
         _same_day_pairs(_in_months(pooled, SPOT), radius_m)
         .withColumnsRenamed(_OWN_SPOT)
         .groupBy(*_SPOT_DAY)
-        .agg((F.sum("b.n") - 1).alias("n_neighbours"), F.greatest(n_warmer, n_colder).alias("n_off"))
-        .where(F.col("n_neighbours").between(min_neighbours, 2 * F.col("n_off")))
+        .agg((F.sum("b.n") - 1).alias("n_others"), F.greatest(n_warmer, n_colder).alias("n_off"))
+        .where(F.col("n_others").between(min_neighbours, 2 * F.col("n_off")))
         .select(*_SPOT_DAY)
     )
 
@@ -167,7 +168,8 @@ def _middle_values(suspects: DataFrame, days: DataFrame, radius_m: float) -> Dat
 
 
 def _located_days(observations: DataFrame, stations: DataFrame) -> DataFrame:
-    return materialize(day_series(observations, "TMAX").join(sites_at_spots(stations), "station_id"))
+    days = day_series(observations, "TMAX")
+    return materialize(days.join(sites_at_spots(stations), "station_id"))
 
 
 def _in_months(days: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -35,6 +35,6 @@ def sites_at_spots(stations: DataFrame) -> DataFrame:
 
 
 def first_at_each_spot(sites: DataFrame, n: int, on: Sequence[str] = ()) -> DataFrame:
-    """The ``n`` least ids at each spot. No other can be among the first ``n`` by distance and id."""
+    """The ``n`` least ids at each spot; no other is in the first ``n`` by distance and id."""
     by_id = Window.partitionBy(*on, *SPOT).orderBy("station_id")
     return sites.withColumn("nth", F.row_number().over(by_id)).where(F.col("nth") <= n).drop("nth")

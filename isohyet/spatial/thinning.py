@@ -72,10 +72,12 @@ def _decide_in_tiles(
     sites: DataFrame, spacing_m: float, side: float, sites_per_tile: int
 ) -> DataFrame:
     best_first = Window.partitionBy("cube").orderBy(F.desc("record_years"), "station_id")
+    # The shortest straight line whose distance, in whole millimetres, exceeds the spacing.
     limit_m = chord_m((round(spacing_m * 1000) + 0.5) / 1000)
     return (
         in_cubes_around(with_cartesian(sites), spacing_m + SLACK_M, side)
-        .withColumns({"on_rim": F.col("cube") != own_cube(side), "turn": F.row_number().over(best_first)})
+        .withColumn("on_rim", F.col("cube") != own_cube(side))
+        .withColumn("turn", F.row_number().over(best_first))
         .where(F.col("turn") <= sites_per_tile)
         .groupBy("cube")
         .applyInPandas(lambda tile: keep_spaced(tile, limit_m), sites.schema)

@@ -98,6 +98,7 @@ def awkward_tables() -> dict[str, pa.Table]:
     countries = ["NZ New Zealand", "NZ New Zealand  ", "NZ Aotearoa", "US United States", "", "FA"]
     countries += ["AY Ice [United States}", "SP Ice [United States}", "WQ Atoll [United States] "]
     countries += ["XA [United States] no more", "XB " + "x" * 35 + " [United States]", "   Nowhere"]
+    states = ["TX TEXAS", "TX TEXAS", "TX TEJAS", "WY TEXAS", "", "OK"]
     return {
         "daily": arrow_table(daily, OBSERVATION_SCHEMA),
         "daily_lines": pa.table({"file_year": pa.array(years, pa.int32()), "line": lines}),
@@ -105,7 +106,7 @@ def awkward_tables() -> dict[str, pa.Table]:
         "station_lines": pa.table({"line": _station_lines(chance)}),
         "inventory_lines": pa.table({"line": _inventory_lines(chance)}),
         "country_lines": pa.table({"line": countries}),
-        "state_lines": pa.table({"line": ["TX TEXAS", "TX TEXAS", "TX TEJAS", "WY TEXAS", "", "OK"]}),
+        "state_lines": pa.table({"line": states}),
     }
 
 
@@ -136,7 +137,8 @@ def _weather(chance: random.Random, element: str, day: int) -> int | None:
 
 def _spoil(chance: random.Random, row: tuple) -> tuple:
     """A copy of an observation with one or two columns made odd."""
-    choices = [ODD_IDS, ODD_DATES, ODD_ELEMENTS, ODD_VALUES, ["T"], ["X", ""], [None, "G"], ["0700"]]
+    choices = [ODD_IDS, ODD_DATES, ODD_ELEMENTS, ODD_VALUES]
+    choices += [["T"], ["X", ""], [None, "G"], ["0700"]]
     spoilt = list(row)
     for column in chance.sample(range(8), chance.choice([1, 2])):
         spoilt[column] = chance.choice(choices[column])

@@ -38,10 +38,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             same &= got.is_null().to_numpy() == wanted.is_null().to_numpy()
         else:
             same = np.array([a == b for a, b in zip(got.to_pylist(), wanted.to_pylist())])
-        row = int(same.argmin())
-        assert same.all(), (
-            f"{name}: {actual.slice(row, 1).to_pylist()} is not {expected.slice(row, 1).to_pylist()}"
-        )
+        examples = [table.slice(same.argmin(), 1).to_pylist() for table in (actual, expected)]
+        assert same.all(), f"{name}: {examples[0]} is not {examples[1]}"
 
 
 def _canonical(rows: DataFrame | pa.Table) -> pa.Table:

@@ -15,7 +15,8 @@ from tests.builders import frame, observation, observations, rows_of, series
 
 def test_a_day_value_is_the_extreme_of_the_trusted_rows(spark):
     day = "2017-01-05"
-    rows = [observation("A", day, e, v) for e in ("TMAX", "TMIN") for v in (1, 2, "nan", "-inf", None)]
+    values = (1, 2, "nan", "-inf", None)
+    rows = [observation("A", day, element, v) for element in ("TMAX", "TMIN") for v in values]
     rows += [observation("A", day, "TMAX", 99, quality_flag="X"), observation(None, day, "TMAX", 5)]
     days = station_days(observations(spark, rows))
     assert rows_of(days, "station_id", "tmax", "tmin", "prcp") == [("A", 2.0, 1.0, None)]

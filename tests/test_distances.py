@@ -15,7 +15,9 @@ METRES_PER_DEGREE = 6_371_000 * math.pi / 180
 
 def measure(spark, legs, formula="standard"):
     rows = frame(spark, legs, "a double, b double, c double, d double")
-    measured = distances.with_distance(rows, lat1="a", lon1="b", lat2="c", lon2="d", formula=formula)
+    measured = distances.with_distance(
+        rows, lat1="a", lon1="b", lat2="c", lon2="d", formula=formula
+    )
     return [row.distance_m for row in measured.collect()]
 
 

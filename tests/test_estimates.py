@@ -46,7 +46,8 @@ def test_sketches_of_overlapping_deliveries_combine(spark):
         columns = ["string(id) AS station_id", "DATE '2017-01-01' AS obs_date", "'PRCP' AS element"]
         return estimates.reporting_station_sketches(spark.range(first, end).selectExpr(*columns))
 
-    combined = estimates.estimate_reporting_stations(sketch(0, 200_000).union(sketch(100_000, 300_000)))
+    deliveries = sketch(0, 200_000).union(sketch(100_000, 300_000))
+    combined = estimates.estimate_reporting_stations(deliveries)
     assert [n for _, _, n in rows_of(combined)] == pytest.approx([300_000] * 2, rel=0.02)
 
 

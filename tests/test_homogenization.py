@@ -33,11 +33,12 @@ def homogenized(spark):
     chance = random.Random(6)
     rows = []
     for month in range(N_MONTHS):
+        first_day = f"{2000 + month // 12}-{month % 12 + 1:02}-01"
         shared_shift = 25 * (month >= 72)
         weather = 200 + 60 * math.sin(month * math.pi / 6) + chance.gauss(0, 15) + shared_shift
         for number, station in enumerate([*POSITIONS, "UNLISTED"]):
             mean = weather + 10 * number + planted_offset(station, month) + chance.gauss(0, 2)
-            rows += series(station, f"{2000 + month // 12}-{month % 12 + 1:02}-01", "TMAX", [mean] * 20)
+            rows += series(station, first_day, "TMAX", [mean] * 20)
     result = homogenize_temperatures(observations(spark, rows), sites(spark, POSITIONS))
     months = result.toArrow().to_pandas().sort_values(["obs_year", "obs_month"])
     return dict(iter(months.groupby("station_id")))

@@ -75,7 +75,7 @@ def test_loading_again_does_not_double_the_archive(tiny, tmp_path):
 
 
 def test_a_delivery_is_added_once_however_often_the_job_runs(spark, tiny, tmp_path, monkeypatch):
-    new = [observation("NZT00000001", "2000-02-29", "PRCP", 11), observation(None, None, None, None)]
+    new = [observation("NZT00000001", "2000-02-29", "PRCP", 11), (None,) * 8]
     delivery = tiny.daily().union(observations(spark, new * 2))
 
     def run():

@@ -1,7 +1,6 @@
 """Models are judged on data that they did not see, and must not peek at it."""
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,6 +21,7 @@ DAYS = """
     FROM day_values today JOIN day_values eve USING (station_id, element)
     WHERE element = 'PRCP' AND eve.obs_date + 1 = today.obs_date AND year(today.obs_date) {} 2016
 """
+LATER_DAYS = f"SELECT * EXCLUDE wet_before FROM ({DAYS.format('>=')})"
 READINGS = """
     SELECT station_id, obs_date, element, count(quality_flag) > 0 AS flagged
     FROM measured WHERE element IN ('TMAX', 'TMIN') AND year(obs_date) >= 2016 GROUP BY ALL
@@ -46,7 +46,7 @@ def query(statement, tables_dir):
     ("report", "examples", "least", "greatest"),
     [
         (reports.temperature_geography_model, MONTHS.format(">="), -1e9, 1e9),
-        (reports.rain_tomorrow_model, f"SELECT * EXCLUDE wet_before FROM ({DAYS.format('>=')})", 0, 1),
+        (reports.rain_tomorrow_model, LATER_DAYS, 0, 1),
         (reports.quality_flag_model, READINGS, 0, 1),
         (reports.climate_types, CLIMATES, 0, 5),
     ],
@@ -111,7 +111,8 @@ def test_later_temperatures_do_not_reach_the_geography_model(spark, awkward_tabl
         geography.temperature_geography_model(daily, tables.stations(), 2016).drop("actual")
         for daily in (tables.daily(), warmed)
     )
-    assert np.allclose(*(pd.DataFrame(rows_of(result))[3] for result in (honest, tempted)), atol=0.01)
+    predictions = ([row[-1] for row in rows_of(result)] for result in (honest, tempted))
+    assert np.allclose(*predictions, atol=0.01)
 
 
 def test_later_flags_do_not_reach_the_flag_model(spark, awkward_tables):
@@ -121,11 +122,11 @@ def test_later_flags_do_not_reach_the_flag_model(spark, awkward_tables):
 
 
 def test_rain_features_use_earlier_days_only(spark):
-    def features_of_the_fourth_day(*amounts):
-        examples = rain.rain_examples(observations(spark, series("A", "2016-01-01", "PRCP", amounts)))
-        return rows_of(examples.where("day(obs_date) = 4"), *rain.FEATURES)
+    def fourth_day(*amounts):
+        days = observations(spark, series("A", "2016-01-01", "PRCP", amounts))
+        return rows_of(rain.rain_examples(days).where("day(obs_date) = 4"), *rain.FEATURES)
 
-    assert features_of_the_fourth_day(0, 30, 5, 0, 0) == features_of_the_fourth_day(0, 30, 5, 99, 99)
+    assert fourth_day(0, 30, 5, 0, 0) == fourth_day(0, 30, 5, 99, 99) != fourth_day(0, 30, 50, 0, 0)
 
 
 @pytest.mark.parametrize(("start", "expected"), [("2016-01-01", []), ("2015-12-29", [(0.0,)] * 2)])

@@ -65,7 +65,8 @@ def test_only_plain_decimals_are_values(spark):
 
 def test_only_real_compact_dates_are_dates(spark):
     texts = {"20000229": dt.date(2000, 2, 29), "00010101": dt.date(1, 1, 1)}
-    texts |= dict.fromkeys(["19000229", "00000101", "2017-01-05", "2017015", "201701051", "20171301"])
+    texts |= dict.fromkeys(["19000229", "00000101", "20171301"])
+    texts |= dict.fromkeys(["2017-01-05", "2017015", "201701051"])
     assert [row[1] for row in parse(spark, *(f"A,{text}" for text in texts))] == [*texts.values()]
 
 

@@ -33,7 +33,7 @@ def named(positions, chance=None):
 
 @pytest.fixture(scope="module")
 def network():
-    """Scattered sites, a town, a pile at one spot, a lattice full of ties, a pole, the date line."""
+    """Scattered sites, a town, a pile at one spot, a lattice of ties, a pole, the date line."""
     chance = random.Random(5)
     uniform, gauss = chance.uniform, chance.gauss
     positions = [(uniform(-90, 90), uniform(-180, 180)) for _ in range(80)]
@@ -91,7 +91,9 @@ def test_opening_crowded_cubes_loses_no_neighbour(spark, monkeypatch):
     openings, open_cubes = [], nearest._smaller_cubes
     monkeypatch.setattr(nearest, "_smaller_cubes", lambda *a: openings.append(a) or open_cubes(*a))
 
-    found = nearest.nearest_targets(sites(spark, queries), sites(spark, targets), 3, crowded_targets=4)
+    found = nearest.nearest_targets(
+        sites(spark, queries), sites(spark, targets), k=3, crowded_targets=4
+    )
 
     def three_nearest(spot):
         return sorted(targets, key=lambda name: millimetres_between(spot, targets[name]))[:3]

@@ -37,7 +37,8 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, table):
     assert rows_of(reopened(table).read()) == [ROWS[0], (2000, None, 9), ROWS[2], (2002, "d", 4)]
     assert table.read([None]).inputFiles() == untouched
     assert rows_of(before) == ROWS
-    assert sorted(Path(folder).name for folder in table.unused_folders()) == ["year=2000", "year=2001"]
+    unused = sorted(Path(folder).name for folder in table.unused_folders())
+    assert unused == ["year=2000", "year=2001"]
 
 
 def test_only_missing_keys_are_appended(spark, table):

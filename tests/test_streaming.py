@@ -77,7 +77,8 @@ def test_a_withdrawal_removes_a_range_and_an_older_message_cannot_restore_it(tmp
         return rows_of(stream.finish(), "temperature_range")
 
     day = ("A", "2018-01-01")
-    assert ranges_after(message(1, 0, *day, "TMAX", 90), message(2, 900, *day, "TMIN", 20)) == [(70,)]
+    high, low = message(1, 0, *day, "TMAX", 90), message(2, 900, *day, "TMIN", 20)
+    assert ranges_after(high, low) == [(70,)]
     assert ranges_after(message(3, 5, *day, "TMAX", 90, withdrawn=True)) == []
     assert ranges_after(message(4, 4, *day, "TMAX", 95)) == []
 
