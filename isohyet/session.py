@@ -1,8 +1,10 @@
 """A Spark session with settings that suit this library's jobs."""
 
+import re
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -13,10 +15,12 @@ SETTINGS = {
     # An observation compresses to about three bytes, so the default least split of 4 MB would
     # leave more than a million rows to one task.
     "spark.sql.files.openCostInBytes": "262144",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -25,9 +29,22 @@ def build_session(
     builder = SparkSession.builder.appName("isohyet").config(map={**SETTINGS, **(settings or {})})
     if master is not None:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if is_single_machine(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame that the optimiser knows to be empty, and so removes from plans."""
+    return spark.createDataFrame([], schema).limit(0)

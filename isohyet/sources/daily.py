@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from isohyet.functions.text import compact_date, plain_decimal
 from isohyet.schema import OBSERVATION_SCHEMA
+from isohyet.session import no_rows
 from isohyet.sources import filesystem
 
 EARLIEST_YEAR = 0
@@ -49,7 +50,7 @@ def read_daily_lines(
     names = (re.fullmatch(_YEAR_NAME, name) for name in filesystem.child_names(spark, root))
     paths = [f"{root}/{name[0]}" for name in names if name and first <= int(name[1]) <= last]
     if not paths:
-        return spark.createDataFrame([], "file_year int, line string").limit(0)
+        return no_rows(spark, "file_year int, line string")
     return spark.read.text(paths).select(
         year_in_path(F.col("_metadata.file_path")).alias("file_year"), F.col("value").alias("line")
     )
@@ -75,15 +76,17 @@ def count_by_scope(
 def parse_observations(lines: DataFrame) -> DataFrame:
     """Apply the eight-column schema to a ``line`` column. A bad field nulls only itself.
 
-    The format knows no quoting, so lines are split at every comma. Spark's CSV parser would give
-    up on a line with very many fields and would skip one that holds only control characters.
+    The format knows no quoting, so lines are split at every comma. Spark's CSV parser is slower,
+    gives up on a line with very many fields and skips one that holds only control characters.
     """
     return with_fields(lines).select(*observation_columns())
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
     """Drop blank lines and add ``fields``: up to eight texts, and any surplus as a ninth."""
-    fields = F.split("line", ",", len(OBSERVATION_SCHEMA) + 1)
+    # Exploding a one-element array keeps later filters above the split. Pushed below it, they
+    # would split the line again for each column that they mention.
+    fields = F.explode(F.array(F.split("line", ",", len(OBSERVATION_SCHEMA) + 1)))
     return lines.where(F.trim("line") != "").withColumn("fields", fields)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from isohyet.joins import filter_by_key, possible_matches
+from isohyet.session import no_rows
 from isohyet.sources import filesystem
 
 Partition = int | None
@@ -67,7 +68,7 @@ class StoredTable:
             if partitions is None or partition in partitions
         ]
         if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*paths).select(*schema.names)
 

@@ -3,17 +3,20 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from isohyet.jobs import archive, exports, summaries
 from isohyet.jobs.conversion import convert_archive
 from isohyet.jobs.study import run_study
 from isohyet.jobs.validation import validate_delivery
 from isohyet.operators.observations import summary_by_country_year
+from isohyet.plans.sql import report_sql
 from isohyet.schema import FEED_SCHEMA, OBSERVATION_COLUMNS
 from isohyet.sources import filesystem
+from isohyet.sources.stored_table import StoredTable
 from isohyet.sources.tables import Tables
 from tests.builders import frame, message, observation, observations, rows_of, write_lines
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_sql
 
 FIGURES = {
     "stations": 6,
@@ -32,7 +35,7 @@ def saved_lines(folder):
     return sorted(line for part in folder.glob("part-*") for line in part.read_text().splitlines())
 
 
-def stop(*_):
+def stop(*_arguments, **_options):
     raise KeyboardInterrupt
 
 
@@ -90,13 +93,30 @@ def test_a_delivery_is_added_once_however_often_the_job_runs(spark, tiny, tmp_pa
     assert run() == [(None, 1, 0, 1), (2000, 9, 0, 9), (2001, 5, 0, 5)]
 
 
-def test_applying_the_feed_twice_equals_applying_it_once(spark, awkward_tables, tmp_path):
+def test_the_feed_may_be_applied_in_any_order_and_more_than_once(spark, awkward_tables, tmp_path):
     tables = Tables(spark, awkward_tables)
     stored = archive.load_archive(tables.daily(), str(tmp_path))
-    archive.apply_feed(stored, tables.feed())
-    once = stored.read()
-    archive.apply_feed(stored, tables.feed())
-    assert_same_rows(stored.read(), once)
+    newer = F.col("sent_at") >= "2018-03-01"
+    for part in (newer, ~newer, ~newer):
+        archive.apply_feed(stored, tables.feed().where(part))
+    expected = run_sql(report_sql("archive_feed_upsert"), awkward_tables)
+    assert_same_rows(stored.read().select(*expected.column_names), expected)
+
+
+def test_a_feed_job_stopped_between_its_two_commits_is_completed_by_a_rerun(
+    spark, tiny, tmp_path, monkeypatch
+):
+    withdrawal = message(1, 0, "NZT00000001", "2000-02-29", "PRCP", None, withdrawn=True)
+
+    def run():
+        stored = archive.open_or_load_archive(tiny.daily(), str(tmp_path))
+        archive.apply_feed(stored, frame(spark, [withdrawal], FEED_SCHEMA))
+        return stored.read().count()
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(StoredTable, "upsert", stop)
+        run()
+    assert run() == 13 - 3
 
 
 def test_a_refresh_deletes_emptied_groups_and_leaves_others_as_stored(spark, tiny, tmp_path):

@@ -4,6 +4,7 @@ import pytest
 
 from isohyet.operators import inventory, networks, observations, places, rows, stations
 from isohyet.schema import CORE_ELEMENTS
+from isohyet.sources.tables import Tables
 from tests.builders import frame, rows_of
 
 
@@ -84,6 +85,15 @@ def test_inventory_profiles(tiny):
     assert numbered(inventory.stations_with_all_core(listed)) == [1]
 
 
+def test_both_ways_to_count_elements_agree_without_repeats(spark, awkward_tables):
+    listed = Tables(spark, awkward_tables).inventory().distinct()
+    profile = inventory.station_element_profile(listed)
+    separate = {"n_core": inventory.station_core_count, "n_other": inventory.station_other_count}
+    for column, count in separate.items():
+        in_one_pass = rows_of(profile.where(f"{column} > 0"), "station_id", column)
+        assert rows_of(count(listed)) == in_one_pass
+
+
 @pytest.mark.parametrize(("match", "n_rows", "n_stations"), [("boundary", 2, 1), ("span", 6, 2)])
 def test_activity_in_a_year(tiny, match, n_rows, n_stations):
     assert inventory.inventory_in_year(tiny.inventory(), 2000, match).count() == n_rows

@@ -24,3 +24,13 @@ def test_session_time_zone_and_ansi_mode_change_nothing(spark, settings, awkward
     with settings({"spark.sql.session.timeZone": "Pacific/Apia", "spark.sql.ansi.enabled": False}):
         rows = REPORTS[name](spark, awkward_tables).toArrow()
     assert_same_rows(rows, run_sql(report_sql(name), awkward_tables))
+
+
+@pytest.mark.parametrize("n_tasks", ["1", "13"])
+@pytest.mark.parametrize(
+    "name", ["nearest_stations", "station_site_groups", "neighbour_temperature_check", "heat_waves"]
+)
+def test_partitioning_changes_nothing(spark, settings, awkward_tables, name, n_tasks):
+    with settings({"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": n_tasks}):
+        rows = REPORTS[name](spark, awkward_tables).toArrow()
+    assert_same_rows(rows, run_sql(report_sql(name), awkward_tables))
