@@ -60,6 +60,7 @@ def with_scope(sites: DataFrame, stations: DataFrame, within: str | None) -> Dat
     ``within`` is ``country_code``, another station column, or None for the whole world.
     """
     if within is None:
+        # The empty prefix of the id. A literal would be optimised out of the joins on it.
         return sites.withColumn("scope", F.substring("station_id", 1, 0))
     if within == "country_code":
         scoped = with_country_code(sites)
