@@ -20,7 +20,6 @@ from isohyet.functions.readings import (
 from isohyet.operators.day_values import day_series
 from isohyet.operators.stations import station_attribute
 from isohyet.schema import CORE_ELEMENTS, WET_DAY_PRCP
-from isohyet.workspace import materialize
 
 EULER_GAMMA = 0.5772156649
 
@@ -30,22 +29,23 @@ def country_record_extremes(
 ) -> DataFrame:
     """Each country's most extreme unflagged value of each element, with its station and day.
 
-    The earliest day wins a tie, and then the least station id. One scan finds the record values
-    and a second the rows that hold them; a single pass would have to sort every observation.
+    The earliest day wins a tie, and then the least station id.
     """
-    trusted = observations.where(is_measurement_of(elements) & is_unflagged()).select(
-        country_code(), "element", F.col("value").alias("record_value"), "station_id", "obs_date"
-    )
-    most_extreme = severity(F.max(severity(F.col("record_value")))).alias("record_value")
-    records = materialize(trusted.groupBy("country_code", "element").agg(most_extreme))
-    return (
-        trusted.join(records, records.columns, "left_semi")
-        .groupBy(*records.columns)
-        .agg(F.min(F.struct("obs_date", "station_id")).alias("first"))
-        .select(*records.columns, "first.*")
-        .join(station_attribute(stations, "station_name"), "station_id", "left")
-        .select(*trusted.columns, "station_name")
+    candidate = F.struct(-severity(F.col("value")), "obs_date", "station_id", "value")
+    records = (
+        observations.where(is_measurement_of(elements) & is_unflagged())
+        .groupBy(country_code(), "element")
+        .agg(F.min(candidate).alias("record"))
+        .select(
+            "country_code",
+            "element",
+            F.col("record.value").alias("record_value"),
+            "record.station_id",
+            "record.obs_date",
+        )
     )
+    named = records.join(station_attribute(stations, "station_name"), "station_id", "left")
+    return named.select(*records.columns, "station_name")
 
 
 def record_breaking_days(observations: DataFrame, min_history: int = 30) -> DataFrame:

@@ -77,7 +77,7 @@ def station_year_completeness(
     ]
     calendar = F.concat(*(F.lpad(F.bin(word), _WORD_BITS, "0") for word in words))
     n_days = F.length(F.replace(F.col("calendar"), F.lit("0"))).cast("long")
-    gaps = F.split(F.btrim("calendar", F.lit("0")), "1+")
+    gaps = F.regexp_extract_all(F.btrim("calendar", F.lit("0")), F.lit("0+"), 0)
     return (
         observations.where(is_measurement_of(elements))
         .withColumns({"word": F.floor(day / _WORD_BITS), "bit": day_bit})
@@ -89,7 +89,7 @@ def station_year_completeness(
             "obs_year",
             n_days.alias("n_days"),
             (n_days / days_in_year("obs_year")).alias("completeness"),
-            F.length(F.array_max(gaps)).alias("longest_gap"),
+            F.zeroifnull(F.length(F.array_max(gaps))).alias("longest_gap"),
         )
     )
 

@@ -101,10 +101,13 @@ class StoredTable:
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add those of ``rows`` whose key is not stored yet; null equals null.
 
-        The stored side is scanned but hardly shuffled: it is first cut down to the keys on offer.
+        The key must determine the partition. The stored side is scanned but hardly shuffled, as
+        it is first cut down to the keys on offer. ``rows`` is read several times.
         """
-        stored = possible_matches(self.read(self.partitions_of(rows)).select(*keys), rows, keys)
-        self.append(filter_by_key(rows, stored.distinct(), keys, "anti"))
+        if shared := self.partitions_of(rows) & self.partitions:
+            stored = possible_matches(self.read(shared).select(*keys), rows, keys)
+            rows = filter_by_key(rows, stored.distinct(), keys, "anti")
+        self.append(rows)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
         """Replace the stored rows of every key in ``changes``; null equals null.

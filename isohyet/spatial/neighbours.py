@@ -127,18 +127,21 @@ def _suspect_spot_days(
     """The spots and dates at which half of the neighbours may be beyond the tolerance."""
 
     def n_beyond(difference: Column) -> Column:
-        return F.sum(F.when(difference >= tolerance, F.col("b.n")))
+        return F.sum(F.when(difference >= tolerance, F.col("n_others")))
 
     pooled = days.groupBy(*_SPOT_DAY).agg(
         F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("n")
     )
     n_warmer = n_beyond(F.col("b.high") - F.col("a.low"))
     n_colder = n_beyond(F.col("a.high") - F.col("b.low"))
+    same_spot = F.struct("latitude_a", "longitude_a") == F.struct("latitude_b", "longitude_b")
     return (
         _same_day_pairs(_in_months(pooled, SPOT), radius_m)
+        .withColumn("n_others", F.col("b.n") - same_spot.cast("int"))
+        .where(F.col("n_others") > 0)
         .withColumnsRenamed(_OWN_SPOT)
         .groupBy(*_SPOT_DAY)
-        .agg((F.sum("b.n") - 1).alias("n_others"), F.greatest(n_warmer, n_colder).alias("n_off"))
+        .agg(F.greatest(n_warmer, n_colder).alias("n_off"), F.sum("n_others").alias("n_others"))
         .where(F.col("n_others").between(min_neighbours, 2 * F.col("n_off")))
         .select(*_SPOT_DAY)
     )

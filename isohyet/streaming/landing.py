@@ -10,7 +10,7 @@ from isohyet.operators.rows import with_country_code
 from isohyet.schema import CLIMATE_ELEMENTS, READING_KEY
 from isohyet.sources.stored_table import StoredTable
 from isohyet.streaming.runner import FeedTable, maintain_table
-from isohyet.workspace import materialize
+from isohyet.workspace import materialize, materialized_briefly
 
 _RECORD_KEY = ["station_id", "element", "obs_month"]
 
@@ -60,7 +60,8 @@ def start_record_alerts(
     def write(table: StoredTable, batch: DataFrame, _: int) -> None:
         compared = batch.select("*", obs_month()).join(records, _RECORD_KEY)
         alerts = compared.where(severity(F.col("value")) > severity(F.col("record_value")))
-        table.append_missing(alerts.drop("obs_month").distinct(), ["feed_id"])
+        with materialized_briefly(alerts.drop("obs_month").distinct(), table.spark) as distinct:
+            table.append_missing(distinct, ["feed_id"])
 
     return maintain_table(
         readings,

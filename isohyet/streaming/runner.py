@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from isohyet.schema import FEED_SCHEMA
 from isohyet.sources import filesystem
 from isohyet.sources.stored_table import StoredTable
-from isohyet.workspace import shared_folder
+from isohyet.workspace import materialized_briefly
 
 BatchWriter = Callable[[StoredTable, DataFrame, int], None]
 
@@ -81,11 +81,10 @@ def maintain_table(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Writing the batch out runs its stateful steps once. Read back by the caller's session, it
         # is joined adaptively: broadcast if it is small, and split where one station dominates.
-        with filesystem.temporary_folder(spark, shared_folder(spark)) as folder:
-            batch.write.parquet(f"{folder}/batch")
+        with materialized_briefly(batch, spark) as rows:
             table = StoredTable(spark, table_dir)
             if batch_id > table.last_batch:
-                write(table, spark.read.schema(batch.schema).parquet(f"{folder}/batch"), batch_id)
+                write(table, rows, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with _defaults(spark, STATE_SETTINGS):

@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from isohyet.session import is_single_machine
+from isohyet.sources.filesystem import temporary_folder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,7 +40,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     broadcasts them only if they are below ``spark.sql.autoBroadcastJoinThreshold``, and shuffles
     them otherwise.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "stage")
+    return _through_parquet(rows, new_folder(rows.sparkSession, "stage"), rows.sparkSession)
+
+
+@contextmanager
+def materialized_briefly(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but read by ``spark`` and removed when the ``with`` block ends."""
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        yield _through_parquet(rows, f"{folder}/rows", spark)
+
+
+def _through_parquet(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return reader.read.schema(rows.schema).parquet(path)
