@@ -130,7 +130,7 @@ def _convert(spark: SparkSession, options: Namespace) -> None:
 
 def _validate(spark: SparkSession, options: Namespace) -> DataFrame:
     """Store the sound lines of a delivery and quarantine the others."""
-    lines = read_daily_lines(spark, ArchiveFolder(spark, options.archive).daily_folder)
+    lines = read_daily_lines(spark, ArchiveFolder(spark, options.archive).daily_folder, spread=True)
     return validate_delivery(lines, options.output).quarantine.groupBy("reason").count()
 
 

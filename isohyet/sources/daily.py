@@ -15,45 +15,64 @@ from pyspark.sql import types as T
 
 from isohyet.functions.text import compact_date, plain_decimal
 from isohyet.schema import OBSERVATION_SCHEMA
-from isohyet.session import no_rows
+from isohyet.session import no_rows, shuffle_partitions
 from isohyet.sources import filesystem
 
 EARLIEST_YEAR = 0
 LATEST_YEAR = 9999
 
+# About five million lines. A smaller file is not worth a shuffle.
+LARGE_GZIP_BYTES = 16 * 2**20
+
+_BLOCK_BITS = 12
 _YEAR_NAME = r"([0-9]{4})\.csv(?:\.gz)?"
 _CONVERSIONS = {T.DateType(): compact_date, T.DoubleType(): plain_decimal}
 
 
-def read_daily(spark: SparkSession, root: str) -> DataFrame:
+def read_daily(spark: SparkSession, root: str, spread: bool = True) -> DataFrame:
     """The observations of every yearly file."""
-    return read_daily_years(spark, root, EARLIEST_YEAR, LATEST_YEAR)
+    return read_daily_years(spark, root, EARLIEST_YEAR, LATEST_YEAR, spread)
 
 
-def read_daily_year(spark: SparkSession, root: str, year: int) -> DataFrame:
+def read_daily_year(spark: SparkSession, root: str, year: int, spread: bool = False) -> DataFrame:
     """The observations of one year's file, whatever dates they carry."""
-    return read_daily_years(spark, root, year, year)
+    return read_daily_years(spark, root, year, year, spread)
 
 
-def read_daily_years(spark: SparkSession, root: str, first: int, last: int) -> DataFrame:
+def read_daily_years(
+    spark: SparkSession, root: str, first: int, last: int, spread: bool = False
+) -> DataFrame:
     """The observations of the files from ``first`` to ``last``, both included.
 
     No other file is opened, and a year without a file adds nothing.
     """
-    return parse_observations(read_daily_lines(spark, root, first, last))
+    return parse_observations(read_daily_lines(spark, root, first, last, spread))
 
 
 def read_daily_lines(
-    spark: SparkSession, root: str, first: int = EARLIEST_YEAR, last: int = LATEST_YEAR
+    spark: SparkSession,
+    root: str,
+    first: int = EARLIEST_YEAR,
+    last: int = LATEST_YEAR,
+    spread: bool = False,
 ) -> DataFrame:
-    """The unparsed text of the yearly files, as ``file_year`` and ``line``."""
-    names = (re.fullmatch(_YEAR_NAME, name) for name in filesystem.child_names(spark, root))
-    paths = [f"{root}/{name[0]}" for name in names if name and first <= int(name[1]) <= last]
-    if not paths:
+    """The unparsed text of the yearly files, as ``file_year`` and ``line``.
+
+    With ``spread``, a gzip file that would keep one task busy while others idle is only unpacked
+    by that task, and its lines are dealt out to all. That pays unless you just count or peek.
+    """
+    found = (re.fullmatch(_YEAR_NAME, name) for name in filesystem.child_names(spark, root))
+    names = [name[0] for name in found if name and first <= int(name[1]) <= last]
+    if not names:
         return no_rows(spark, "file_year int, line string")
-    return spark.read.text(paths).select(
+    lines = spark.read.text([f"{root}/{name}" for name in names]).select(
         year_in_path(F.col("_metadata.file_path")).alias("file_year"), F.col("value").alias("line")
     )
+    if spread and _has_oversized_gzip(spark, root, names):
+        # Blocks of consecutive lines keep the file's order and need no sort to be repeatable.
+        block = F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)
+        return lines.repartition(shuffle_partitions(spark), block)
+    return lines
 
 
 def count_by_scope(
@@ -103,3 +122,10 @@ def observation_columns() -> Sequence[Column]:
 def year_in_path(path: Column) -> Column:
     """The year of a yearly file or of one of its parts; null for any other path."""
     return F.regexp_extract(path, rf"/{_YEAR_NAME}(?:/[^/]+)?\z", 1).try_cast("int")
+
+
+def _has_oversized_gzip(spark: SparkSession, root: str, names: Sequence[str]) -> bool:
+    sizes = filesystem.file_sizes(spark, root)
+    gzipped = [sizes.get(name, 0) for name in names if name.endswith(".gz")]
+    share_of_one_core = sum(gzipped) / spark.sparkContext.defaultParallelism
+    return max(gzipped, default=0) > max(LARGE_GZIP_BYTES, 2 * share_of_one_core)

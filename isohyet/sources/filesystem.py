@@ -28,10 +28,13 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the files and folders directly inside a folder."""
-    system, location = _resolve(spark, folder)
-    if not system.exists(location):
-        raise FileNotFoundError(folder)
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    return sorted(status.getPath().getName() for status in _children(spark, folder))
+
+
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes of each file directly inside a folder, by name."""
+    files = (status for status in _children(spark, folder) if status.isFile())
+    return {status.getPath().getName(): status.getLen() for status in files}
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
@@ -83,6 +86,13 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     rename(spark, draft, path)
 
 
+def _children(spark: SparkSession, folder: str):
+    system, location = _resolve(spark, folder)
+    if not system.exists(location):
+        raise FileNotFoundError(folder)
+    return system.listStatus(location)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -52,6 +52,17 @@ def test_a_year_may_be_a_folder_of_parts(spark, tmp_path):
     assert rows_of(lines) == [(2010, "a"), (2010, "b"), (2011, "c")]
 
 
+def test_one_large_gzip_file_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
+    write_lines(tmp_path / "2017.csv.gz", (f"A,20170105,PRCP,{n}" for n in range(100_000)))
+    by_one_task = daily.read_daily(spark, str(tmp_path))
+    monkeypatch.setattr(daily, "LARGE_GZIP_BYTES", 1000)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    by_many = daily.read_daily(spark, str(tmp_path))
+    assert_same_rows(by_many, by_one_task)
+    assert by_one_task.selectExpr("spark_partition_id()").distinct().count() == 1
+    assert by_many.selectExpr("spark_partition_id()").distinct().count() > 4
+
+
 def test_a_missing_archive_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         daily.read_daily(spark, str(tmp_path / "absent"))
