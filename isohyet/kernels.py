@@ -91,7 +91,7 @@ def solve_kriging(
     estimate, variance = np.empty((2, len(blocks)))
 
     def covariance(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        chord = np.linalg.norm(first - second, axis=-1) * earth_radius_m
+        chord = np.sqrt((2 - 2 * first @ second.mT).clip(min=0)) * earth_radius_m
         return sill / scale * np.exp(-chord / range_m)
 
     for size in np.unique(sizes):
@@ -100,11 +100,11 @@ def solve_kriging(
         points = _unit_vectors(lat, lon)
         # The last row and column make the weights add up to one.
         system = np.ones((len(points), size + 1, size + 1))
-        system[:, :-1, :-1] = covariance(points[:, :, None], points[:, None, :])
-        system[:, range(size), range(size)] += nugget / scale / n_gauges + 1e-9
+        system[:, :-1, :-1] = covariance(points, points)
+        system[:, range(size), range(size)] = (sill + nugget / n_gauges) / scale + 1e-9
         system[:, -1, -1] = 0
         target = np.ones((len(points), size + 1))
-        target[:, :-1] = covariance(points, nodes[rows, None])
+        target[:, :-1] = covariance(points, nodes[rows, None])[..., 0]
         solution = np.linalg.solve(system, target[..., None])[..., 0]
         estimate[rows] = (solution[:, :-1] * value).sum(axis=1)
         variance[rows] = (nugget + sill) * (1 - (solution * target).sum(axis=1))

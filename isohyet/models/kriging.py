@@ -3,6 +3,9 @@
 Gauges are first averaged in *blocks*, cubes a third of the search radius wide. Every gauge in
 range then counts towards a grid node, yet the node's system of equations has a size that geometry
 bounds (some fifty blocks), however many gauges stand in one place.
+
+One covariance serves all months and climates. The standard error therefore says how well a node is
+covered by gauges; it is too large in deserts and too small in the wet tropics.
 """
 
 from dataclasses import asdict, dataclass

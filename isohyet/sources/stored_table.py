@@ -109,13 +109,23 @@ class StoredTable:
             rows = filter_by_key(rows, stored.distinct(), keys, "anti")
         self.append(rows)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
+    def upsert(
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        keep: Column | None = None,
+        keys_move: bool = False,
+    ) -> None:
         """Replace the stored rows of every key in ``changes``; null equals null.
 
-        A change for which ``keep`` is not true only deletes. The key must determine the
-        partition, because only the partitions that have changes are read and rewritten.
+        A change for which ``keep`` is not true only deletes. Only the partitions that have changes
+        are rewritten. If a key can move between partitions, ``keys_move`` has the stored keys
+        searched for the partitions that the changes leave.
         """
         partitions = self.partitions_of(changes)
+        if keys_move:
+            elsewhere = self.read(self.partitions - partitions)
+            partitions |= self.partitions_of(filter_by_key(elsewhere, changes, keys, "semi"))
         stored = self.read(partitions)
         added = changes if keep is None else changes.where(keep)
         unchanged = filter_by_key(stored, changes, keys, "anti")

@@ -11,12 +11,10 @@ from isohyet.functions.dates import year_month
 from isohyet.functions.readings import element_in, is_finite
 from isohyet.operators.corrections import names_a_reading
 from isohyet.operators.observations import summary_by_country_year
+from isohyet.operators.rows import with_year
 from isohyet.schema import OBSERVATION_COLUMNS, TEMPERATURE_ELEMENTS
 from isohyet.streaming.runner import FeedTable, maintain_table, upsert_by
 
-# A latest reading moves in time, so that table is partitioned by a hash of the station instead.
-_STATION_BUCKETS = 4
-
 
 def start_rainfall_summary(
     feed: DataFrame, output_dir: str, interval: str | None = None
@@ -42,7 +40,8 @@ def start_latest_readings(
 ) -> FeedTable:
     """Keep the newest message about the latest day of each station and element.
 
-    If that message is a withdrawal the value is null; no earlier reading takes its place.
+    If that message is a withdrawal the value is null; no earlier reading takes its place. The
+    table is partitioned by year, so stations that fell silent long ago are not rewritten.
     """
     value = F.when(~F.col("withdrawn"), F.col("value")).alias("value")
     latest = (
@@ -53,11 +52,11 @@ def start_latest_readings(
         .select("station_id", "element", "obs_date", "value", "withdrawn", "feed_id")
     )
     return maintain_table(
-        latest.withColumn("bucket", F.pmod(F.hash("station_id"), _STATION_BUCKETS)),
+        with_year(latest),
         output_dir,
-        upsert_by("station_id", "element"),
-        partition_by="bucket",
-        hidden=["bucket"],
+        upsert_by("station_id", "element", keys_move=True),
+        partition_by="obs_year",
+        hidden=["obs_year"],
         interval=interval,
     )
 

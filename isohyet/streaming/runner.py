@@ -98,9 +98,9 @@ def maintain_table(
     return FeedTable(spark, query, table_dir, [name for name in schema.names if name not in hidden])
 
 
-def upsert_by(*keys: str, keep: Column | None = None) -> BatchWriter:
-    """A writer that upserts each batch by its keys, deleting the rows that fail ``keep``."""
-    return lambda table, batch, _: table.upsert(batch, keys, keep)
+def upsert_by(*keys: str, keep: Column | None = None, keys_move: bool = False) -> BatchWriter:
+    """A writer that passes each batch to :meth:`StoredTable.upsert`, which is idempotent."""
+    return lambda table, batch, _: table.upsert(batch, keys, keep, keys_move)
 
 
 @contextmanager
