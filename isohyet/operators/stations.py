@@ -102,7 +102,7 @@ def enrich_stations(
 ) -> DataFrame:
     """The distinct stations with country and state names, years of activity and element counts."""
     placed = stations_with_state(stations_with_country(stations, countries), states.distinct())
-    return placed.join(station_coverage(inventory), "station_id", "left")
+    return lookup_join(placed, station_coverage(inventory), "station_id")
 
 
 def stations_with_observations(

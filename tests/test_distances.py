@@ -43,7 +43,7 @@ def test_the_one_cosine_formula_is_asymmetric_and_capped(spark):
     assert (there, back) == pytest.approx((180 * METRES_PER_DEGREE, 120 * METRES_PER_DEGREE))
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(st.floats(-90, 90), st.floats(-180, 180)), min_size=3, max_size=12))
 def test_the_matrix_is_a_metric(spark, positions):
     named = {f"S{number}": position for number, position in enumerate(positions)}

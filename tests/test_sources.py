@@ -104,7 +104,7 @@ def field_values(field):
     return st.text(letters, max_size=field.length).map(lambda text: text.strip(" ") or None)
 
 
-@hypothesis_settings(max_examples=10, deadline=None, database=None)
+@hypothesis_settings(max_examples=10, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(*map(field_values, STATION_LAYOUT)), min_size=1, max_size=20))
 def test_station_lines_parse_back_to_their_fields(spark, stations):
     lines = frame(spark, [(station_line(*station),) for station in stations], "line string")
