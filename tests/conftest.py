@@ -13,9 +13,6 @@ from tests.tiny_archive import write_tiny_archive
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # The tests run thousands of tiny jobs, for which the optimising JIT compiler only costs time.
-    quick_jvm = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", quick_jvm)
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
