@@ -3,13 +3,16 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isohyet.session import is_single_machine
+from isohyet.session import changed_setting, is_single_machine
 from isohyet.sources.filesystem import temporary_folder
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``.
@@ -50,6 +53,45 @@ def materialized_briefly(rows: DataFrame, spark: SparkSession) -> Iterator[DataF
         yield _through_parquet(rows, f"{folder}/rows", spark)
 
 
+class Scratch:
+    """The intermediate tables of one operator, all removed when its ``with`` block ends.
+
+    Whatever the operator returns must not read them, so it is passed through :func:`materialize`.
+    """
+
+    def __init__(self) -> None:
+        self._tables: list[tuple[DataFrame, ExitStack]] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release(*(table for table, _ in self._tables))
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once, as :func:`materialize` does."""
+        removal = ExitStack()
+        table = removal.enter_context(materialized_briefly(rows, rows.sparkSession))
+        self._tables.append((table, removal))
+        return table
+
+    def release(self, *superseded: DataFrame) -> None:
+        """Remove tables early. A DataFrame that :meth:`hold` did not return is left alone."""
+        for index, (table, removal) in reversed(list(enumerate(self._tables))):
+            if any(table is other for other in superseded):
+                removal.close()
+                del self._tables[index]
+
+    def replace(self, superseded: DataFrame, rows: DataFrame) -> DataFrame:
+        """One step of a loop: hold ``rows``, then release the table that they were made from."""
+        table = self.hold(rows)
+        self.release(superseded)
+        return table
+
+
 def _through_parquet(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
-    rows.write.parquet(path)
+    # Nothing reads the shuffles behind a written table again. Left alone, their files would fill
+    # the executors' disks until the next garbage collection.
+    with changed_setting(rows.sparkSession, _DROP_SHUFFLE_FILES, "true"):
+        rows.write.parquet(path)
     return reader.read.schema(rows.schema).parquet(path)
