@@ -6,7 +6,6 @@ import sys
 from collections.abc import Sequence
 from functools import partial
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from isohyet.llm.batches import annotate, utf8
+from isohyet.llm.batches import annotate, offsets, utf8
 from isohyet.llm.token_automaton import TokenAutomaton
 
-# How byte-level tokenizers split a text into words before they merge.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The endings that byte-level tokenizers split off, with the apostrophe before them.
+CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
-_CACHED_WORDS = 2**19
-_LONGEST_CACHED_WORD = 64
+_OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
 
 def default_tokenizer_path() -> str:
@@ -32,23 +30,44 @@ def default_tokenizer_path() -> str:
 
 
 class WordSplitter:
-    """Splits texts where the tokenizers library does.
+    """Splits texts into words as the byte-level pre-tokenizer of the tokenizers library does.
 
-    The ``regex`` module may know a later version of Unicode. The letters and numbers that only it
-    knows are found once, and then count as punctuation.
+    A word is a contraction, or a run of letters, of numbers or of other signs with at most one
+    space before it. White space forms words of its own, less its last character if a word follows.
     """
 
     def __init__(self) -> None:
+        characters = "".join(map(chr, range(sys.maxunicode + 1)))
         splits = ByteLevel(add_prefix_space=False).pre_tokenize_str
-        known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
-        self._recent = frozenset(c for c in known if not c.isalnum() and len(splits(f"!{c}")) == 1)
-        self._words = regex.compile(WORD_PATTERN)
-
-    def __call__(self, text: str) -> list[str]:
-        if text.isascii() or self._recent.isdisjoint(text):
-            return self._words.findall(text, concurrent=False)
-        masked = text.translate(dict.fromkeys(map(ord, self._recent.intersection(text)), "!"))
-        return [text[slice(*word.span())] for word in self._words.finditer(masked)]
+        self._kinds = np.full(len(characters), _OTHER, np.uint8)
+        for kind, pattern in ((_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}"), (_SPACE, r"\s")):
+            # The regex module may know a later Unicode, so the library is asked about the newest.
+            found = regex.findall(pattern, characters)
+            self._kinds[[ord(c) for c in found if c.isalnum() or len(splits(f"!{c}")) > 1]] = kind
+
+    def __call__(self, texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
+        """The bytes of all words in order, and where the words of each text begin."""
+        padded = "".join([*texts, "   "])
+        codes = np.frombuffer(padded.encode("utf-32-le"), np.uint32)
+        kinds, text_starts = self._kinds.take(codes), offsets([len(text) for text in texts])
+        opens_text, blank = np.zeros(len(codes), bool), kinds == _SPACE
+        opens_text[text_starts] = True
+
+        opens_word = opens_text.copy()
+        opens_word[1:] |= (kinds[1:] != kinds[:-1]) & (codes[:-1] != ord(" "))
+        opens_word[:-1] |= blank[:-1] & ~blank[1:] & ~opens_text[1:]
+        apostrophes = np.flatnonzero(opens_word & (codes == ord("'")))
+        for ending in CONTRACTIONS:
+            found = apostrophes
+            for step, letter in enumerate(ending, start=1):
+                found = found[(codes[found + step] == ord(letter)) & ~opens_text[found + step]]
+            opens_word[found + 1], opens_word[found + 1 + len(ending)] = False, True
+
+        cuts, data = np.flatnonzero(opens_word[: text_starts[-1] + 1]), padded.encode()
+        first_bytes = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
+        buffers = [None, pa.py_buffer(first_bytes[cuts]), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        return words, cuts.searchsorted(text_starts)
 
 
 class Tokenizer:
@@ -80,7 +99,7 @@ def encode(
     No token is added, but the string of a special token within a text becomes that token. A null
     or empty text has no tokens.
     """
-    compute = partial(_encode_texts, tokenizer, _WordCodes(tokenizer.automaton))
+    compute = partial(_encode_texts, tokenizer)
     return annotate(documents, keep, [utf8()], compute, "token_ids array<int>")
 
 
@@ -96,35 +115,21 @@ def decode(
     return annotate(encoded, keep, [F.col("token_ids")], compute, "text string")
 
 
-class _WordCodes(dict):
-    """The ids of a task's recent words as little-endian bytes, encoded when first asked for."""
-
-    def __init__(self, automaton: TokenAutomaton) -> None:
-        self._automaton = automaton
+def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple:
+    """Cut the texts at special tokens and into words, and encode each distinct word once."""
+    longest_first = sorted(tokenizer.special_ids, key=len, reverse=True)
+    specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+    parts = [specials.split(text.decode(errors="replace")) for text in texts.to_pylist()]
 
-    def __missing__(self, word: str) -> bytes:
-        tokens = self._automaton.encode(word.encode())
-        code = pack(f"<{len(tokens)}I", *tokens)
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_CACHED_WORD:
-            self[word] = code
-        return code
+    words, bounds = tokenizer.split([plain for own in parts for plain in own[::2]])
+    distinct = words.dictionary_encode()
+    tokens = tokenizer.automaton.encode(distinct.dictionary.to_pylist()).take(distinct.indices)
+    stretches = iter(np.split(tokens.values.to_numpy(), tokens.offsets.to_numpy()[bounds[1:-1]]))
 
+    def ids_of(index: int, part: str) -> np.ndarray:
+        return np.int32([tokenizer.special_ids[part]]) if index % 2 else next(stretches)
 
-def _encode_texts(tokenizer: Tokenizer, codes: _WordCodes, texts: pa.Array) -> tuple:
-    longest_first = sorted(tokenizer.special_ids, key=len, reverse=True)
-    specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-    encoded = []
-    for text in texts.to_pylist():
-        pieces = []
-        for index, part in enumerate(specials.split(text.decode(errors="replace"))):
-            if index % 2:
-                pieces.append(pack("<I", tokenizer.special_ids[part]))
-            else:
-                pieces.extend(map(codes.__getitem__, tokenizer.split(part)))
-        encoded.append(np.frombuffer(b"".join(pieces), "<i4"))
-    return (encoded,)
+    return ([np.concatenate([ids_of(*part) for part in enumerate(own)]) for own in parts],)
 
 
 def _decode_ids(labels: pa.Array, token_ids: pa.ListArray) -> tuple:

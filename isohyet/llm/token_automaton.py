@@ -15,8 +15,14 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-START = 0
-_NONE = -1
+import numpy as np
+import pyarrow as pa
+
+from isohyet.llm.batches import offsets, ranges
+from isohyet.llm.bit_vector import BitVector
+
+# Tables by token have one more entry at the end, which this index picks.
+_NO_TOKEN = -1
 
 
 class TokenAutomaton:
@@ -25,70 +31,81 @@ class TokenAutomaton:
     def __init__(self, vocabulary: Mapping[bytes, int], merges: Sequence[tuple[bytes, bytes]]):
         singles = [vocabulary[bytes([byte])] for byte in range(256)]
         rules = [(vocabulary[u], vocabulary[v], vocabulary[u + v]) for u, v in merges]
-        n_tokens = max(vocabulary.values()) + 1
-        self._column, widths = _number_columns(n_tokens, singles, rules)
-        rows = _apply_gadgets(singles, rules, self._column, widths)
-
-        states = {b"": START}
-        self._target = array("i", [_NONE]) * n_tokens
+        size = max(vocabulary.values()) + 2
+        column, widths = _number_columns(size, singles, rules)
+        rows = _apply_gadgets(singles, rules, column, widths)
+
+        # Equal rows are one state, and the row without gaps is the start. A state is known by
+        # where its row begins if all rows are laid end to end.
+        states = {b"": 0}
+        self._column, self._target = np.array(column), np.zeros(size, np.int64)
         for token, row in rows.items():
-            self._target[token] = states.setdefault(row.tobytes(), len(states))
-        self._gaps = array("i", b"".join(states))
-        lengths = (len(row) // self._gaps.itemsize for row in states)
-        self._row_start = array("i", accumulate(lengths, initial=0))
-        self._index_labels({label: token for label, token in vocabulary.items() if token in rows})
+            self._target[token] = states.setdefault(row.tobytes(), len(states) * size)
+        self._gaps = np.concatenate(
+            [np.int64(state) + np.frombuffer(row, np.intc) for row, state in states.items()]
+        )
+        self._labels = _LabelTrie({k: n for k, n in vocabulary.items() if n in rows}, size)
 
-    def step(self, state: int, token: int) -> int | None:
-        """The state to which the arc ``token`` leads, or None if ``state`` has no such arc."""
-        first, last = self._row_start[state], self._row_start[state + 1]
-        in_gap = bisect_right(self._gaps, self._column[token], first, last) & 1
-        return None if in_gap or self._target[token] == _NONE else self._target[token]
+    def has_arc(self, previous: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Whether each token has an arc from the state to which the previous one leads."""
+        cells = self._target[previous] + self._column[tokens]
+        return self._gaps.searchsorted(cells, "right") % 2 == 0
 
-    def encode(self, word: bytes) -> list[int]:
-        """The labels of the path that spells ``word``.
+    def encode(self, words: Sequence[bytes]) -> pa.ListArray:
+        """The labels of the path that spells each word. All words take their steps together.
 
         The longest arc is tried first, and a dead end is left by the next shorter one. Only one
         path leads to each position, so none is entered twice and the time is linear.
         """
-        tokens, states, position = [], [START], 0
-        token = self._longest_label(word, 0)
-        while position < len(word):
-            if token == _NONE:
-                states.pop()
-                position -= self._length[tokens[-1]]
-                token = self._shorter[tokens.pop()]
-            elif (state := self.step(states[-1], token)) is None:
-                token = self._shorter[token]
-            else:
-                tokens.append(token)
-                states.append(state)
-                position += self._length[token]
-                token = self._longest_label(word, position)
-        return tokens
-
-    def _index_labels(self, labels: Mapping[bytes, int]) -> None:
-        """A byte trie of the labels; each node knows the longest label on the way to it."""
-        self._children, self._longest = {}, array("i", [_NONE])
-        self._length = array("i", [0]) * len(self._target)
-        self._shorter = array("i", [_NONE]) * len(self._target)
-        for label, token in sorted(labels.items()):
-            node = 0
-            for byte in label:
-                child = self._children.setdefault(node << 8 | byte, len(self._longest))
-                if child == len(self._longest):
-                    self._longest.append(self._longest[node])
-                node = child
-            self._length[token], self._shorter[token] = len(label), self._longest[node]
-            self._longest[node] = token
-
-    def _longest_label(self, word: bytes, start: int) -> int:
-        node, children = 0, self._children
-        for position in range(start, len(word)):
-            child = children.get(node << 8 | word[position])
-            if child is None:
-                break
-            node = child
-        return self._longest[node]
+        bounds = offsets([len(word) + 1 for word in words])
+        position, end = bounds[:-1], bounds[1:] - 1
+        longest = self._labels.longest(b" ".join([*words, b""]), position, end)
+        length, shorter = self._labels.length, self._labels.shorter
+
+        ending_at, token = np.full(bounds[-1], _NO_TOKEN, np.int32), longest[position]
+        while len(walking := np.flatnonzero(position < end)):
+            position, end, token = position[walking], end[walking], token[walking]
+            previous, stuck = ending_at[position], token == _NO_TOKEN
+            moves = self.has_arc(previous, token) & ~stuck
+            ending_at[position[stuck]] = _NO_TOKEN
+            position += length[token] * moves - length[previous] * stuck
+            ending_at[position[moves]] = token[moves]
+            token = np.where(moves, longest[position], shorter[np.where(stuck, previous, token)])
+        taken = np.flatnonzero(ending_at != _NO_TOKEN)
+        return pa.ListArray.from_arrays(taken.searchsorted(bounds), ending_at[taken])
+
+
+class _LabelTrie:
+    """The arc labels as a byte trie, with each one's ``length`` and next ``shorter`` prefix.
+
+    Nodes are numbered level by level, so the rank of an edge among all edges is its child.
+    """
+
+    def __init__(self, labels: Mapping[bytes, int], size: int) -> None:
+        prefixes = {label[:end] for label in labels for end in range(1, len(label) + 1)}
+        edges = np.zeros((len(prefixes) + 1) * 256, bool)
+        self.length, self.shorter = np.zeros(size, np.int32), np.full(size, _NO_TOKEN, np.int32)
+        nodes, longest = {b"": 0}, [_NO_TOKEN]
+        for prefix in sorted(prefixes, key=lambda prefix: (len(prefix), prefix)):
+            parent, nodes[prefix] = nodes[prefix[:-1]], len(nodes)
+            edges[parent << 8 | prefix[-1]] = True
+            longest.append(labels.get(prefix, longest[parent]))
+            if prefix in labels:
+                self.length[longest[-1]], self.shorter[longest[-1]] = len(prefix), longest[parent]
+        self._edges, self._longest = BitVector(edges), np.array(longest, np.int32)
+
+    def longest(self, text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """For each position, the longest label that starts there and ends in its word."""
+        data, deepest = np.frombuffer(text, np.uint8), np.zeros(len(text), np.int64)
+        origins = ranges(starts, ends - starts)
+        room, nodes, depth = np.repeat(ends, ends - starts) - origins, np.zeros_like(origins), 0
+        while len(origins):
+            edges = nodes << 8 | data[origins + depth]
+            going = np.flatnonzero(self._edges.get(edges) & (depth < room))
+            origins, room, nodes = origins[going], room[going], self._edges.rank(edges[going]) + 1
+            deepest[origins] = nodes
+            depth += 1
+        return self._longest[deepest]
 
 
 def _number_columns(

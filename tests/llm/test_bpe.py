@@ -56,18 +56,29 @@ def test_the_automaton_equals_merging_for_random_rules(seed):
             known.append(left + right)
     labels = [*(bytes([byte]) for byte in range(256)), *known[2:]]
     automaton = TokenAutomaton({label: n for n, label in enumerate(labels)}, merges)
-    for word in (bytes(letters) for size in range(10) for letters in product(b"ab", repeat=size)):
-        assert [labels[token] for token in automaton.encode(word)] == merged_in_order(word, merges)
+    words = [bytes(letters) for size in range(10) for letters in product(b"ab", repeat=size)]
+    for word, tokens in zip(words, automaton.encode(words).to_pylist(), strict=True):
+        assert [labels[token] for token in tokens] == merged_in_order(word, merges)
 
 
 def test_words_are_split_as_the_library_does_for_every_character(tokenizer, library):
     characters = (chr(code) for code in range(0x34000) if not 0xD800 <= code < 0xE000)
     text = "".join(f"a{character}1{character}!" for character in characters)
     expected = {start for _, (start, _) in library.pre_tokenizer.pre_tokenize_str(text)}
-    found = set(accumulate(map(len, tokenizer.split(text)[:-1]), initial=0))
+    words = tokenizer.split([text])[0].to_pylist()
+    found = set(accumulate((len(word.decode()) for word in words[:-1]), initial=0))
     assert sorted({ord(text[start // 5 * 5 + 1]) for start in found ^ expected}) == []
 
 
+def test_no_word_reaches_into_the_next_text(tokenizer, library):
+    texts = ["".join(signs) for size in range(6) for signs in product("' \nlsé1!", repeat=size)]
+    words, bounds = tokenizer.split(texts)
+    words = [word.decode() for word in words.to_pylist()]
+    for text, first, last in zip(texts, bounds, bounds[1:]):
+        spans = [span for _, span in library.pre_tokenizer.pre_tokenize_str(text)]
+        assert words[first:last] == [text[start:end] for start, end in spans]
+
+
 def test_ids_equal_the_library_and_decode_to_the_text(spark, tokenizer, library):
     rows = [*enumerate(TEXTS), (2, TEXTS[2]), (None, "no id")]
     encoded = bpe.encode(documents(spark, rows, clashing=["token_ids"]), tokenizer)
@@ -88,6 +99,8 @@ def test_broken_id_lists_are_decoded_as_far_as_they_go(spark, tokenizer, library
 
 def test_no_documents_give_no_rows(spark, tokenizer):
     assert bpe.decode(bpe.encode(documents(spark, []), tokenizer), tokenizer).collect() == []
+    only_empty = bpe.encode(documents(spark, [(1, "")]), tokenizer)
+    assert bpe.decode(only_empty, tokenizer).collect() == [(1, "")]
 
 
 def test_another_kind_of_tokenizer_is_refused():
