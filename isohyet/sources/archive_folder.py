@@ -1,29 +1,34 @@
 """An archive as it is distributed: a folder of five text datasets."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isohyet.sources import daily, filesystem, fixed_width
+from isohyet.sources import daily, fixed_width
 
 
 @dataclass(frozen=True)
 class ArchiveFolder:
-    """Typed access to ``daily/``, ``stations``, ``inventory``, ``countries`` and ``states``."""
+    """Typed access to ``daily/``, ``stations``, ``inventory``, ``countries`` and ``states``.
+
+    With ``spread``, the lines of the observation files are dealt out to all tasks for parsing.
+    """
 
     spark: SparkSession
     root: str
+    spread: bool = False
 
     @property
     def daily_folder(self) -> str:
         """The folder of yearly observation files."""
         return f"{self.root}/daily"
 
-    def daily(self) -> DataFrame:
-        """The observations of all years."""
-        return daily.read_daily(self.spark, self.daily_folder)
+    def daily(self, country: str | None = None, elements: Sequence[str] | None = None) -> DataFrame:
+        """The observations of all files; naming a country or elements saves parsing the others."""
+        return daily.read_daily(self.spark, self.daily_folder, self.spread, country, elements)
 
     def stations(self) -> DataFrame:
         """One row per line of the station file."""
@@ -53,12 +58,11 @@ def archive_sizes(
     """
     if by not in ("file", "dataset", "scope"):
         raise ValueError(f"by must be 'file', 'dataset' or 'scope', not {by!r}")
-    depth = filesystem.qualified(spark, root).rstrip("/").count("/") + 1
-    dataset = F.get(F.split("path", "/"), depth)
+    dataset, name = (daily.entry_name(spark, root, F.col("path"), below) for below in (0, 1))
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
     files = listing.select(
         dataset.alias("dataset"),
-        F.when(dataset == "daily", daily.year_in_path(F.col("path"))).alias("file_year"),
+        F.when(dataset == "daily", daily.year_in_name(name)).alias("file_year"),
         "path",
         F.col("length").alias("n_bytes"),
     )

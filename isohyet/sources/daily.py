@@ -1,18 +1,22 @@
-"""Observations from a folder of yearly, headerless, gzip CSV files.
+"""Observations from a folder of headerless CSV files, normally one ``YYYY.csv.gz`` per year.
 
-A year is named ``YYYY.csv.gz``, or ``YYYY.csv`` if uncompressed. One task reads each gzip file,
-so a large year is best kept as a folder of that name with several parts; both forms are read.
+Every file counts, whatever it is called, unless a leading ``.`` or ``_`` hides it. Its ending names
+its compression. One task reads each gzip file, so a large one is best kept as a folder of that name
+with several parts; both forms are read. A file that cannot be read is an error.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from isohyet.functions.readings import element_in
 from isohyet.functions.text import compact_date, plain_decimal
 from isohyet.schema import OBSERVATION_SCHEMA
 from isohyet.session import no_rows, shuffle_partitions
@@ -21,21 +25,41 @@ from isohyet.sources import filesystem
 EARLIEST_YEAR = 0
 LATEST_YEAR = 9999
 
-# About five million lines. A smaller file is not worth a shuffle.
-LARGE_GZIP_BYTES = 16 * 2**20
-
 _BLOCK_BITS = 12
-_YEAR_NAME = r"([0-9]{4})\.csv(?:\.gz)?"
+# A file's year is the only number of four digits in its name.
+_YEAR = r"(?<![0-9])[0-9]{4}(?![0-9])"
+# Containers that Spark cannot unpack and would read as if they were text.
+_UNREADABLE = re.compile(r"\.(zip|7z|rar|xz|lzma|tgz|tar(\.\w+)?)\Z", re.IGNORECASE)
+_STRICT = {"recursiveFileLookup": True, "ignoreCorruptFiles": False, "ignoreMissingFiles": False}
 _CONVERSIONS = {T.DateType(): compact_date, T.DoubleType(): plain_decimal}
 
 
-def read_daily(spark: SparkSession, root: str, spread: bool = True) -> DataFrame:
-    """The observations of every yearly file."""
-    return read_daily_years(spark, root, EARLIEST_YEAR, LATEST_YEAR, spread)
+def read_daily(
+    spark: SparkSession,
+    root: str,
+    spread: bool = False,
+    country: str | None = None,
+    elements: Sequence[str] | None = None,
+) -> DataFrame:
+    """The observations of every file, or only those of one country or of some elements.
+
+    Lines that cannot be wanted are dropped as they are read, before any is split or moved. With
+    ``spread``, the others are then dealt out to all tasks. That costs a shuffle, and pays where a
+    few large gzip files would leave most of a cluster idle.
+    """
+    line, may_be_wanted, wanted = F.col("line"), F.lit(True), F.lit(True)
+    if country is not None:
+        may_be_wanted &= line.startswith(country)
+        wanted &= F.col("station_id").startswith(country)
+    if elements is not None:
+        may_be_wanted &= reduce(or_, (line.contains(f",{name}") for name in elements), F.lit(False))
+        wanted &= element_in(elements)
+    lines = _read_lines(spark, root, _visible_names(spark, root)).select(line).where(may_be_wanted)
+    return parse_observations(_dealt_out(lines) if spread else lines).where(wanted)
 
 
 def read_daily_year(spark: SparkSession, root: str, year: int, spread: bool = False) -> DataFrame:
-    """The observations of one year's file, whatever dates they carry."""
+    """The observations of one year's files, whatever dates they carry."""
     return read_daily_years(spark, root, year, year, spread)
 
 
@@ -44,35 +68,55 @@ def read_daily_years(
 ) -> DataFrame:
     """The observations of the files from ``first`` to ``last``, both included.
 
-    No other file is opened, and a year without a file adds nothing.
+    No other file is opened, and a year without a file adds nothing. A file whose name does not
+    tell its year is an error, since it might belong to the range.
     """
-    return parse_observations(read_daily_lines(spark, root, first, last, spread))
+    years = {name: _year_of(name) for name in _visible_names(spark, root)}
+    if unplaced := [name for name, year in years.items() if year is None]:
+        raise ValueError(f"cannot tell the year of {', '.join(unplaced)}; rename it or hide it")
+    names = [name for name, year in years.items() if first <= year <= last]
+    lines = _read_lines(spark, root, names).select("line")
+    return parse_observations(_dealt_out(lines) if spread else lines)
+
+
+def read_daily_lines(spark: SparkSession, root: str, spread: bool = False) -> DataFrame:
+    """The unparsed text of every file: ``file_year``, null if its name has none, and ``line``."""
+    names_by_year = defaultdict(list)
+    for name in _visible_names(spark, root):
+        names_by_year[_year_of(name)].append(name)
+    years = (
+        _read_lines(spark, root, names).select(F.lit(year).cast("int"), "line")
+        for year, names in names_by_year.items()
+    )
+    lines = reduce(DataFrame.union, years, no_rows(spark, "file_year int, line string"))
+    return _dealt_out(lines) if spread else lines
 
 
-def read_daily_lines(
-    spark: SparkSession,
-    root: str,
-    first: int = EARLIEST_YEAR,
-    last: int = LATEST_YEAR,
-    spread: bool = False,
-) -> DataFrame:
-    """The unparsed text of the yearly files, as ``file_year`` and ``line``.
+def account_for_files(spark: SparkSession, root: str) -> DataFrame:
+    """What each file holds: its observations, stations and values, and its first and last date.
 
-    With ``spread``, a gzip file that would keep one task busy while others idle is only unpacked
-    by that task, and its lines are dealt out to all. That pays unless you just count or peek.
+    Repeated and malformed lines count as observations. A file of blank lines has no row.
     """
-    found = (re.fullmatch(_YEAR_NAME, name) for name in filesystem.child_names(spark, root))
-    names = [name[0] for name in found if name and first <= int(name[1]) <= last]
-    if not names:
-        return no_rows(spark, "file_year int, line string")
-    lines = spark.read.text([f"{root}/{name}" for name in names]).select(
-        year_in_path(F.col("_metadata.file_path")).alias("file_year"), F.col("value").alias("line")
+    lines = _read_lines(spark, root, _visible_names(spark, root))
+    return (
+        with_fields(lines)
+        .select("uri", *observation_columns())
+        .groupBy("uri", "station_id")
+        .agg(
+            F.count("*").alias("n_observations"),
+            F.count("value").alias("n_values"),
+            F.min("obs_date").alias("first_date"),
+            F.max("obs_date").alias("last_date"),
+        )
+        .groupBy(entry_name(spark, root, _decoded(F.col("uri"))).alias("file_name"))
+        .agg(
+            F.sum("n_observations").alias("n_observations"),
+            F.count_distinct("station_id").alias("n_stations"),
+            F.sum("n_values").alias("n_values"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+        )
     )
-    if spread and _has_oversized_gzip(spark, root, names):
-        # Blocks of consecutive lines keep the file's order and need no sort to be repeatable.
-        block = F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)
-        return lines.repartition(shuffle_partitions(spark), block)
-    return lines
 
 
 def count_by_scope(
@@ -119,13 +163,42 @@ def observation_columns() -> Sequence[Column]:
     return columns
 
 
-def year_in_path(path: Column) -> Column:
-    """The year of a yearly file or of one of its parts; null for any other path."""
-    return F.regexp_extract(path, rf"/{_YEAR_NAME}(?:/[^/]+)?\z", 1).try_cast("int")
+def entry_name(spark: SparkSession, root: str, path: Column, below: int = 0) -> Column:
+    """The entry of ``root`` that ``path`` leads to, or the one ``below`` levels deeper."""
+    depth = filesystem.qualified(spark, root).replace(":///", ":/").rstrip("/").count("/") + 1
+    return F.get(F.split(F.replace(path, F.lit(":///"), F.lit(":/")), "/"), depth + below)
+
+
+def year_in_name(name: Column) -> Column:
+    """The year that a file's name tells, or null."""
+    years = F.regexp_extract_all(name, F.lit(_YEAR), 0)
+    return F.array_join(years, "+").try_cast("int")
+
+
+def _year_of(name: str) -> int | None:
+    years = re.findall(_YEAR, name)
+    return int(years[0]) if len(years) == 1 else None
+
+
+def _visible_names(spark: SparkSession, root: str) -> list[str]:
+    return [name for name in filesystem.child_names(spark, root) if not name.startswith((".", "_"))]
+
+
+def _read_lines(spark: SparkSession, root: str, names: Sequence[str]) -> DataFrame:
+    if packed := list(filter(_UNREADABLE.search, names)):
+        raise ValueError(f"unpack {', '.join(packed)} first, or compress it with gzip or bzip2")
+    if not names:
+        return no_rows(spark, "uri string, line string")
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{root}/{name}") for name in names]
+    files = spark.read.options(**_STRICT).text(literal_paths)
+    return files.select(F.col("_metadata.file_path").alias("uri"), F.col("value").alias("line"))
+
+
+def _decoded(uri: Column) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
-def _has_oversized_gzip(spark: SparkSession, root: str, names: Sequence[str]) -> bool:
-    sizes = filesystem.file_sizes(spark, root)
-    gzipped = [sizes.get(name, 0) for name in names if name.endswith(".gz")]
-    share_of_one_core = sum(gzipped) / spark.sparkContext.defaultParallelism
-    return max(gzipped, default=0) > max(LARGE_GZIP_BYTES, 2 * share_of_one_core)
+def _dealt_out(lines: DataFrame) -> DataFrame:
+    # Blocks of consecutive lines keep the file's order and need no sort to be repeatable.
+    block = F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)
+    return lines.repartition(shuffle_partitions(lines.sparkSession), block)

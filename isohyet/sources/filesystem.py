@@ -31,12 +31,6 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in _children(spark, folder))
 
 
-def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
-    """The bytes of each file directly inside a folder, by name."""
-    files = (status for status in _children(spark, folder) if status.isFile())
-    return {status.getPath().getName(): status.getLen() for status in files}
-
-
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not taken yet."""
     system, location = _resolve(spark, target)

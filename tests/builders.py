@@ -1,5 +1,6 @@
 """Builders of made-up rows and files for the tests."""
 
+import bz2
 import datetime as dt
 import gzip
 from collections.abc import Iterable, Mapping, Sequence
@@ -91,7 +92,7 @@ def write_lines(path: Path, lines: Iterable[str]) -> None:
     """A text file, compressed if its name says so."""
     path.parent.mkdir(parents=True, exist_ok=True)
     content = "".join(f"{line}\n" for line in lines).encode()
-    path.write_bytes(gzip.compress(content) if path.suffix == ".gz" else content)
+    path.write_bytes({".gz": gzip.compress, ".bz2": bz2.compress}.get(path.suffix, bytes)(content))
 
 
 def write_parquet(path: Path, table: pa.Table) -> None:

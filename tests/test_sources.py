@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
 
 from isohyet.schema import OBSERVATION_SCHEMA, STATION_LAYOUT
 from isohyet.sources import daily
@@ -49,15 +50,48 @@ def test_a_year_may_be_a_folder_of_parts(spark, tmp_path):
     write_lines(tmp_path / "2011.csv", ["c"])
     write_lines(tmp_path / "readme.txt", ["d"])
     lines = daily.read_daily_lines(spark, str(tmp_path))
-    assert rows_of(lines) == [(2010, "a"), (2010, "b"), (2011, "c")]
-
-
-def test_one_large_gzip_file_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
+    assert rows_of(lines) == [(None, "d"), (2010, "a"), (2010, "b"), (2011, "c")]
+
+
+def test_every_visible_file_is_read_whatever_it_is_called(spark, tmp_path):
+    folder = tmp_path / "a folder"
+    names = ["2015.csv.gz", "2016.csv.bz2", "2017-late.csv.gz", "re+sent [2017] 5%.txt", "undated"]
+    for name in [*names, "_hidden=1", ".hidden"]:
+        write_lines(folder / name, ["A,20170105,PRCP,1", " ", "A,20160105,PRCP,x", "B"])
+    assert daily.read_daily(spark, str(folder)).count() == 15
+    accounted = (3, 2, 1, dt.date(2016, 1, 5), dt.date(2017, 1, 5))
+    assert rows_of(daily.account_for_files(spark, str(folder))) == [(n, *accounted) for n in names]
+    with pytest.raises(ValueError, match="undated"):
+        daily.read_daily_years(spark, str(folder), 2016, 2017)
+    (folder / "undated").rename(folder / "1999")
+    assert daily.read_daily_years(spark, str(folder), 2016, 2017).count() == 9
+
+
+def test_an_unreadable_file_is_an_error_in_any_session(spark, settings, tmp_path):
+    (tmp_path / "2002.csv.gz").write_bytes(b"not gzip at all")
+    with settings({"spark.sql.files.ignoreCorruptFiles": True}):
+        with pytest.raises(Py4JJavaError, match="2002.csv.gz"):
+            daily.account_for_files(spark, str(tmp_path)).collect()
+    (tmp_path / "2003.zip").write_bytes(b"PK")
+    with pytest.raises(ValueError, match="2003.zip"):
+        daily.read_daily(spark, str(tmp_path))
+
+
+def test_unwanted_lines_go_before_they_are_split_or_moved(spark, tmp_path, capsys):
+    lines = ["NZ1,20170105,TMAX,1", "NZ1,20170105,TMAXI,2", "NZ1,,PRCP,3,TMAX", "US1,,TMAX,4"]
+    write_lines(tmp_path / "2017.csv.gz", lines)
+    wanted = daily.read_daily(spark, str(tmp_path), True, country="NZ", elements=["TMAX"])
+    wanted.explain()
+    plan = capsys.readouterr().out
+    next_to_scan = plan[max(plan.index("Generate"), plan.index("Exchange")) :]
+    assert "StartsWith(value" in next_to_scan and "Contains(value" in next_to_scan
+    assert rows_of(wanted, "value") == [(1.0,)]
+
+
+def test_one_large_gzip_file_is_parsed_by_many_tasks_on_request(spark, tmp_path):
     write_lines(tmp_path / "2017.csv.gz", (f"A,20170105,PRCP,{n}" for n in range(100_000)))
     by_one_task = daily.read_daily(spark, str(tmp_path))
-    monkeypatch.setattr(daily, "LARGE_GZIP_BYTES", 1000)
-    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
-    by_many = daily.read_daily(spark, str(tmp_path))
+    by_many = daily.read_daily(spark, str(tmp_path), spread=True)
     assert_same_rows(by_many, by_one_task)
     assert by_one_task.selectExpr("spark_partition_id()").distinct().count() == 1
     assert by_many.selectExpr("spark_partition_id()").distinct().count() > 4
