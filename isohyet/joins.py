@@ -8,17 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from isohyet.session import shuffle_partitions
+from isohyet.workspace import materialize
 
 TILE_ROWS = 256
 
-# Bounds the broadcast of crowded keys. A key that misses the list holds less than one row in this
-# many; it is joined in full all the same, as a single tile.
-MAX_CROWDED_KEYS = 50_000
-
-# A Bloom filter has a 64-bit word per eight keys, which lets through about 4% of the other rows.
-# Its broadcast is bounded by this many words; with more than 32 keys in each it is not worth it.
-MAX_BLOOM_WORDS = 2**22
-
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "left"
@@ -43,6 +36,25 @@ def tiled_join(
     about ``tile_rows`` on each side, and every pair of bands becomes a join key of its own.
     Both inputs are read twice, so an expensive one should be materialized first.
     """
+    return _join_tiles(left, right, keys, tile_rows, F.lit(True)).drop("left_band", "right_band")
+
+
+def tiled_half_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """:func:`tiled_join` of rows with a renamed copy of themselves, less the mirrored tiles.
+
+    Two rows of different bands meet once, in either order. Rows of one band meet in both orders
+    and also themselves; those pairs are marked ``mirrored``.
+    """
+    left_band, right_band = F.col("left_band"), F.col("right_band")
+    pairs = _join_tiles(left, right, keys, tile_rows, left_band <= right_band)
+    return pairs.withColumn("mirrored", left_band == right_band).drop("left_band", "right_band")
+
+
+def _join_tiles(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int, wanted: Column
+) -> DataFrame:
     tasks = shuffle_partitions(left.sparkSession)
     sides = left.select(*keys, F.lit(True).alias("is_left")).union(
         right.select(*keys, F.lit(False))
@@ -51,12 +63,10 @@ def tiled_join(
     def bands(rows: str) -> Column:
         return F.least(F.floor(F.col(rows) / tile_rows) + 1, F.lit(tasks)).cast("int")
 
-    crowded = F.broadcast(
+    crowded = materialize(
         sides.groupBy(*keys)
         .agg(F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right"))
         .where(F.greatest("n_left", "n_right") >= tile_rows)
-        .orderBy((F.col("n_left") + F.col("n_right")).desc(), *keys)
-        .limit(MAX_CROWDED_KEYS)
         .select(*keys, bands("n_left").alias("left_bands"), bands("n_right").alias("right_bands"))
     )
 
@@ -71,9 +81,9 @@ def tiled_join(
         )
 
     tile = [*keys, "left_band", "right_band"]
-    spread = tiled(left, "left", "right").repartition(tasks, *tile)
-    partners = tiled(right, "right", "left").repartition(tasks, *tile).hint("merge")
-    return spread.join(partners, tile).drop("left_band", "right_band")
+    spread = tiled(left, "left", "right").where(wanted).repartition(tasks, *tile)
+    partners = tiled(right, "right", "left").where(wanted).repartition(tasks, *tile).hint("merge")
+    return spread.join(partners, tile)
 
 
 def filter_by_key(
@@ -83,26 +93,3 @@ def filter_by_key(
     other_keys = other.select(*(F.col(key).alias(f"other_{key}") for key in keys))
     same_key = [F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys]
     return rows.join(other_keys, same_key, how)
-
-
-def possible_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows whose key is in ``other``, and a few more, found without shuffling ``rows``.
-
-    This goes in front of an exact join with a side that is too large to broadcast. Spark adds a
-    Bloom filter by itself only where that side has a selective predicate.
-    """
-    n_keys = other.count()
-    if n_keys > 32 * MAX_BLOOM_WORDS:
-        return rows
-    n_words = min(n_keys // 8 + 1, MAX_BLOOM_WORDS)
-
-    def with_bits(frame: DataFrame) -> DataFrame:
-        # A shift uses only the lowest six bits of its count, so each term picks one of 64 bits.
-        bits = " | ".join(f"shiftleft(1L, int(key_hash >> {start}))" for start in (40, 46, 52, 58))
-        hashed = frame.withColumn("key_hash", F.xxhash64(*keys))
-        return hashed.withColumns({"word": F.pmod("key_hash", n_words), "bits": F.expr(bits)})
-
-    bloom = with_bits(other).groupBy("word").agg(F.bit_or("bits").alias("all_bits"))
-    has_all_bits = F.col("bits").bitwiseAND(F.col("all_bits")) == F.col("bits")
-    passed = with_bits(rows).join(F.broadcast(bloom), "word").where(has_all_bits)
-    return passed.select(*rows.columns)

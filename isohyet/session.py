@@ -18,6 +18,8 @@ SETTINGS = {
     # An observation compresses to about three bytes, so the default least split of 4 MB would
     # leave more than a million rows to one task.
     "spark.sql.files.openCostInBytes": "262144",
+    # Listing a few hundred partitions directly is faster than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

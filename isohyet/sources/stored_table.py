@@ -12,22 +12,25 @@ import uuid
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from isohyet.joins import filter_by_key, possible_matches
+from isohyet.joins import filter_by_key
 from isohyet.session import no_rows
 from isohyet.sources import filesystem
 
 Partition = int | None
 
+_PART = "part"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class StoredTable:
     """The table at ``path``, as of its latest commit.
 
-    It is partitioned by one int column with few values, such as a year or a month. If two
-    writers start from the same version, the second to commit gets a ``FileExistsError``.
+    It is partitioned by a whole number: either a column with few values, such as a year, or a SQL
+    expression from :mod:`isohyet.sources.layouts`. If two writers start from the same version,
+    the second to commit gets a ``FileExistsError``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -74,7 +77,8 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions in which the given rows fall."""
-        return {row[0] for row in rows.select(self._state["partition_by"]).distinct().collect()}
+        partitions = rows.selectExpr(self._state["partition_by"]).distinct()
+        return {row[0] for row in partitions.collect()}
 
     def replace(self, rows: DataFrame, partition_by: str) -> None:
         """Make ``rows`` the whole table, whether or not there is one yet."""
@@ -101,31 +105,20 @@ class StoredTable:
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add those of ``rows`` whose key is not stored yet; null equals null.
 
-        The key must determine the partition. The stored side is scanned but hardly shuffled, as
-        it is first cut down to the keys on offer. ``rows`` is read several times.
+        The key must determine the partition, and only the partitions of ``rows`` are searched.
+        Asking first which stored keys are on offer lets Spark broadcast a small offer and leave
+        the stored rows where they are. ``rows`` is read several times.
         """
-        if shared := self.partitions_of(rows) & self.partitions:
-            stored = possible_matches(self.read(shared).select(*keys), rows, keys)
-            rows = filter_by_key(rows, stored.distinct(), keys, "anti")
-        self.append(rows)
-
-    def upsert(
-        self,
-        changes: DataFrame,
-        keys: Sequence[str],
-        keep: Column | None = None,
-        keys_move: bool = False,
-    ) -> None:
+        stored = self._stored_matches(rows, keys).select(*keys).distinct()
+        self.append(filter_by_key(rows, stored, keys, "anti"))
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
         """Replace the stored rows of every key in ``changes``; null equals null.
 
-        A change for which ``keep`` is not true only deletes. Only the partitions that have changes
-        are rewritten. If a key can move between partitions, ``keys_move`` has the stored keys
-        searched for the partitions that the changes leave.
+        A change for which ``keep`` is not true only deletes. The key must determine the partition.
+        Only the partitions that hold a changed key are rewritten; new keys are appended.
         """
-        partitions = self.partitions_of(changes)
-        if keys_move:
-            elsewhere = self.read(self.partitions - partitions)
-            partitions |= self.partitions_of(filter_by_key(elsewhere, changes, keys, "semi"))
+        partitions = self.partitions_of(self._stored_matches(changes, keys))
         stored = self.read(partitions)
         added = changes if keep is None else changes.where(keep)
         unchanged = filter_by_key(stored, changes, keys, "anti")
@@ -150,7 +143,15 @@ class StoredTable:
             raise FileNotFoundError(f"no table at {self.path}")
         return self._committed
 
+    def _stored_matches(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        searched = self.partitions_of(rows) if self.partitions else ()
+        return filter_by_key(self.read(searched), rows, keys, "semi")
+
     def _write(self, rows: DataFrame, partition_by: str) -> dict[str, Partition]:
+        if partition_by not in rows.columns:
+            # Unclustered, every task would write a file into each of the many partitions.
+            rows = rows.withColumn(_PART, F.expr(partition_by)).hint("rebalance", _PART)
+            partition_by = _PART
         write = f"write=w{uuid.uuid4().hex}"
         rows.write.partitionBy(partition_by).parquet(f"{self.path}/{write}")
         return self._partition_folders(write)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.sphere import Formula, great_circle_m
-from isohyet.joins import tiled_join
+from isohyet.joins import tiled_half_join, tiled_join
 from isohyet.operators.rows import with_country_code
 from isohyet.operators.stations import station_attribute
 from isohyet.spatial.sites import SPOT, sites_at_spots, station_sites
@@ -19,6 +19,8 @@ from isohyet.workspace import materialize
 
 PAIR_IDS = {"station_id_a": "station_a", "station_id_b": "station_b"}
 
+_SCOPE = ["scope"]
+
 
 def with_distance(
     rows: DataFrame,
@@ -81,9 +83,8 @@ def pairwise_distances(
     for each site with itself.
     """
     sites = materialize(with_scope(station_sites(stations), stations, within))
-    pairs = with_pair_distance(_all_pairs(sites), formula).withColumnsRenamed(PAIR_IDS)
-    if not ordered:
-        pairs = pairs.where(F.col("station_a") < F.col("station_b"))
+    pairs = _ordered_pairs(sites) if ordered else _unordered_pairs(sites, "station_id")
+    pairs = with_pair_distance(pairs, formula).withColumnsRenamed(PAIR_IDS)
     return pairs.withColumnRenamed("scope", within) if within else pairs.drop("scope")
 
 
@@ -112,17 +113,24 @@ def distinct_station_distances(stations: DataFrame) -> DataFrame:
     spots = materialize(
         with_scope(sites_at_spots(stations), stations, None)
         .groupBy("scope", *SPOT)
-        .agg(F.count("*").alias("n_sites"))
-    )
-    south_of = F.col("latitude_a") < F.col("latitude_b")
-    due_west_of = (F.col("latitude_a") == F.col("latitude_b")) & (
-        F.col("longitude_a") < F.col("longitude_b")
+        .agg(F.count("*").alias("n_sites"), F.min("station_id").alias("least_id"))
     )
-    pairs = with_pair_distance(_all_pairs(spots).where(south_of | due_west_of))
+    pairs = with_pair_distance(_unordered_pairs(spots, "least_id"))
     weighted = pairs.withColumn("n_pairs", F.col("n_sites_a") * F.col("n_sites_b"))
     return distinct_distances(weighted, "n_pairs")
 
 
-def _all_pairs(points: DataFrame) -> DataFrame:
-    keys = ["scope"]
-    return tiled_join(as_side(points, "a", keys), as_side(points, "b", keys), keys)
+def _ordered_pairs(points: DataFrame) -> DataFrame:
+    return tiled_join(as_side(points, "a", _SCOPE), as_side(points, "b", _SCOPE), _SCOPE)
+
+
+def _unordered_pairs(points: DataFrame, unique: str) -> DataFrame:
+    """Each two points of a scope once, with the lesser ``unique`` column on side ``a``."""
+    in_order = F.col(f"{unique}_a") < F.col(f"{unique}_b")
+    turned = {
+        f"{name}_{own}": F.when(in_order, F.col(f"{name}_{own}")).otherwise(F.col(f"{name}_{far}"))
+        for name in points.drop(*_SCOPE).columns
+        for own, far in ("ab", "ba")
+    }
+    pairs = tiled_half_join(as_side(points, "a", _SCOPE), as_side(points, "b", _SCOPE), _SCOPE)
+    return pairs.where(in_order | ~F.col("mirrored")).drop("mirrored").withColumns(turned)

@@ -7,13 +7,12 @@ rows that a batch changed are upserted into the stored table.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.functions.dates import year_month
 from isohyet.functions.readings import element_in, is_finite
 from isohyet.operators.corrections import names_a_reading
 from isohyet.operators.observations import summary_by_country_year
-from isohyet.operators.rows import with_year
 from isohyet.schema import OBSERVATION_COLUMNS, TEMPERATURE_ELEMENTS
-from isohyet.streaming.runner import FeedTable, maintain_table, upsert_by
+from isohyet.sources.layouts import by_bucket, by_month_and_bucket
+from isohyet.streaming.runner import STATION_BUCKETS, FeedTable, maintain_table, upsert_by
 
 
 def start_rainfall_summary(
@@ -36,12 +35,12 @@ def start_rainfall_summary(
 
 
 def start_latest_readings(
-    feed: DataFrame, output_dir: str, interval: str | None = None
+    feed: DataFrame, output_dir: str, interval: str | None = None, buckets: int = STATION_BUCKETS
 ) -> FeedTable:
     """Keep the newest message about the latest day of each station and element.
 
     If that message is a withdrawal the value is null; no earlier reading takes its place. The
-    table is partitioned by year, so stations that fell silent long ago are not rewritten.
+    table is partitioned into ``buckets`` of stations, and a batch leaves the others alone.
     """
     value = F.when(~F.col("withdrawn"), F.col("value")).alias("value")
     latest = (
@@ -52,21 +51,21 @@ def start_latest_readings(
         .select("station_id", "element", "obs_date", "value", "withdrawn", "feed_id")
     )
     return maintain_table(
-        with_year(latest),
+        latest,
         output_dir,
-        upsert_by("station_id", "element", keys_move=True),
-        partition_by="obs_year",
-        hidden=["obs_year"],
+        upsert_by("station_id", "element"),
+        partition_by=by_bucket("station_id", buckets),
         interval=interval,
     )
 
 
 def start_temperature_range(
-    feed: DataFrame, output_dir: str, interval: str | None = None
+    feed: DataFrame, output_dir: str, interval: str | None = None, buckets: int = 2
 ) -> FeedTable:
     """Keep each station's daily temperature range, from the newest TMAX and TMIN of the day.
 
-    A day has a row while both stand and are finite, however far apart they were sent.
+    A day has a row while both stand and are finite, however far apart they were sent. Each month is
+    cut into ``buckets`` of stations; a new day is appended, and a correction rewrites one bucket.
     """
 
     def newest_value(element: str) -> Column:
@@ -79,13 +78,11 @@ def start_temperature_range(
         .groupBy("station_id", "obs_date")
         .agg(*map(newest_value, TEMPERATURE_ELEMENTS))
         .withColumn("temperature_range", F.col("tmax") - F.col("tmin"))
-        .withColumn("month", year_month("obs_date"))
     )
     return maintain_table(
         days,
         output_dir,
         upsert_by("station_id", "obs_date", keep=F.col("temperature_range").isNotNull()),
-        partition_by="month",
-        hidden=["month"],
+        partition_by=by_month_and_bucket("obs_date", "station_id", buckets),
         interval=interval,
     )

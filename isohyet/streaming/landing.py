@@ -18,8 +18,11 @@ _RECORD_KEY = ["station_id", "element", "obs_month"]
 def start_ingest(
     feed: DataFrame, stations: DataFrame, output_dir: str, interval: str | None = None
 ) -> FeedTable:
-    """Land every message once, with its country and whether its station is ``listed``."""
-    listed = stations.select("station_id").distinct().withColumn("listed", F.lit(True))
+    """Land every message once, with its country and whether its station is ``listed``.
+
+    The stations are those at the start of the stream.
+    """
+    listed = materialize(stations.select("station_id", F.lit(True).alias("listed")).distinct())
     messages = with_country_code(feed.dropDuplicates(["feed_id"])).withColumn(
         "sent_month", utc_month("sent_at")
     )

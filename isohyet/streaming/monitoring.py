@@ -5,10 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from isohyet.functions.dates import utc_date, utc_month, year_month
+from isohyet.functions.dates import SECONDS_PER_DAY, utc_date, utc_month, year_month
 from isohyet.functions.readings import country_code
+from isohyet.sources.layouts import bucket_of, by_month_and_bucket, month_of
 from isohyet.sources.stored_table import StoredTable
-from isohyet.streaming.runner import FeedTable, maintain_table, upsert_by
+from isohyet.streaming.runner import STATION_BUCKETS, FeedTable, maintain_table, upsert_by
 
 
 def start_delay_monitor(
@@ -43,13 +44,15 @@ def start_reporting_sessions(
     output_dir: str,
     interval: str | None = None,
     max_silence: timedelta = timedelta(hours=48),
+    buckets: int = STATION_BUCKETS,
 ) -> FeedTable:
     """Keep each station's sessions: runs of messages with no silence beyond ``max_silence``.
 
     Spark's session windows need a watermark to emit anything but the whole result, and would then
     drop the late message that joins two sessions. So each batch is reduced to short spans, which
     are merged with the sessions in the stored table. That is partitioned by the month in which a
-    session ends, and the months that closed before the batch's oldest message are not touched.
+    session ends and by ``buckets`` of stations. A batch leaves alone the buckets of other stations
+    and the months that closed before its oldest message.
     """
     silence_micros = max_silence // timedelta(microseconds=1)
     messages = (
@@ -61,7 +64,6 @@ def start_reporting_sessions(
             F.col("sent_at").alias("first_sent"),
             F.col("sent_at").alias("last_sent"),
             F.lit(1).cast("long").alias("n_messages"),
-            utc_month("sent_at").alias("last_month"),
         )
     )
 
@@ -70,19 +72,21 @@ def start_reporting_sessions(
         first_month = batch.agg(utc_month(reach)).first()[0]
         if first_month is None:
             return
-        months = {month for month in table.partitions if month >= first_month}
+        heard = set(map(bucket_of, table.partitions_of(batch)))
+        recent = (part for part in table.partitions if month_of(part) >= first_month)
+        touched = {part for part in recent if bucket_of(part) in heard}
         # Messages in one slot of the longest silence are in one session, so even the busiest
         # station brings only a row per slot to the window that merges them.
         slot = F.floor(F.unix_micros("first_sent") / silence_micros)
-        spans = _combine(batch.withColumn("part", slot)).unionByName(table.read(months))
-        table.replace_partitions(_merge_spans(spans, silence_micros), months, batch_id)
+        spans = _combine(batch.withColumn("part", slot)).unionByName(table.read(touched))
+        table.replace_partitions(_merge_spans(spans, silence_micros), touched, batch_id)
 
+    last_day = f"date_from_unix_date(int(floor(unix_seconds(last_sent) / {SECONDS_PER_DAY})))"
     return maintain_table(
         messages,
         output_dir,
         write,
-        partition_by="last_month",
-        hidden=["last_month"],
+        partition_by=by_month_and_bucket(last_day, "station_id", buckets),
         interval=interval,
     )
 
@@ -103,7 +107,6 @@ def _combine(spans: DataFrame) -> DataFrame:
             F.min("first_sent").alias("first_sent"),
             F.max("last_sent").alias("last_sent"),
             F.sum("n_messages").alias("n_messages"),
-            F.max("last_month").alias("last_month"),
         )
         .drop("part")
     )

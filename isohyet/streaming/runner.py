@@ -15,6 +15,10 @@ from isohyet.workspace import materialized_briefly
 
 BatchWriter = Callable[[StoredTable, DataFrame, int], None]
 
+# Into how many hash buckets the stations of a new table go. A batch rewrites only the buckets in
+# which it changes a row, so a large network wants more.
+STATION_BUCKETS = 16
+
 # Without a watermark state only grows, so it is kept on disk unless the session says otherwise.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -98,9 +102,9 @@ def maintain_table(
     return FeedTable(spark, query, table_dir, [name for name in schema.names if name not in hidden])
 
 
-def upsert_by(*keys: str, keep: Column | None = None, keys_move: bool = False) -> BatchWriter:
+def upsert_by(*keys: str, keep: Column | None = None) -> BatchWriter:
     """A writer that passes each batch to :meth:`StoredTable.upsert`, which is idempotent."""
-    return lambda table, batch, _: table.upsert(batch, keys, keep, keys_move)
+    return lambda table, batch, _: table.upsert(batch, keys, keep)
 
 
 @contextmanager

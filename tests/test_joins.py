@@ -34,11 +34,19 @@ def test_a_tiled_join_gives_the_rows_of_a_plain_one(spark):
     assert rows_of(tiled) == rows_of(left.join(right, "key"))
 
 
-def test_crowded_keys_beyond_the_broadcast_bound_are_still_joined(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_CROWDED_KEYS", 2)
+def test_crowded_keys_too_many_to_broadcast_are_still_joined(spark, settings):
     left, right = lopsided(spark, "a", 300), lopsided(spark, "b", 90)
-    tiled = joins.tiled_join(left, right, ["key"], tile_rows=2)
-    assert rows_of(tiled) == rows_of(left.join(right, "key"))
+    with settings(NO_BROADCAST):
+        tiled = joins.tiled_join(left, right, ["key"], tile_rows=2)
+        assert rows_of(tiled) == rows_of(left.join(right, "key"))
+
+
+def test_a_half_join_forms_little_more_than_half_of_the_pairs(spark):
+    left = spark.range(400).select((F.col("id") * 0).alias("key"), F.col("id").alias("a"))
+    pairs = joins.tiled_half_join(left, left.toDF("key", "b"), ["key"], tile_rows=50)
+    assert pairs.count() < 0.58 * 400**2
+    once = pairs.where("a < b OR NOT mirrored").select(F.least("a", "b"), F.greatest("a", "b"))
+    assert once.count() == once.distinct().count() == 400 * 399 // 2
 
 
 def test_the_pairs_of_one_key_are_spread_over_the_tasks(spark):
@@ -52,17 +60,3 @@ def test_null_keys_match_each_other(spark):
     other = frame(spark, [(None, 1), (None, 1), ("a", 3)], "name string, n int")
     assert rows_of(joins.filter_by_key(rows, other, rows.columns, "semi")) == [(None, 1)]
     assert joins.filter_by_key(rows, other, rows.columns, "anti").count() == 2
-
-
-def test_the_prefilter_keeps_every_match_and_little_else(spark):
-    rows = spark.range(100_000).withColumn("note", F.when(F.col("id") % 3 > 0, "x"))
-    wanted = rows.where("id % 50 = 0")
-    passed = joins.possible_matches(rows, wanted, ["id", "note"])
-    assert wanted.exceptAll(passed).count() == 0
-    assert passed.count() < 2_000 + 0.06 * 98_000
-
-
-def test_the_prefilter_steps_aside_when_there_are_too_many_keys(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BLOOM_WORDS", 1)
-    rows = spark.range(100)
-    assert joins.possible_matches(rows, spark.range(50), ["id"]) is rows

@@ -60,8 +60,6 @@ def test_filters_and_columns_reach_the_scan(spark, sample_tables, plan_of):
 @pytest.mark.parametrize(
     "name",
     [
-        "country_distance_matrix",
-        "distinct_pair_distances",
         "closest_pair_per_country",
         "nearest_reference_station",
         "neighbour_correlation",
@@ -75,6 +73,13 @@ def test_nothing_depends_on_a_table_being_small(spark, awkward_tables, settings,
         assert_same_rows(result, run_sql(report_sql(name), awkward_tables))
 
 
+@pytest.mark.parametrize("name", ["country_distance_matrix", "distinct_pair_distances"])
+def test_whole_matrices_need_no_broadcast(spark, awkward_tables, settings, name):
+    with settings(NO_BROADCAST):
+        result = REPORTS[name](spark, awkward_tables)
+        assert_same_rows(result, run_sql(report_sql(name), awkward_tables))
+
+
 def test_a_dominant_station_is_split_over_several_tasks(spark, sample_tables, settings, plan_of):
     tables = Tables(spark, sample_tables)
     dominant = F.when(F.day("obs_date") <= 20, "NZA00000000").otherwise(F.col("station_id"))

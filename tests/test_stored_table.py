@@ -41,11 +41,11 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, table):
     assert unused == ["year=2000", "year=2001"]
 
 
-def test_a_key_that_moves_leaves_its_old_partition(spark, table):
-    untouched = table.read([2001]).inputFiles()
-    table.upsert(frame(spark, [(2005, "a", 5), (2005, "b", 6)], SCHEMA), ["name"], keys_move=True)
-    assert rows_of(table.read()) == [ROWS[1], ROWS[3], (2005, "a", 5), (2005, "b", 6)]
-    assert table.read([2001]).inputFiles() == untouched
+def test_a_pure_insert_rewrites_nothing(spark, table):
+    before = set(table.read().inputFiles())
+    table.upsert(frame(spark, [(2000, "z", 5)], SCHEMA), ["year", "name"])
+    assert rows_of(table.read()) == [*ROWS[:3], (2000, "z", 5), ROWS[3]]
+    assert before < set(table.read().inputFiles())
 
 
 def test_only_missing_keys_are_appended(spark, table):

@@ -61,6 +61,27 @@ def test_a_batch_replayed_after_a_crash_counts_once(
     assert_same_rows(result, run_sql(report_sql(name), awkward_tables))
 
 
+@pytest.mark.parametrize(
+    "start",
+    [
+        conditions.start_latest_readings,
+        conditions.start_temperature_range,
+        monitoring.start_reporting_sessions,
+    ],
+)
+def test_a_batch_from_one_station_leaves_the_other_buckets_alone(tmp_path, deliver, start):
+    def folders_after(messages):
+        table = start(deliver(messages), str(tmp_path / "out"), buckets=4).finish()
+        return {path.rpartition("/")[0] for path in table.inputFiles()}
+
+    elements = ("TMAX", "TMIN")
+    before = folders_after(
+        [message(n, 0, f"S{n // 2}", "2018-01-01", elements[n % 2], 5) for n in range(80)]
+    )
+    after = folders_after([message(99, 1, "S7", "2018-01-01", "TMAX", 9)])
+    assert (len(before), len(before & after)) == (4, 3)
+
+
 def test_a_late_message_joins_two_sessions(tmp_path, deliver):
     def sessions_after(*hours):
         feed = deliver([message(hour, hour, "A", None, None, None) for hour in hours])
