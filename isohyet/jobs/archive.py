@@ -1,25 +1,42 @@
 """The stored archive: loading it, merging deliveries into it and applying the feed to it.
 
-It is partitioned by ``obs_year``. A change reads only the years that it concerns.
+It is partitioned by month and by a hash bucket of station and day, which also spreads a station that
+reports far more than the others. A change reads only the partitions that it concerns, and rewrites
+only those in which it replaces or removes a row.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.operators.corrections import names_a_reading, newest_messages
+from isohyet.functions.dates import year_month
+from isohyet.jobs.history import MessageHistory
 from isohyet.operators.rows import deduplicate, with_country_code, with_year
 from isohyet.schema import OBSERVATION_COLUMNS, READING_KEY
+from isohyet.sources.layouts import by_month_and_bucket, month_of
 from isohyet.sources.stored_table import StoredTable
-from isohyet.workspace import materialize
+from isohyet.workspace import Scratch
 
 # ``feed_id`` names the message that a row came from, and is null for rows from files.
 ARCHIVE_COLUMNS = (*OBSERVATION_COLUMNS, "obs_year", "country_code", "feed_id")
 
+# About a hundred megabytes of Parquet.
+ROWS_PER_PARTITION = 30_000_000
+LEAST_BUCKETS = 2
 
-def load_archive(observations: DataFrame, table_dir: str) -> StoredTable:
-    """Make the observations the whole archive. Loading again replaces them; nothing doubles."""
+
+def load_archive(
+    observations: DataFrame, table_dir: str, buckets: int | None = None
+) -> StoredTable:
+    """Make the observations the whole archive. Loading again replaces them; nothing doubles.
+
+    Earlier feed messages no longer count. Unless ``buckets`` says into how many partitions to cut
+    a month, the observations are counted first to find that out.
+    """
+    buckets = buckets or _buckets_for(observations)
     archive = StoredTable(observations.sparkSession, table_dir)
-    archive.replace(_archive_rows(observations), partition_by="obs_year")
+    layout = by_month_and_bucket("obs_date", "station_id, obs_date", buckets)
+    archive.replace(_archive_rows(observations), layout)
+    MessageHistory(archive).forget()
     return archive
 
 
@@ -29,13 +46,20 @@ def open_or_load_archive(observations: DataFrame, table_dir: str) -> StoredTable
     return archive if archive.exists else load_archive(observations, table_dir)
 
 
+def read_year(archive: StoredTable, year: int) -> DataFrame:
+    """The stored observations of one year; no other partition is opened."""
+    return archive.read({part for part in archive.partitions if month_of(part) // 100 == year})
+
+
 def append_delivery(archive: StoredTable, delivery: DataFrame) -> DataFrame:
     """Add, once each, the delivered observations that equal no stored row in all eight columns.
 
     Returns each year's ``n_before``, ``n_added`` and ``n_after``, counted in the stored table.
     """
     before = archive.read()
-    archive.append_missing(materialize(_archive_rows(deduplicate(delivery))), OBSERVATION_COLUMNS)
+    with Scratch() as scratch:
+        offered = scratch.hold(_archive_rows(deduplicate(delivery)))
+        archive.append_missing(offered, OBSERVATION_COLUMNS)
     versions = before.select("obs_year", F.lit(False).alias("after")).union(
         archive.read().select("obs_year", F.lit(True))
     )
@@ -48,16 +72,21 @@ def append_delivery(archive: StoredTable, delivery: DataFrame) -> DataFrame:
 def apply_feed(archive: StoredTable, feed: DataFrame) -> None:
     """Replace all rows of each reading by its newest message, or remove them if it is withdrawn.
 
-    The newest messages so far are kept in a table beside the rows. So the order of the messages
-    does not matter, even across calls, and applying them again changes nothing.
+    Only the readings that ``feed`` names are touched. The order of the messages does not matter,
+    even across calls, and applying them again changes nothing.
     """
-    messages = with_year(feed.where(names_a_reading()))
-    applied = StoredTable(archive.spark, f"{archive.path}/applied_messages")
-    applied.create(messages.schema, partition_by="obs_year")
-    years = applied.partitions_of(messages)
-    newest = newest_messages(messages.unionByName(applied.read(years)))
-    applied.replace_partitions(with_year(newest), years)
-    archive.upsert(with_country_code(applied.read(years)), READING_KEY, keep=~F.col("withdrawn"))
+    history = MessageHistory(archive)
+    with Scratch() as scratch:
+        deciding = scratch.hold(history.deciding(feed))
+        history.record(deciding)
+        changes = deciding.transform(with_year).transform(with_country_code)
+        archive.upsert(changes, READING_KEY, keep=~F.col("withdrawn"))
+
+
+def _buckets_for(observations: DataFrame) -> int:
+    months = observations.groupBy(year_month("obs_date")).count()
+    busiest = months.agg(F.max("count")).first()[0] or 0
+    return max(LEAST_BUCKETS, busiest // ROWS_PER_PARTITION + 1)
 
 
 def _archive_rows(observations: DataFrame) -> DataFrame:

@@ -2,19 +2,22 @@
 
 from pyspark.sql import SparkSession
 
-from isohyet.jobs.restart import save_parquet_once
+from isohyet.jobs.restart import Outputs
 from isohyet.sources.archive_folder import ArchiveFolder
 from isohyet.sources.tables import LINE_TABLES, Tables
 
 
-def convert_archive(spark: SparkSession, archive_dir: str, tables_dir: str) -> Tables:
+def convert_archive(
+    spark: SparkSession, archive_dir: str, tables_dir: str, spread: bool = False
+) -> Tables:
     """Parse the yearly files once, so that later scans can be split, filtered and pruned.
 
-    The four fixed-width files are kept as lines. Running again finishes the missing tables.
+    The four fixed-width files are kept as lines. Running again redoes the tables that are
+    unfinished or whose files have changed.
     """
-    tables = Tables(spark, tables_dir)
-    save_parquet_once(ArchiveFolder(spark, archive_dir).daily(), tables.path("daily"))
+    archive, tables = ArchiveFolder(spark, archive_dir, spread), Tables(spark, tables_dir)
+    Outputs(spark, archive.daily_folder).parquet(archive.daily(), tables.path("daily"))
     for dataset, table in LINE_TABLES.items():
-        lines = spark.read.text(f"{archive_dir}/{dataset}").toDF("line")
-        save_parquet_once(lines, tables.path(table))
+        source = f"{archive_dir}/{dataset}"
+        Outputs(spark, source).parquet(spark.read.text(source).toDF("line"), tables.path(table))
     return tables

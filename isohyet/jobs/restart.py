@@ -1,29 +1,44 @@
-"""Outputs that a restarted job keeps if they are finished and redoes if they are not."""
+"""Outputs that a restarted job keeps if they are finished and current, and otherwise redoes."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from isohyet.sources import filesystem
 from isohyet.sources.csv_files import read_csv, write_csv
 
 
-def save_parquet_once(rows: DataFrame, path: str) -> DataFrame:
-    """Save rows as Parquet unless that was done before, and return the saved rows."""
-    _unless_finished(rows.sparkSession, path, lambda: rows.write.parquet(path))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def save_csv_once(rows: DataFrame, path: str) -> DataFrame:
-    """Save rows as headerless CSV unless that was done before, and return the saved rows."""
-    _unless_finished(rows.sparkSession, path, lambda: write_csv(rows, path))
-    return read_csv(rows.sparkSession, path, rows.schema)
-
-
-def _unless_finished(spark: SparkSession, path: str, write: Callable[[], None]) -> None:
-    """Write an output that lacks Spark's success marker, setting aside what a stopped run left."""
-    if filesystem.exists(spark, f"{path}/_SUCCESS"):
-        return
-    if filesystem.exists(spark, path):
-        filesystem.rename(spark, path, filesystem.hidden_sibling(path, "unfinished"))
-    write()
+class Outputs:
+    """Saves results that derive from the files under ``input_path``.
+
+    Each output notes a digest of those files' names, sizes and times. If a file has been added,
+    changed or removed since, the output is set aside and made again.
+    """
+
+    def __init__(self, spark: SparkSession, input_path: str):
+        self.spark = spark
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(input_path)
+        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        self._listing = "{} files, digest {}".format(*files.agg(F.count("*"), digest).first())
+
+    def parquet(self, rows: DataFrame, path: str) -> DataFrame:
+        """Save rows as Parquet unless that was done before, and return the saved rows."""
+        self._unless_current(path, lambda: rows.write.parquet(path))
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def csv(self, rows: DataFrame, path: str) -> DataFrame:
+        """Save rows as headerless CSV unless that was done before, and return the saved rows."""
+        self._unless_current(path, lambda: write_csv(rows, path))
+        return read_csv(self.spark, path, rows.schema)
+
+    def _unless_current(self, path: str, write: Callable[[], None]) -> None:
+        spark, note = self.spark, f"{path}/_INPUT"
+        finished = filesystem.exists(spark, f"{path}/_SUCCESS") and filesystem.exists(spark, note)
+        if finished and filesystem.read_text(spark, note) == self._listing:
+            return
+        if filesystem.exists(spark, path):
+            label = "outdated" if finished else "unfinished"
+            filesystem.rename(spark, path, filesystem.hidden_sibling(path, label))
+        write()
+        filesystem.publish_text(spark, note, self._listing)

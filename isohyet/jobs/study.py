@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isohyet.functions.readings import element_in
-from isohyet.jobs.restart import save_csv_once, save_parquet_once
+from isohyet.jobs.restart import Outputs
 from isohyet.operators.inventory import active_station_count
 from isohyet.operators.observations import (
     observation_count,
@@ -23,24 +23,30 @@ RAINFALL_MEANS = "rainfall_by_country_year"
 
 
 def run_study(
-    spark: SparkSession, archive_dir: str, output_dir: str, country: str = "NZ", year: int = 2017
+    spark: SparkSession,
+    archive_dir: str,
+    output_dir: str,
+    country: str = "NZ",
+    year: int = 2017,
+    spread: bool = False,
 ) -> DataFrame:
     """Run the study into ``output_dir`` and return its figures as ``metric`` and ``n``.
 
-    The yearly files are parsed and deduplicated once, into Parquet. The country's temperature
-    extract and the mean rainfall by country and year are saved from that as headerless CSV.
-    Running again with the same arguments keeps the finished outputs and redoes the others.
+    The yearly files are parsed once, and their distinct core observations kept as Parquet. The
+    country's temperature extract and the mean rainfall by country and year are saved from that as
+    headerless CSV. Running again keeps the finished outputs, unless the yearly files have changed.
     """
-    archive = ArchiveFolder(spark, archive_dir)
-    distinct = save_parquet_once(
-        count_copies(archive.daily()), f"{output_dir}/{DISTINCT_OBSERVATIONS}"
+    archive = ArchiveFolder(spark, archive_dir, spread)
+    outputs = Outputs(spark, archive.daily_folder)
+    distinct = outputs.parquet(
+        _count_core_copies(archive.daily()), f"{output_dir}/{DISTINCT_OBSERVATIONS}"
     )
     temperatures = distinct.where(element_in(TEMPERATURE_ELEMENTS)).select(*OBSERVATION_COLUMNS)
-    extract = save_csv_once(
+    extract = outputs.csv(
         observations_in_country(temperatures, country),
         f"{output_dir}/{TEMPERATURE_EXTRACT}_{country}",
     )
-    rainfall = save_csv_once(
+    rainfall = outputs.csv(
         summarize_country_years(distinct.where(element_in(["PRCP"]))).drop("n_values"),
         f"{output_dir}/{RAINFALL_MEANS}",
     )
@@ -62,3 +68,10 @@ def run_study(
     return combine_extracts(
         *(figure.select(F.lit(name), "*").toDF("metric", "n") for name, figure in figures.items())
     )
+
+
+def _count_core_copies(observations: DataFrame) -> DataFrame:
+    """The distinct core rows with ``n_copies``. The rest are counted in one row of nulls."""
+    is_core = element_in(CORE_ELEMENTS)
+    blanked = (F.when(is_core, F.col(name)).alias(name) for name in OBSERVATION_COLUMNS)
+    return count_copies(observations.select(*blanked))

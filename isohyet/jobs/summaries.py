@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.readings import country_code, element_in, obs_year
+from isohyet.jobs.history import MessageHistory
 from isohyet.operators.corrections import apply_corrections, newest_messages
 from isohyet.operators.day_values import station_days
 from isohyet.operators.estimates import reporting_station_sketches
 from isohyet.operators.observations import summary_by_country_year
 from isohyet.operators.rows import with_country_code, with_year
 from isohyet.sources.stored_table import StoredTable
-from isohyet.workspace import materialize
+from isohyet.workspace import Scratch
 
 _GROUP = ["country_code", "obs_year"]
 
@@ -28,7 +29,9 @@ def store_reporting_sketches(observations: DataFrame, table_dir: str) -> StoredT
 def store_rainfall_summary(observations: DataFrame, table_dir: str) -> StoredTable:
     """Store mean precipitation by country and year, with no group ``touched`` yet."""
     summary = summary_by_country_year(observations, "PRCP")
-    return _store(summary.withColumn("touched", F.lit(False)), table_dir)
+    table = _store(summary.withColumn("touched", F.lit(False)), table_dir)
+    MessageHistory(table).forget()
+    return table
 
 
 def refresh_rainfall_summary(
@@ -37,22 +40,31 @@ def refresh_rainfall_summary(
     """Recompute the groups in which a precipitation message falls, and mark them ``touched``.
 
     A group that loses all its rows is deleted, and the other groups stay as stored. Only the
-    touched years are scanned and only the touched groups are shuffled. It makes no difference
-    whether the feed has already been applied to ``observations``.
+    touched years are scanned and only the touched groups are shuffled. The messages of earlier
+    refreshes are kept and still count, so ``feed`` need hold only the new ones. It makes no
+    difference whether any of them have already been applied to ``observations``.
     """
-    newest = materialize(newest_messages(feed.where(element_in(["PRCP"]))))
-    touched = materialize(newest.select(country_code(), obs_year()).distinct())
+    history = MessageHistory(summary)
+    with Scratch() as scratch:
+        deciding = scratch.hold(history.deciding(feed.where(element_in(["PRCP"]))))
+        history.record(deciding)
+        touched = scratch.hold(deciding.select(country_code(), obs_year()).distinct())
+        _recompute(summary, observations, history, touched)
+
+
+def _recompute(
+    summary: StoredTable, observations: DataFrame, history: MessageHistory, touched: DataFrame
+) -> None:
+    def in_touched_groups(rows: DataFrame) -> DataFrame:
+        return with_year(with_country_code(rows)).join(touched, _GROUP, "left_semi")
+
     years = summary.partitions_of(touched)
     if not years:
         return
     first_day = F.make_date(F.lit(min(years)), F.lit(1), F.lit(1))
     last_day = F.make_date(F.lit(max(years)), F.lit(12), F.lit(31))
-    affected = (
-        observations.where(F.col("obs_date").between(first_day, last_day))
-        .transform(with_country_code)
-        .transform(with_year)
-        .join(touched, _GROUP, "left_semi")
-    )
+    affected = in_touched_groups(observations.where(F.col("obs_date").between(first_day, last_day)))
+    newest = newest_messages(in_touched_groups(history.read(years)))
     recomputed = summary_by_country_year(apply_corrections(affected, newest), "PRCP")
     untouched = summary.read(years).join(touched, _GROUP, "left_anti")
     refreshed = untouched.unionByName(recomputed.withColumn("touched", F.lit(True)))

@@ -15,8 +15,9 @@ from isohyet.schema import FEED_SCHEMA, OBSERVATION_COLUMNS
 from isohyet.sources import filesystem
 from isohyet.sources.stored_table import StoredTable
 from isohyet.sources.tables import Tables
-from tests.builders import frame, message, observation, observations, rows_of, write_lines
+from tests.builders import frame, message, observation, observations, rows_of, series, write_lines
 from tests.comparison import assert_same_rows, run_sql
+from tests.tiny_archive import write_tiny_archive
 
 FIGURES = {
     "stations": 6,
@@ -54,6 +55,19 @@ def test_a_restarted_study_keeps_finished_outputs_and_redoes_the_rest(spark, tin
     assert saved_lines(extract)[0] == "NZT00000001,20000101,TMAX,210.0,,,S,0900"
 
 
+def test_a_study_and_a_conversion_follow_changed_input(spark, tmp_path):
+    root = write_tiny_archive(tmp_path / "archive")
+
+    def run():
+        figures = dict(rows_of(run_study(spark, root, str(tmp_path / "study"))))
+        converted = convert_archive(spark, root, str(tmp_path / "tables")).daily().count()
+        return figures["observations"], figures["temperature_rows"], converted
+
+    assert run() == (13, 3, 13)
+    write_lines(Path(root, "daily", "2002.csv.gz"), ["NZT00000001,20020101,TMAX,1,,,S,"])
+    assert run() == (14, 4, 14)
+
+
 def test_exports_refuse_an_existing_folder_unless_asked(spark, tiny, tmp_path):
     output = str(tmp_path / "out")
     rainfall = exports.export_rainfall(spark, tiny.root, output)
@@ -74,7 +88,7 @@ def test_loading_again_does_not_double_the_archive(tiny, tmp_path):
     archive.load_archive(tiny.daily(), str(tmp_path))
     stored = archive.load_archive(tiny.daily(), str(tmp_path))
     assert_same_rows(stored.read().select(*OBSERVATION_COLUMNS), tiny.daily())
-    assert stored.read([2001]).count() == 5
+    assert archive.read_year(stored, 2001).count() == 5
 
 
 def test_a_delivery_is_added_once_however_often_the_job_runs(spark, tiny, tmp_path, monkeypatch):
@@ -103,6 +117,52 @@ def test_the_feed_may_be_applied_in_any_order_and_more_than_once(spark, awkward_
     assert_same_rows(stored.read().select(*expected.column_names), expected)
 
 
+def apply(stored, *messages):
+    archive.apply_feed(stored, frame(stored.spark, messages, FEED_SCHEMA))
+    return rows_of(stored.read(), "station_id", "value")
+
+
+def test_a_reloaded_archive_forgets_earlier_messages(spark, tmp_path):
+    day = ("2017-01-05", "PRCP")
+    loaded = observations(spark, [observation("A", *day, 5)])
+    withdrawal = message(1, 9, "A", *day, None, withdrawn=True)
+    assert apply(archive.load_archive(loaded, str(tmp_path)), withdrawal) == []
+    stored = archive.load_archive(loaded, str(tmp_path))
+    assert apply(stored, message(2, 0, "C", *day, 7)) == [("A", 5), ("C", 7)]
+    assert apply(stored, message(3, 0, "A", *day, 6)) == [("A", 6), ("C", 7)]
+
+
+def test_a_row_delivered_after_a_withdrawal_survives_unrelated_messages(spark, tmp_path):
+    day = ("2017-01-05", "PRCP")
+    stored = archive.load_archive(observations(spark, [observation("A", *day, 5)]), str(tmp_path))
+    apply(stored, message(1, 0, "A", *day, None, withdrawn=True))
+    archive.append_delivery(stored, observations(spark, [observation("A", *day, 6)]))
+    apply(stored, message(2, 1, "B", "2016-01-05", "PRCP", 1))
+    assert apply(stored, message(3, 2, "C", *day, 2)) == [("A", 6), ("B", 1), ("C", 2)]
+
+
+def test_a_correction_rewrites_under_a_hundredth_and_an_insert_nothing(spark, tmp_path):
+    rows = series("A", "2015-01-01", "PRCP", range(730))
+    stored = archive.load_archive(observations(spark, rows), str(tmp_path), buckets=12)
+
+    def rows_rewritten_by(change):
+        before = set(stored.read().inputFiles())
+        apply(stored, change)
+        return sum(spark.read.parquet(p).count() for p in before - set(stored.read().inputFiles()))
+
+    assert rows_rewritten_by(message(1, 0, "B", "2016-03-01", "PRCP", 1)) == 0
+    assert 0 < rows_rewritten_by(message(2, 0, "A", "2016-04-01", "PRCP", 1)) < len(rows) / 100
+
+
+def test_two_refreshes_in_a_row_equal_a_full_recomputation(spark, tmp_path):
+    rain = observations(spark, series("NZA", "2017-01-01", "PRCP", [10, 20]))
+    summary = summaries.store_rainfall_summary(rain, str(tmp_path))
+    for number, hours, day, value in [(1, 5, 1, 100), (2, 5, 2, 200), (3, 0, 1, 999)]:
+        feed = [message(number, hours, "NZA", f"2017-01-0{day}", "PRCP", value)]
+        summaries.refresh_rainfall_summary(summary, rain, frame(spark, feed, FEED_SCHEMA))
+    assert rows_of(summary.read()) == [("NZ", 2017, 2, 150.0, True)]
+
+
 def test_a_feed_job_stopped_between_its_two_commits_is_completed_by_a_rerun(
     spark, tiny, tmp_path, monkeypatch
 ):
