@@ -4,24 +4,29 @@ Where the result has a row per station rather than per pair, the stations at one
 first, so that many ids in one place cost no more than their own rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isohyet.functions.dates import year_month
+from isohyet.functions.sphere import chord_m
 from isohyet.joins import lookup_join
 from isohyet.operators.day_values import day_series
+from isohyet.spatial.cubes import SLACK_M, in_cubes_around, own_cube, with_cartesian
 from isohyet.spatial.distances import PAIR_IDS
 from isohyet.spatial.radius import pairs_within
 from isohyet.spatial.sites import SPOT, sites_at_spots
-from isohyet.workspace import materialize
+from isohyet.workspace import Scratch, materialize
 
 NEIGHBOUR_RADIUS_M = 20_000.0
 
 # Nearer neighbours weigh as much as one at this distance, so that no weight is infinite.
 LEAST_WEIGHING_DISTANCE_M = 100.0
 
+# Values are summarised in bins of a fraction of the tolerance; the outermost take all the rest.
+_BINS_PER_TOLERANCE, _OUTERMOST_BIN = 8, 128
+
 _SPOT_DAY = [*SPOT, "obs_date"]
 _OWN_SPOT = {"latitude_a": "latitude", "longitude_a": "longitude"}
 
@@ -36,14 +41,26 @@ def neighbour_correlation(
 
     The correlation is null if either series is constant.
     """
-    first, second = F.col("a.value"), F.col("b.value")
+    first, second = F.col("first"), F.col("second")
     both_vary = (F.min(first) < F.max(first)) & (F.min(second) < F.max(second))
     pearson = F.try_divide(F.covar_pop(first, second), F.stddev_pop(first) * F.stddev_pop(second))
-    months = _in_months(day_series(observations, "TMAX"), ["station_id"])
+    # Pairing whole months measures a distance once in thirty days. The days of a pair are unpacked
+    # inside the joining task, where the aggregation reduces them before any shuffle.
+    months = materialize(
+        day_series(observations, "TMAX")
+        .withColumn("record_days", F.count("*").over(Window.partitionBy("station_id")))
+        .where(F.col("record_days") >= min_days)
+        .groupBy("station_id", year_month("obs_date").alias("month"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("obs_date", "value"))).alias("days"))
+        .join(sites_at_spots(stations), "station_id")
+    )
     return (
-        _same_day_pairs(months.join(sites_at_spots(stations), "station_id"), radius_m)
+        pairs_within(months, months, radius_m, ["month"], tiled=True)
         .withColumnsRenamed(PAIR_IDS)
         .where(F.col("station_a") < F.col("station_b"))
+        .select("*", F.explode("days_a").alias("obs_date", "first"))
+        .withColumn("second", F.try_element_at("days_b", "obs_date"))
+        .where(second.isNotNull())
         .groupBy("station_a", "station_b")
         .agg(
             F.count("*").alias("n_days"),
@@ -64,27 +81,28 @@ def temperature_gap_fill(
 
     Only measured values serve as neighbours, never other estimates.
     """
-    days = _located_days(observations, stations)
     previous = F.lag("obs_date").over(Window.partitionBy("station_id").orderBy("obs_date"))
-    gaps = materialize(
-        days.withColumn("n_missing", F.datediff("obs_date", previous) - 1)
-        .where(F.col("n_missing").between(1, max_gap_days))
-        .withColumn("back", F.explode(F.sequence(F.lit(1), "n_missing")))
-        .select("station_id", *SPOT, F.date_sub("obs_date", "back").alias("obs_date"))
-    )
-    pooled = days.groupBy(*_SPOT_DAY).agg(F.sum("value").alias("total"), F.count("*").alias("n"))
     weight = F.pow(F.greatest("distance_m", F.lit(LEAST_WEIGHING_DISTANCE_M)), -2)
-    estimates = (
-        pairs_within(gaps.select(*_SPOT_DAY).distinct(), pooled, radius_m, ["obs_date"])
-        .withColumnsRenamed(_OWN_SPOT)
-        .groupBy(*_SPOT_DAY)
-        .agg(
-            (F.sum(weight * F.col("total_b")) / F.sum(weight * F.col("n_b"))).alias("estimate"),
-            F.sum("n_b").alias("n_neighbours"),
+    estimate = F.sum(weight * F.col("total_b")) / F.sum(weight * F.col("n_b"))
+    with Scratch() as scratch:
+        days = scratch.hold(_located_days(observations, stations))
+        gaps = scratch.hold(
+            days.withColumn("n_missing", F.datediff("obs_date", previous) - 1)
+            .where(F.col("n_missing").between(1, max_gap_days))
+            .withColumn("back", F.explode(F.sequence(F.lit(1), "n_missing")))
+            .select("station_id", *SPOT, F.date_sub("obs_date", "back").alias("obs_date"))
         )
-    )
-    filled = lookup_join(gaps, estimates, _SPOT_DAY, "inner")
-    return filled.select("station_id", "obs_date", "estimate", "n_neighbours")
+        totals = (F.sum("value").alias("total"), F.count("*").alias("n"))
+        pooled = scratch.replace(days, days.groupBy(*_SPOT_DAY).agg(*totals))
+        missing = gaps.select(*_SPOT_DAY).distinct()
+        estimates = (
+            pairs_within(missing, pooled, radius_m, ["obs_date"], tiled=True)
+            .withColumnsRenamed(_OWN_SPOT)
+            .groupBy(*_SPOT_DAY)
+            .agg(estimate.alias("estimate"), F.sum("n_b").alias("n_neighbours"))
+        )
+        filled = lookup_join(gaps, estimates, _SPOT_DAY, "inner")
+        return materialize(filled.select("station_id", "obs_date", "estimate", "n_neighbours"))
 
 
 def neighbour_temperature_check(
@@ -96,11 +114,10 @@ def neighbour_temperature_check(
 ) -> DataFrame:
     """The day values that differ by more than ``tolerance`` from the median of their neighbours.
 
-    That takes half of the neighbours to be off by as much on one side, which plain counts can
-    show. Medians are then computed, exactly, only for the few days that pass this test.
+    That takes half of the neighbours to be off by as much on one side. Counts per area rule this
+    out for most values without pairing any stations. Only the rest are paired, in tiles, and get
+    their exact medians.
     """
-    days = _located_days(observations, stations)
-    suspects = materialize(_suspect_spot_days(days, radius_m, tolerance, min_neighbours))
 
     def without_own_value(position: str) -> Column:
         """Taking the station's own value out moves every later value forward by one."""
@@ -108,43 +125,56 @@ def neighbour_temperature_check(
         return F.when(found < F.col("value"), found).otherwise(F.col(f"after_{position}"))
 
     median = (without_own_value("lower") + without_own_value("upper")) / 2
-    return (
-        days.join(materialize(_middle_values(suspects, days, radius_m)), _SPOT_DAY)
-        .select(
-            "station_id",
-            "obs_date",
-            F.col("value").alias("tmax"),
-            median.alias("neighbour_median"),
-            "n_neighbours",
+    with Scratch() as scratch:
+        days = scratch.hold(_located_days(observations, stations))
+        suspects = scratch.hold(_suspect_spot_days(days, radius_m, tolerance, min_neighbours))
+        middles = scratch.hold(_middle_values(suspects, days, radius_m))
+        return materialize(
+            days.join(middles.where(F.col("n_neighbours") >= min_neighbours), _SPOT_DAY)
+            .withColumns({"tmax": F.col("value"), "neighbour_median": median})
+            .where(F.abs(F.col("tmax") - F.col("neighbour_median")) > tolerance)
+            .select("station_id", "obs_date", "tmax", "neighbour_median", "n_neighbours")
         )
-        .where(F.abs(F.col("tmax") - F.col("neighbour_median")) > tolerance)
-    )
 
 
 def _suspect_spot_days(
     days: DataFrame, radius_m: float, tolerance: float, min_neighbours: int
 ) -> DataFrame:
-    """The spots and dates at which half of the neighbours may be beyond the tolerance."""
-
-    def n_beyond(difference: Column) -> Column:
-        return F.sum(F.when(difference >= tolerance, F.col("n_others")))
+    """The spots and dates at which half of the neighbours may be beyond the tolerance.
 
-    pooled = days.groupBy(*_SPOT_DAY).agg(
-        F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("n")
+    A histogram of all values in reach of a large cube tells how many can be that far off, at most.
+    The values in a cube so small that all are neighbours tell how many it would take, at least.
+    """
+    points, value = with_cartesian(days), F.col("value")
+    reach = radius_m + SLACK_M
+    large, small = 3 * reach, max(chord_m(radius_m) / 2, 1e-4)
+    scaled = value / (tolerance / _BINS_PER_TOLERANCE or 1.0)
+    value_bin = F.floor(F.least(F.greatest(scaled, F.lit(-_OUTERMOST_BIN)), F.lit(_OUTERMOST_BIN)))
+    histograms = (
+        in_cubes_around(points, reach, large)
+        .groupBy("cube", "obs_date", value_bin)
+        .agg(F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("n"))
+        .groupBy("cube", "obs_date")
+        .agg(F.collect_list(F.struct("low", "high", "n")).alias("bins"))
     )
-    n_warmer = n_beyond(F.col("b.high") - F.col("a.low"))
-    n_colder = n_beyond(F.col("a.high") - F.col("b.low"))
-    same_spot = F.struct("latitude_a", "longitude_a") == F.struct("latitude_b", "longitude_b")
-    return (
-        _same_day_pairs(_in_months(pooled, SPOT), radius_m)
-        .withColumn("n_others", F.col("b.n") - same_spot.cast("int"))
-        .where(F.col("n_others") > 0)
-        .withColumnsRenamed(_OWN_SPOT)
-        .groupBy(*_SPOT_DAY)
-        .agg(F.greatest(n_warmer, n_colder).alias("n_off"), F.sum("n_others").alias("n_others"))
-        .where(F.col("n_others").between(min_neighbours, 2 * F.col("n_off")))
-        .select(*_SPOT_DAY)
+    placed = points.select(
+        *_SPOT_DAY, value, own_cube(large).alias("cube"), own_cube(small).alias("cell")
     )
+    crowds = placed.groupBy("cell", "obs_date").agg((F.count("*") - 1).alias("n_close"))
+
+    def n_where(is_off: Callable[[Column], Column]) -> Column:
+        return F.aggregate(F.filter("bins", is_off).n, F.lit(0).cast("long"), lambda a, b: a + b)
+
+    n_warmer = n_where(lambda values: values.high - value >= tolerance)
+    n_colder = n_where(lambda values: value - values.low >= tolerance)
+    doubtful = (
+        lookup_join(placed, histograms, ["cube", "obs_date"], "inner")
+        .select(*_SPOT_DAY, "cell", F.greatest(n_warmer, n_colder).alias("n_off"))
+        .where(2 * F.col("n_off") >= max(min_neighbours, 1))
+    )
+    outnumbered = lookup_join(doubtful, crowds.where("n_close > 2"), ["cell", "obs_date"])
+    suspects = outnumbered.where(2 * F.col("n_off") >= F.coalesce("n_close", F.lit(0)))
+    return suspects.select(*_SPOT_DAY).distinct()
 
 
 def _middle_values(suspects: DataFrame, days: DataFrame, radius_m: float) -> DataFrame:
@@ -154,7 +184,7 @@ def _middle_values(suspects: DataFrame, days: DataFrame, radius_m: float) -> Dat
     positions = {"lower": F.floor((n_neighbours + 1) / 2), "upper": F.floor(n_neighbours / 2) + 1}
     positions |= {f"after_{name}": position + 1 for name, position in positions.items()}
     return (
-        pairs_within(suspects, days, radius_m, ["obs_date"])
+        pairs_within(suspects, days, radius_m, ["obs_date"], tiled=True)
         .withColumnsRenamed(_OWN_SPOT)
         .groupBy(*_SPOT_DAY, "value_b")
         .agg(F.count("*").alias("n"))
@@ -171,30 +201,4 @@ def _middle_values(suspects: DataFrame, days: DataFrame, radius_m: float) -> Dat
 
 
 def _located_days(observations: DataFrame, stations: DataFrame) -> DataFrame:
-    days = day_series(observations, "TMAX")
-    return materialize(days.join(sites_at_spots(stations), "station_id"))
-
-
-def _in_months(days: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pack a key's rows, one per date, into a map of at most 31 ``days`` per ``month``."""
-    measures = [name for name in days.columns if name not in (*keys, "obs_date")]
-    entries = F.collect_list(F.struct("obs_date", F.struct(*measures)))
-    return days.groupBy(*keys, year_month("obs_date").alias("month")).agg(
-        F.map_from_entries(entries).alias("days")
-    )
-
-
-def _same_day_pairs(months: DataFrame, radius_m: float) -> DataFrame:
-    """The measures ``a`` and ``b`` of nearby rows on each common date, self-pairs included.
-
-    Pairing whole months measures a distance once in thirty days, and the days of a pair are
-    unpacked inside the joining task, where the next aggregation reduces them before any shuffle.
-    """
-    months = materialize(months)
-    return (
-        pairs_within(months, months, radius_m, ["month"], tiled=True)
-        .select("*", F.explode("days_a").alias("obs_date", "a"))
-        .withColumn("b", F.try_element_at("days_b", "obs_date"))
-        .where(F.col("b").isNotNull())
-        .drop("days_a", "days_b")
-    )
+    return day_series(observations, "TMAX").join(sites_at_spots(stations), "station_id")
