@@ -10,6 +10,7 @@ from isohyet.operators.day_values import COMPLETE_MONTH_DAYS, station_days
 from isohyet.schema import CLIMATE_ELEMENTS
 from isohyet.workspace import materialize
 
+_MAX_ITERATIONS = 1000
 _COLUMNS = [element.lower() for element in CLIMATE_ELEMENTS]
 MEASURES = [f"mean_{column}" for column in _COLUMNS]
 
@@ -42,9 +43,11 @@ def cluster_climates(climates: DataFrame, n_types: int, seed: int = 0) -> DataFr
     if None in means:
         return climates.withColumn("climate_type", F.lit(None).cast("int"))
     scores = list(map(_standardised, map(F.col, MEASURES), means, deviations))
-    model = KMeans(k=n_types, seed=seed, maxIter=50, tol=0.01).fit(
+    model = KMeans(k=n_types, seed=seed, maxIter=_MAX_ITERATIONS, tol=0.01).fit(
         climates.select(feature_vector(scores))
     )
+    if model.summary.numIter >= _MAX_ITERATIONS:
+        raise RuntimeError(f"k-means did not converge in {_MAX_ITERATIONS} iterations")
     centres = sorted(centre.tolist() for centre in model.clusterCenters())
     distances = F.array(
         *(sum((score - c) ** 2 for score, c in zip(scores, centre)) for centre in centres)

@@ -21,7 +21,7 @@ from isohyet.schema import TEMPERATURE_ELEMENTS
 from isohyet.spatial.cubes import centre_of_points, own_cube, with_cartesian
 from isohyet.spatial.radius import pairs_within
 from isohyet.spatial.sites import station_sites
-from isohyet.workspace import materialize
+from isohyet.workspace import Scratch, materialize
 
 _SERIES = ("station_id", "element")
 _MONTH = (*_SERIES, "obs_year", "obs_month", "mean_value")
@@ -55,23 +55,31 @@ def homogenize_temperatures(
     """
     region = own_cube(test.radius_m / _REGIONS_PER_RADIUS)
     sites = with_cartesian(station_sites(stations)).withColumn("region", region)
-    located = materialize(
-        monthly_anomalies(observations, TEMPERATURE_ELEMENTS)
-        .withColumn("month", F.col("obs_year") * 12 + F.col("obs_month"))
-        .join(sites, "station_id", "left")
-    )
-    links = materialize(_region_links(located.dropna(subset=["region", "anomaly"]), test.radius_m))
-    months = _compared(located, links, test.min_neighbours)
+    adjusted = (F.col("mean_value") + F.col("adjustment")).alias("adjusted_value")
+    with Scratch() as scratch:
+        located = scratch.hold(
+            monthly_anomalies(observations, TEMPERATURE_ELEMENTS)
+            .withColumn("month", F.col("obs_year") * 12 + F.col("obs_month"))
+            .join(sites, "station_id", "left")
+        )
+        levelled = _levelled(_segmented(scratch, located, test))
+        columns = (*_MONTH, "n_neighbours", "segment", "adjustment", adjusted)
+        return materialize(levelled.select(*columns))
+
+
+def _segmented(scratch: Scratch, located: DataFrame, test: BreakTest) -> DataFrame:
+    """Split the series at their strongest steps, pass after pass, until none has a break left."""
+    links = scratch.hold(_region_links(located.dropna(subset=["region", "anomaly"]), test.radius_m))
+    months, split = _compared(located, links, test.min_neighbours), located
     while True:
-        tested = materialize(_with_strongest_step(months, test))
+        tested = scratch.replace(split, _with_strongest_step(months, test))
         if tested.dropna(subset="step_month").isEmpty():
-            break
-        split = materialize(_levelled(_split_at_own_steps(tested, links)))
+            return tested
+        split = scratch.hold(_levelled(_split_at_own_steps(tested, links)))
         if split.where("breaks").isEmpty():
-            break
+            return tested
+        scratch.release(tested)
         months = _against_adjusted_neighbours(split, links).select(*months.columns)
-    adjusted = (F.col("mean_value") + F.col("adjustment")).alias("adjusted_value")
-    return _levelled(tested).select(*_MONTH, "n_neighbours", "segment", "adjustment", adjusted)
 
 
 def _region_links(points: DataFrame, radius_m: float) -> DataFrame:

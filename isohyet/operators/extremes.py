@@ -20,6 +20,7 @@ from isohyet.functions.readings import (
 from isohyet.operators.day_values import day_series
 from isohyet.operators.stations import station_attribute
 from isohyet.schema import CORE_ELEMENTS, WET_DAY_PRCP
+from isohyet.workspace import materialize
 
 EULER_GAMMA = 0.5772156649
 
@@ -29,13 +30,18 @@ def country_record_extremes(
 ) -> DataFrame:
     """Each country's most extreme unflagged value of each element, with its station and day.
 
-    The earliest day wins a tie, and then the least station id.
+    The earliest day wins a tie, and then the least station id. One scan finds the records and a
+    second the rows that equal them, so only those few are ever sorted.
     """
-    candidate = F.struct(-severity(F.col("value")), "obs_date", "station_id", "value")
+    record = ["country_code", "element", "severity"]
+    trusted = observations.where(is_measurement_of(elements) & is_unflagged()).withColumns(
+        {"country_code": country_code(), "severity": severity(F.col("value"))}
+    )
+    extremes = trusted.groupBy("country_code", "element").agg(F.max("severity").alias("severity"))
     records = (
-        observations.where(is_measurement_of(elements) & is_unflagged())
-        .groupBy(country_code(), "element")
-        .agg(F.min(candidate).alias("record"))
+        trusted.join(materialize(extremes), record, "semi")
+        .groupBy("country_code", "element")
+        .agg(F.min(F.struct("obs_date", "station_id", "value")).alias("record"))
         .select(
             "country_code",
             "element",

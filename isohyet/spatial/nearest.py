@@ -33,7 +33,7 @@ from isohyet.spatial.cubes import (
 )
 from isohyet.spatial.distances import as_side, with_distance
 from isohyet.spatial.sites import SPOT, first_at_each_spot, sites_at_spots
-from isohyet.workspace import materialize
+from isohyet.workspace import Scratch, materialize
 
 # A cube with more targets is crowded. Such cubes are opened until, together, they add no more
 # than this many candidates per query.
@@ -155,12 +155,14 @@ def _uncrowded(
     cubes = cube_summaries(points, on)
     if not too_costly(lookup_join(visits, cubes, cube, "inner")):
         return visits
-    cubes = materialize(cubes)
-    boxed = materialize(_within_reach(visits.join(cubes, cube), query, k))
-    while too_costly(boxed):
-        opened = _smaller_cubes(boxed.where(crowded), query).join(cubes, cube)
-        boxed = materialize(_within_reach(boxed.where(~crowded).unionByName(opened), query, k))
-    return boxed
+    with Scratch() as scratch:
+        cubes = scratch.hold(cubes)
+        boxed = scratch.hold(_within_reach(visits.join(cubes, cube), query, k))
+        while too_costly(boxed):
+            opened = _smaller_cubes(boxed.where(crowded), query).join(cubes, cube)
+            refined = _within_reach(boxed.where(~crowded).unionByName(opened), query, k)
+            boxed = scratch.replace(boxed, refined)
+        return materialize(boxed)
 
 
 def _within_reach(visits: DataFrame, query: Sequence[str], k: int) -> DataFrame:

@@ -19,7 +19,7 @@ from isohyet.operators.rows import combine_extracts
 from isohyet.spatial.cubes import SLACK_M, in_cubes_around, own_cube, with_cartesian
 from isohyet.spatial.radius import pairs_within
 from isohyet.spatial.sites import SPOT, station_sites
-from isohyet.workspace import materialize
+from isohyet.workspace import Scratch, materialize
 
 # The most sites that one tile takes in a pass. Up to 1000, Spark picks them before the shuffle.
 SITES_PER_TILE = 1000
@@ -46,12 +46,13 @@ def thin_stations(
     )
     kept = [sites.limit(0)]
     undecided = sites
-    while n_undecided := undecided.count():
-        side = _tile_side(n_undecided, spacing_m, sites_per_tile)
-        kept.append(materialize(_decide_in_tiles(undecided, spacing_m, side, sites_per_tile)))
-        covered = pairs_within(kept[-1], undecided, spacing_m)
-        decided = covered.select(F.col("station_id_b").alias("station_id"))
-        undecided = materialize(undecided.join(decided, "station_id", "left_anti"))
+    with Scratch() as scratch:
+        while n_undecided := undecided.count():
+            side = _tile_side(n_undecided, spacing_m, sites_per_tile)
+            kept.append(materialize(_decide_in_tiles(undecided, spacing_m, side, sites_per_tile)))
+            covered = pairs_within(kept[-1], undecided, spacing_m)
+            decided = covered.select(F.col("station_id_b").alias("station_id"))
+            undecided = scratch.replace(undecided, undecided.join(decided, "station_id", "anti"))
 
     best = F.min(F.struct(-F.col("record_years_a"), "station_id_a")).station_id_a
     return (

@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from isohyet.sources.filesystem import temporary_folder
-from isohyet.workspace import materialize, shared_folder
+from isohyet.workspace import Scratch, materialize, shared_folder
 
 
 def session_without_a_folder(master):
@@ -41,3 +41,17 @@ def test_a_temporary_folder_takes_nothing_else_with_it(spark, tmp_path):
     with temporary_folder(spark, str(tmp_path)) as folder:
         Path(folder, "scratch").write_text("goes")
     assert [path.name for path in tmp_path.iterdir()] == ["neighbour"]
+
+
+def test_scratch_tables_go_and_nothing_else_does(spark):
+    def files_of(table):
+        return [Path(path.removeprefix("file://")) for path in table.inputFiles()]
+
+    foreign = materialize(spark.range(3))
+    with Scratch() as scratch:
+        first = scratch.replace(foreign, foreign.where("id > 0"))
+        second = scratch.replace(first, first.where("id > 1"))
+        assert not any(path.exists() for path in files_of(first))
+        result = materialize(second)
+    assert not any(path.exists() for path in files_of(second))
+    assert (foreign.count(), result.count()) == (3, 1)
