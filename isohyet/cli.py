@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isohyet.jobs import archive, exports
 from isohyet.jobs.conversion import convert_archive
+from isohyet.jobs.quality_control import control_quality
 from isohyet.jobs.study import run_study
 from isohyet.jobs.validation import validate_delivery
 from isohyet.plans import STUDY_COUNTRY, STUDY_YEAR
@@ -14,7 +15,7 @@ from isohyet.plans.catalog import all_reports
 from isohyet.session import build_session
 from isohyet.sources.archive_folder import ArchiveFolder, archive_sizes
 from isohyet.sources.csv_files import write_csv
-from isohyet.sources.daily import read_daily_lines
+from isohyet.sources.daily import account_for_files, read_daily_lines
 from isohyet.sources.stored_table import StoredTable
 from isohyet.sources.tables import Tables
 from isohyet.streaming import conditions, landing, monitoring
@@ -24,6 +25,7 @@ Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 _FOLDERS = {
     "archive": "folder with daily/, stations, inventory, countries and states",
+    "folder": "folder of observation files",
     "tables": "folder of Parquet tables",
     "stored": "folder of the stored archive",
     "output": "folder for the results",
@@ -39,6 +41,7 @@ _STREAMS = {
     "delays": (monitoring.start_delay_monitor, []),
     "sessions": (monitoring.start_reporting_sessions, []),
 }
+_BUCKETED = ("latest-readings", "temperature-range", "sessions")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -64,6 +67,9 @@ def _parser() -> ArgumentParser:
             command.add_argument("name", choices=names, metavar="name", help=", ".join(names))
         for folder in folders:
             command.add_argument(folder, help=_FOLDERS[folder])
+        if "archive" in folders and run is not _sizes:
+            spread = "deal the lines out to all tasks; pays for a few very large gzip files"
+            command.add_argument("--spread", action="store_true", help=spread)
         return command
 
     report = add("report", _report, "tables", names=list(all_reports()))
@@ -78,14 +84,18 @@ def _parser() -> ArgumentParser:
     temperatures.add_argument("--country", default=STUDY_COUNTRY)
     temperatures.add_argument("--overwrite", action="store_true")
     add("sizes", _sizes, "archive")
+    add("files", _files, "folder")
     add("convert", _convert, "archive", "tables")
     add("validate", _validate, "archive", "output")
-    add("load", _load, "archive", "stored")
+    add("quality-control", _quality_control, "tables", "output")
+    load = add("load", _load, "archive", "stored")
+    load.add_argument("--buckets", type=int, help="partitions per month; by default, by size")
     add("append", _append, "archive", "stored")
     add("apply-feed", _apply_feed, "tables", "stored")
     follow = add("follow", _follow, "tables", "output", names=list(_STREAMS))
     follow.add_argument("--interval", help='keep running, with a batch every "1 minute" or so')
     follow.add_argument("--files-per-batch", type=int)
+    follow.add_argument("--buckets", type=int, help=f"for a new table of {', '.join(_BUCKETED)}")
     return parser
 
 
@@ -103,18 +113,22 @@ def _report(spark: SparkSession, options: Namespace) -> DataFrame | None:
 
 def _study(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run, or resume, the whole study of an archive."""
-    return run_study(spark, options.archive, options.output, options.country, options.year)
+    return run_study(
+        spark, options.archive, options.output, options.country, options.year, options.spread
+    )
 
 
 def _export_rainfall(spark: SparkSession, options: Namespace) -> DataFrame:
     """Save mean precipitation by country and year as CSV."""
-    return exports.export_rainfall(spark, options.archive, options.output, options.overwrite)
+    return exports.export_rainfall(
+        spark, options.archive, options.output, options.overwrite, options.spread
+    )
 
 
 def _export_temperatures(spark: SparkSession, options: Namespace) -> DataFrame:
     """Save one country's maximum and minimum temperatures as CSV."""
     return exports.export_temperatures(
-        spark, options.archive, options.output, options.country, options.overwrite
+        spark, options.archive, options.output, options.country, options.overwrite, options.spread
     )
 
 
@@ -123,25 +137,38 @@ def _sizes(spark: SparkSession, options: Namespace) -> DataFrame:
     return archive_sizes(spark, options.archive, by="scope").orderBy("dataset", "scope")
 
 
+def _files(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Read every observation file in a folder and show what each holds."""
+    return account_for_files(spark, options.folder).orderBy("file_name")
+
+
 def _convert(spark: SparkSession, options: Namespace) -> None:
     """Turn the text files into the Parquet tables that reports read."""
-    convert_archive(spark, options.archive, options.tables)
+    convert_archive(spark, options.archive, options.tables, options.spread)
 
 
 def _validate(spark: SparkSession, options: Namespace) -> DataFrame:
     """Store the sound lines of a delivery and quarantine the others."""
-    lines = read_daily_lines(spark, ArchiveFolder(spark, options.archive).daily_folder, spread=True)
+    folder = ArchiveFolder(spark, options.archive).daily_folder
+    lines = read_daily_lines(spark, folder, options.spread)
     return validate_delivery(lines, options.output).quarantine.groupBy("reason").count()
 
 
+def _quality_control(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Store the core observations that make physical sense and quarantine the others."""
+    verdict = control_quality(Tables(spark, options.tables).daily(), options.output)
+    return verdict.quarantine.groupBy("reason").count()
+
+
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Make the yearly files the stored archive."""
-    archive.load_archive(ArchiveFolder(spark, options.archive).daily(), options.stored)
+    observations = ArchiveFolder(spark, options.archive, options.spread).daily()
+    archive.load_archive(observations, options.stored, options.buckets)
 
 
 def _append(spark: SparkSession, options: Namespace) -> DataFrame:
     """Add to the stored archive what it lacks of a delivery."""
-    delivery = ArchiveFolder(spark, options.archive).daily()
+    delivery = ArchiveFolder(spark, options.archive, options.spread).daily()
     return archive.append_delivery(StoredTable(spark, options.stored), delivery).orderBy("obs_year")
 
 
@@ -156,4 +183,7 @@ def _follow(spark: SparkSession, options: Namespace) -> DataFrame:
     start, lookups = _STREAMS[options.name]
     feed = read_feed(spark, tables.path("daily_feed"), options.files_per_batch)
     inputs = [feed, *(read(tables) for read in lookups)]
-    return start(*inputs, options.output, options.interval).finish()
+    if options.buckets and options.name not in _BUCKETED:
+        raise SystemExit(f"the table of {options.name} has no buckets")
+    layout = {"buckets": options.buckets} if options.buckets else {}
+    return start(*inputs, options.output, options.interval, **layout).finish()

@@ -15,7 +15,7 @@ ELEMENT_PATTERN = "[A-Z0-9]{4}"
 
 
 class Verdict(NamedTuple):
-    """The two stored halves of a delivery."""
+    """The two stored halves of what was checked."""
 
     accepted: DataFrame
     quarantine: DataFrame

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from isohyet.jobs.quality_control import control_quality
 from isohyet.jobs.validation import validate_delivery
 from isohyet.operators import audits, quality
 from isohyet.sources.tables import Tables
@@ -14,6 +15,12 @@ def daily_lines_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate_delivery(lines, new_folder(spark, "delivery")).quarantine
 
 
+def archive_quality_control(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the core observations that make physical sense, and return the quarantined ones."""
+    observations = Tables(spark, tables_dir).daily()
+    return control_quality(observations, new_folder(spark, "controlled")).quarantine
+
+
 def station_metadata_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's problems across the station, inventory, country and state tables."""
     tables = Tables(spark, tables_dir)

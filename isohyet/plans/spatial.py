@@ -5,7 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from isohyet.operators.stations import stations_in_country
 from isohyet.plans import STUDY_COUNTRY
 from isohyet.sources.tables import Tables
-from isohyet.spatial import closest, distances, groups, nearest, neighbours, radius, thinning
+from isohyet.spatial import (
+    closest,
+    distances,
+    groups,
+    nearest,
+    neighbours,
+    radius,
+    splicing,
+    thinning,
+)
 
 
 def country_distance_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,6 +60,12 @@ def station_site_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.station_site_groups(Tables(spark, tables_dir).stations(), link_m=1000.0)
 
 
+def merged_site_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One long daily series per place and core element, spliced from the place's stations."""
+    tables = Tables(spark, tables_dir)
+    return splicing.merged_site_records(tables.daily(), tables.stations(), link_m=1000.0)
+
+
 def station_thinning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The network thinned to stations more than ten kilometres apart, long records first."""
     tables = Tables(spark, tables_dir)
