@@ -78,6 +78,7 @@ def solve_kriging(
     nugget: float,
     sill: float,
     range_m: float,
+    slope: float,
     earth_radius_m: float,
 ) -> pd.DataFrame:
     """The ordinary-kriging ``estimate`` and ``variance`` at a batch of nodes.
@@ -85,14 +86,14 @@ def solve_kriging(
     A node's ``blocks`` are laid end to end as latitude, longitude, gauges and value. Nodes with
     equally many blocks are solved together.
     """
-    scale = (nugget + sill) or 1.0
+    scale = (nugget + sill + slope * earth_radius_m) or 1.0
     nodes = _unit_vectors(latitude.to_numpy(), longitude.to_numpy())
     sizes = blocks.map(len).to_numpy() // 4
     estimate, variance = np.empty((2, len(blocks)))
 
     def covariance(first: np.ndarray, second: np.ndarray) -> np.ndarray:
         chord = np.sqrt((2 - 2 * first @ second.mT).clip(min=0)) * earth_radius_m
-        return sill / scale * np.exp(-chord / range_m)
+        return (sill * np.exp(-chord / range_m) - slope * chord) / scale
 
     for size in np.unique(sizes):
         rows = sizes == size
@@ -107,7 +108,7 @@ def solve_kriging(
         target[:, :-1] = covariance(points, nodes[rows, None])[..., 0]
         solution = np.linalg.solve(system, target[..., None])[..., 0]
         estimate[rows] = (solution[:, :-1] * value).sum(axis=1)
-        variance[rows] = (nugget + sill) * (1 - (solution * target).sum(axis=1))
+        variance[rows] = nugget + sill - scale * (solution * target).sum(axis=1)
     return pd.DataFrame({"estimate": estimate, "variance": variance.clip(min=0)})
 
 

@@ -1,13 +1,15 @@
 """Monthly precipitation on a regular grid, with its uncertainty, by ordinary kriging.
 
-Gauges are first averaged in *blocks*, cubes a third of the search radius wide. Every gauge in
-range then counts towards a grid node, yet the node's system of equations has a size that geometry
-bounds (some fifty blocks), however many gauges stand in one place.
+Gauges are first averaged in *blocks*, cubes an eighth of a grid step wide. Seen from a grid node,
+far blocks are merged into cubes that grow with their distance. Every gauge in range then counts,
+yet geometry bounds the node's system of equations, however fine the grid or crowded the gauges.
 
-One covariance serves all months and climates. The standard error therefore says how well a node is
-covered by gauges; it is too large in deserts and too small in the wet tropics.
+Rain varies more where more of it falls. So it is the square roots of the totals that are kriged,
+and the standard error grows with the estimate when they are squared again. Downpours in dry places
+are more common than that model expects, so the error is then calibrated on the gauges themselves.
 """
 
+import math
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -18,23 +20,32 @@ from isohyet.functions.dates import days_in_month
 from isohyet.functions.sphere import EARTH_RADIUS_M
 from isohyet.kernels import solve_kriging
 from isohyet.operators.day_values import monthly_means
-from isohyet.spatial.cubes import centre_of_points, own_cube, with_cartesian
+from isohyet.spatial.cubes import AXES, centre_of_points, own_cube, with_cartesian
 from isohyet.spatial.radius import pairs_within
 from isohyet.spatial.sites import SPOT, station_sites
 from isohyet.workspace import materialize
 
 _MONTH = ("obs_year", "obs_month")
-_BLOCKS_PER_RADIUS = 3
+_BLOCKS_PER_STEP = 8
+# A merged cube is at most this share of its distance from the node wide.
+_CUBE_PER_DISTANCE = 0.5
 _LAG_BINS = 16
+# Fewer errors than this say too little to correct the model by.
+_LEAST_TRIALS = 30
 
 
 @dataclass(frozen=True)
 class Variogram:
-    """The covariance ``sill * exp(-distance / range_m)``, and each gauge's own noise."""
+    """The covariance ``sill * exp(-distance / range_m)``, and each gauge's own noise.
+
+    Differences that show no sign of levelling off have no sill and an infinite range. Their
+    semivariance grows by ``slope`` per metre instead.
+    """
 
     nugget: float
-    sill: float
-    range_m: float
+    sill: float = 0.0
+    range_m: float = math.inf
+    slope: float = 0.0
 
 
 def kriged_rainfall_grid(
@@ -54,9 +65,27 @@ def kriged_rainfall_grid(
         .join(station_sites(stations), "station_id")
         .select(*_MONTH, *SPOT, total.alias("value"))
     )
-    blocks = materialize(gauge_blocks(gauges, radius_m))
+    block_m = math.radians(step_degrees) * EARTH_RADIUS_M / _BLOCKS_PER_STEP
     nodes = grid_nodes(observations.sparkSession, step_degrees)
-    return krige(blocks, nodes, fit_variogram(blocks, radius_m), radius_m)
+    return interpolate_totals(gauges, nodes, block_m, radius_m)
+
+
+def interpolate_totals(
+    gauges: DataFrame, nodes: DataFrame, block_m: float, radius_m: float
+) -> DataFrame:
+    """Krige the roots of the gauges' ``value``, and give the mean and deviation of the square.
+
+    Each block is also estimated from the others. A straight line through those squared errors
+    turns the model's variance into the one that is reported.
+    """
+    blocks = materialize(gauge_blocks(gauges.withColumn("value", F.sqrt("value")), block_m))
+    variogram = fit_variogram(blocks, radius_m)
+    others = pairs_within(blocks, blocks, radius_m, _MONTH, tiled=True).where("block_a != block_b")
+    trials = _squared(_solve(others, variogram)).join(blocks, [*_MONTH, *SPOT])
+    floor, factor = _error_line(trials.withColumn("error", F.expr("estimate - value * value")))
+    calibrated = F.sqrt(floor + factor * F.col("standard_error") ** 2)
+    totals = _squared(krige(blocks, nodes, variogram, radius_m))
+    return totals.withColumn("standard_error", calibrated)
 
 
 def grid_nodes(spark: SparkSession, step_degrees: float) -> DataFrame:
@@ -71,17 +100,22 @@ def grid_nodes(spark: SparkSession, step_degrees: float) -> DataFrame:
     )
 
 
-def gauge_blocks(gauges: DataFrame, radius_m: float) -> DataFrame:
-    """Per month and block: the centre, number, mean ``value`` and ``variance`` of its gauges."""
+def gauge_blocks(gauges: DataFrame, block_m: float) -> DataFrame:
+    """Per month and block: the centre, number, mean ``value`` and ``variance`` of its gauges.
+
+    ``spacing_m`` is the typical distance between two of them.
+    """
     return (
         with_cartesian(gauges)
-        .groupBy(*_MONTH, own_cube(radius_m / _BLOCKS_PER_RADIUS).alias("block"))
+        .groupBy(*_MONTH, own_cube(block_m).alias("block"))
         .agg(
             *centre_of_points(),
             F.count("*").alias("n_gauges"),
             F.var_samp("value").alias("variance"),
+            F.sqrt(2 * sum(map(F.var_samp, AXES))).alias("spacing_m"),
             F.avg("value").alias("value"),
         )
+        .withColumn("side_m", F.lit(float(block_m)))
     )
 
 
@@ -89,22 +123,30 @@ def fit_variogram(blocks: DataFrame, radius_m: float) -> Variogram:
     """Fit the covariance to how much blocks of one month differ by distance, over all months.
 
     Spark reduces the pairs to a few distance bins. For each trial range, nugget and sill then
-    follow from those by weighted least squares, and the best fitting range wins.
+    follow from those by weighted least squares, and the best fitting range wins. The trials end with
+    the limit of an infinite range, a straight line, so the fit never rests on a bound.
     """
     bins = np.array(_semivariances(blocks, radius_m).collect(), dtype=float).reshape(-1, 4)
     distance, noise_share, semivariance, n_pairs = bins.T
     weight = np.sqrt(n_pairs)
 
     def fit(range_m: float) -> tuple[float, Variogram]:
-        design = np.column_stack([noise_share, 1 - np.exp(-distance / range_m)]) * weight[:, None]
+        linear = math.isinf(range_m)
+        rise = distance / radius_m if linear else 1 - np.exp(-distance / range_m)
+        design = np.column_stack([noise_share, rise]) * weight[:, None]
         parts = np.linalg.lstsq(design, semivariance * weight)[0]
         if (parts < 0).any():
             parts = np.linalg.lstsq(design * (parts > 0), semivariance * weight)[0].clip(min=0)
         misfit = float(np.linalg.norm(design @ parts - semivariance * weight))
-        return misfit, Variogram(*parts.tolist(), range_m)
+        nugget, scale = parts.tolist()
+        if linear:
+            return misfit, Variogram(nugget, slope=scale / radius_m)
+        return misfit, Variogram(nugget, scale, range_m)
 
-    ranges = np.geomspace(radius_m / 20, radius_m * 5, 40).tolist()
-    return min(map(fit, ranges), key=lambda trial: trial[0])[1]
+    # At the last of these ranges the curve is within a thousandth of the straight line.
+    ranges = np.geomspace(radius_m / 1000, radius_m * 1000, 121).tolist()
+    best = min(map(fit, ranges), key=lambda trial: trial[0])[1]
+    return fit(math.inf)[1] if best.range_m == ranges[-1] else best
 
 
 def krige(blocks: DataFrame, nodes: DataFrame, variogram: Variogram, radius_m: float) -> DataFrame:
@@ -112,18 +154,47 @@ def krige(blocks: DataFrame, nodes: DataFrame, variogram: Variogram, radius_m: f
 
     The standard error is that of a gauge placed at the node, so it includes the nugget.
     """
+    return _solve(pairs_within(blocks, nodes, radius_m), variogram)
+
+
+def _squared(roots: DataFrame) -> DataFrame:
+    root, variance = F.col("estimate"), F.col("standard_error") ** 2
+    deviation = F.sqrt(4 * root**2 * variance + 2 * variance**2)
+    return roots.withColumns({"estimate": root**2 + variance, "standard_error": deviation})
+
+
+def _error_line(trials: DataFrame) -> tuple[float, float]:
+    """Intercept and slope, neither negative, of the squared ``error`` over the model's variance.
+
+    The line runs through the means of the drier and the wetter half. Least squares would follow
+    the few wettest gauges. Spark reduces the trials to four bins per doubling of the variance.
+    """
+    found, expected = F.col("error") ** 2, F.col("standard_error") ** 2
+    bins = trials.groupBy(F.floor(4 * F.log2(expected + 1e-9)))
+    sums = bins.agg(F.count("*"), F.sum(expected), F.sum(found)).collect()
+    sums = np.array(sorted(sums), dtype=float).reshape(-1, 4)[:, 1:]
+    is_dry = sums[:, 0].cumsum() <= sums[:, 0].sum() / 2
+    dry, wet = sums[is_dry].sum(axis=0), sums[~is_dry].sum(axis=0)
+    if dry[0] < _LEAST_TRIALS:
+        return 0.0, 1.0
+    _, run, rise = wet / wet[0] - dry / dry[0]
+    _, mean_expected, mean_found = (dry + wet) / (dry[0] + wet[0])
+    slope = float(np.clip(rise / run, 0, mean_found / mean_expected))
+    return max(float(mean_found - slope * mean_expected), 0.0), slope
+
+
+def _solve(pairs: DataFrame, variogram: Variogram) -> DataFrame:
+    """Solve one system per month and node, from the pairs of a block ``a`` and a node ``b``."""
     model = {"earth_radius_m": EARTH_RADIUS_M, **asdict(variogram)}
     solve = F.pandas_udf(
         lambda *columns: solve_kriging(*columns, **model), "estimate double, variance double"
     )
-    block = F.array("latitude_a", "longitude_a", "n_gauges_a", "value_a")
+    block = F.array("latitude_a", "longitude_a", "n_gauges", "value")
     return (
-        pairs_within(blocks, nodes, radius_m)
-        .withColumnsRenamed({f"{name}_a": name for name in _MONTH})
-        .withColumnsRenamed({f"{name}_b": name for name in SPOT})
+        _merging_far_blocks(pairs)
         .groupBy(*_MONTH, *SPOT)
         .agg(
-            F.sum("n_gauges_a").alias("n_stations"),
+            F.sum("n_gauges").alias("n_stations"),
             F.flatten(F.collect_list(block)).alias("blocks"),
         )
         .withColumn("solution", solve(*SPOT, "blocks"))
@@ -137,14 +208,30 @@ def krige(blocks: DataFrame, nodes: DataFrame, variogram: Variogram, radius_m: f
     )
 
 
+def _merging_far_blocks(pairs: DataFrame) -> DataFrame:
+    widest = F.col("distance_m") * _CUBE_PER_DISTANCE / F.col("side_m")
+    side = F.col("side_m") * 2 ** F.floor(F.log2(F.greatest(widest, F.lit(1.0))))
+    return (
+        pairs.toDF(*(name.removesuffix("_a") for name in pairs.columns))
+        .transform(with_cartesian)
+        .groupBy(*_MONTH, "latitude_b", "longitude_b", own_cube(side))
+        .agg(
+            *(centre.alias(f"{name}_a") for centre, name in zip(centre_of_points(), SPOT)),
+            F.sum("n_gauges").alias("n_gauges"),
+            (F.sum(F.col("value") * F.col("n_gauges")) / F.sum("n_gauges")).alias("value"),
+        )
+        .withColumnsRenamed({f"{name}_b": name for name in SPOT})
+    )
+
+
 def _semivariances(blocks: DataFrame, radius_m: float) -> DataFrame:
     """Distance, share of the nugget, semivariance and pairs, for at most ``_LAG_BINS + 2`` bins.
 
-    Averaging gauges shrinks their noise, hence the share. The scatter inside the blocks measures
-    the nugget directly and forms a bin of its own at distance zero.
+    Averaging gauges shrinks their noise, hence the share. The scatter inside the blocks forms a
+    bin of its own, at the distance that their gauges have from each other.
     """
     between = (
-        pairs_within(blocks, blocks, 2 * radius_m, _MONTH)
+        pairs_within(blocks, blocks, 2 * radius_m, _MONTH, tiled=True)
         .where(F.col("block_a") < F.col("block_b"))
         .select(
             F.floor(F.col("distance_m") * (_LAG_BINS / (2 * radius_m))).alias("lag"),
@@ -155,7 +242,7 @@ def _semivariances(blocks: DataFrame, radius_m: float) -> DataFrame:
         )
     )
     inside = blocks.where(F.col("n_gauges") > 1).select(
-        F.lit(-1), F.lit(0.0), F.lit(1.0), "variance", F.col("n_gauges") - 1
+        F.lit(-1), "spacing_m", F.lit(1.0), "variance", F.col("n_gauges") - 1
     )
     means = (
         F.sum(F.col(name) * F.col("n_pairs")) / F.sum("n_pairs")

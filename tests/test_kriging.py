@@ -10,7 +10,7 @@ from tests.builders import frame, observations, rows_of, series, sites
 GAUGES = "obs_year int, obs_month int, latitude double, longitude double, value double"
 NODES = "latitude double, longitude double"
 TRUTH = kriging.Variogram(nugget=400.0, sill=10_000.0, range_m=250_000.0)
-RADIUS_M = 400_000.0
+BLOCK_M, RADIUS_M = 35_000.0, 400_000.0
 
 
 def covariances(first, second):
@@ -26,7 +26,7 @@ def test_a_node_gets_the_generalised_least_squares_solution(spark):
     positions, node = [(-17.0, 178.5), (-15.0, -179.0), (-19.0, -178.5)], [(-17.0, 180.0)]
     values = np.array([900.0, 1100.0, 1300.0])
     rows = [(2017, 1, *position, value) for position, value in zip(positions, values)]
-    blocks = kriging.gauge_blocks(frame(spark, [*rows, (2017, 1, 0.0, 0.0, 5.0)], GAUGES), RADIUS_M)
+    blocks = kriging.gauge_blocks(frame(spark, [*rows, (2017, 1, 0.0, 0.0, 5.0)], GAUGES), BLOCK_M)
     [found] = kriging.krige(blocks, frame(spark, node, NODES), TRUTH, RADIUS_M).collect()
 
     inverse = np.linalg.inv(covariances(positions, positions) + TRUTH.nugget * np.eye(3))
@@ -45,7 +45,7 @@ def test_held_out_gauges_are_estimated_well_and_with_honest_errors(spark):
     covariance = covariances(positions, positions) + TRUTH.nugget * np.eye(len(positions))
     fields = chance.multivariate_normal(np.full(len(positions), 1000.0), covariance, 12)
     known = [(2017, m + 1, *positions[g], fields[m, g]) for m in range(12) for g in range(60, 260)]
-    blocks = kriging.gauge_blocks(frame(spark, known, GAUGES), RADIUS_M)
+    blocks = kriging.gauge_blocks(frame(spark, known, GAUGES), BLOCK_M)
 
     variogram = kriging.fit_variogram(blocks, RADIUS_M)
     found = kriging.krige(blocks, frame(spark, positions[:60], NODES), variogram, RADIUS_M)
@@ -59,10 +59,45 @@ def test_held_out_gauges_are_estimated_well_and_with_honest_errors(spark):
     assert 0.8 < (errors / [row.standard_error for row in rows]).std() < 1.2
 
 
+def test_errors_are_honest_in_dry_and_in_wet_places(spark):
+    chance = np.random.default_rng(3)
+    positions = chance.uniform((40, 0), (52, 16), (260, 2))
+    covariance = (covariances(positions, positions) + TRUTH.nugget * np.eye(len(positions))) / 400
+    totals = chance.multivariate_normal(15 + 2 * positions[:, 1], covariance, 12) ** 2
+    known = [(2017, m + 1, *positions[g], totals[m, g]) for m in range(12) for g in range(60, 260)]
+    gauges, nodes = frame(spark, known, GAUGES), frame(spark, positions[:60], NODES)
+    rows = kriging.interpolate_totals(gauges, nodes, BLOCK_M, RADIUS_M).sort("estimate").collect()
+
+    truth = {(m + 1, positions[g, 0]): totals[m, g] for m in range(12) for g in range(60)}
+    scaled = [(r.estimate - truth[r.obs_month, r.latitude]) / r.standard_error for r in rows]
+    for quarter in np.array_split(scaled, 4):
+        assert 0.8 < np.sqrt(np.mean(quarter**2)) < 1.25
+
+
+def test_a_field_that_never_levels_off_gets_a_linear_variogram(spark):
+    sloping = [(2017, 1, 0.0, step / 4, 10.0 * step) for step in range(60)]
+    blocks = kriging.gauge_blocks(frame(spark, sloping, GAUGES), 1000)
+    variogram = kriging.fit_variogram(blocks, RADIUS_M)
+    assert variogram.range_m == np.inf and variogram.slope > 0
+    found = kriging.krige(blocks, frame(spark, [(0.0, 5.1)], NODES), variogram, RADIUS_M).first()
+    assert found.estimate == pytest.approx(204, abs=0.5)
+
+
+def test_a_finer_grid_tells_close_gauges_apart(spark):
+    positions = {f"S{n}": (0.25, 0.25 + n / 2) for n in range(8)}
+    days = (series(f"S{n}", "2016-04-01", "PRCP", [1 + 5 * n] * 20) for n in range(8))
+    rain = observations(spark, [row for rows in days for row in rows])
+    grid = kriging.kriged_rainfall_grid(rain, sites(spark, positions), step_degrees=0.5)
+    at_gauges = grid.where("latitude = 0.25 AND longitude BETWEEN 0 AND 4")
+    expected = [(pytest.approx(30 * (1 + 5 * n), rel=0.05),) for n in range(8)]
+    assert rows_of(at_gauges, "estimate") == expected
+
+
 def test_one_gauge_is_scaled_to_its_month_and_spread_over_the_nodes_in_range(spark):
     rain = observations(spark, series("A", "2016-02-01", "PRCP", [10] * 20 + [-9999]))
     grid = kriging.kriged_rainfall_grid(rain, sites(spark, {"A": (0, 180)}), 2.5, 200_000)
-    corners = [(lat, lon, 290.0) for lat in (-1.25, 1.25) for lon in (-178.75, 178.75)]
+    total = pytest.approx(290.0)
+    corners = [(lat, lon, total) for lat in (-1.25, 1.25) for lon in (-178.75, 178.75)]
     assert rows_of(grid, "latitude", "longitude", "estimate") == corners
 
 
