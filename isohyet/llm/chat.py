@@ -21,6 +21,7 @@ BLOCK_MARKERS = {
 }
 ROLE, SAYS, END_OF_ROLE = "[ROLE]", "[SAYS]", "[/ROLE]"
 TRAINED_ROLE = "assistant"
+TURNS_PER_EXAMPLE = 1024
 
 _OPENERS = [opener for opener, _ in BLOCK_MARKERS.values()]
 _CLOSERS = [*(closer for _, closer in BLOCK_MARKERS.values()), END_OF_ROLE]
@@ -29,7 +30,7 @@ _MARKERS = [BEGIN, NEXT, ROLE, SAYS, *_OPENERS, *_CLOSERS]
 _ENTITIES = {"&": "&amp;", "<": "&lt;", "[": "&#91;"}
 
 
-def format_conversations(turns: DataFrame, turns_per_example: int | None = None) -> DataFrame:
+def format_conversations(turns: DataFrame, turns_per_example: int = TURNS_PER_EXAMPLE) -> DataFrame:
     """One example per conversation, from rows of ``conv_id``, ``turn``, ``role``, ``text``.
 
     The result has ``conv_id``, ``part``, ``n_blocks``, ``formatted`` and ``loss_spans``: the
@@ -38,10 +39,11 @@ def format_conversations(turns: DataFrame, turns_per_example: int | None = None)
     A null text or role is empty, and the rows without a ``conv_id`` form one conversation. Turns
     without a number come last, ties go by role and text, and a repeated row is a repeated turn.
 
-    An example is one row, so it must fit a task. With ``turns_per_example`` a longer conversation
-    is spread, by turn number, over consecutive examples that ``part`` counts; no turn is lost.
+    An example is one row, so it must fit a task. Turns are numbered from 0, and a conversation
+    with more than ``turns_per_example`` goes on in further examples, which ``part`` counts. No turn
+    is lost; those without a number close the first part.
     """
-    part = F.floor(F.col("turn") / turns_per_example) if turns_per_example else F.lit(0)
+    part = F.greatest(F.floor(F.col("turn") / turns_per_example), F.lit(0))
     turn = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
         "turn",

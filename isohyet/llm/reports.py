@@ -33,25 +33,30 @@ def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
-    """The turns and the trained text of each conversation, as read back from its formatted text."""
-    examples = chat.format_conversations(turns)
+    """The turns and the trained text of each conversation, as read back from its formatted text.
+
+    The parts of a long conversation are formatted and read apart, and meet only for their digest.
+    """
     formatted = F.col("formatted")
-    read_back = examples.select(
-        "conv_id",
-        "n_blocks",
-        F.length(formatted).cast("long").alias("formatted_chars"),
-        chat.parse_turns(formatted).alias("turns"),
-        F.array_join(chat.loss_texts(formatted, F.col("loss_spans")), "").alias("trained"),
-    )
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return read_back.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("trained").cast("long").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
-        "formatted_chars",
-        "n_blocks",
+    trained = F.array_join(chat.loss_texts(formatted, F.col("loss_spans")), "")
+
+    def digest(text: Column) -> Column:
+        parts = F.sort_array(F.collect_list(F.struct("part", text.alias("text"))))
+        return F.sha2(F.array_join(parts["text"], ""), 256)
+
+    return (
+        chat.format_conversations(turns)
+        .withColumns({"turns": chat.parse_turns(formatted), "trained": trained})
+        .groupBy("conv_id")
+        .agg(
+            F.sum(F.size("turns")).alias("n_turns"),
+            digest(F.array_join(lines, "")).alias("turns_sha256"),
+            F.sum(F.length("trained")).alias("loss_chars"),
+            digest(F.col("trained")).alias("loss_sha256"),
+            F.sum(F.length(formatted)).alias("formatted_chars"),
+            F.sum("n_blocks").alias("n_blocks"),
+        )
     )
 
 

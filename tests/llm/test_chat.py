@@ -1,10 +1,12 @@
 """Chat formatting, by hand-written examples and round trips. All turns are made up for the test."""
 
 import random
+from hashlib import sha256
 
 from pyspark.sql import functions as F
 
 from isohyet.llm.chat import format_conversations, loss_texts, parse_turns
+from isohyet.llm.reports import chat_digests
 from tests.llm.corpora import plan_of
 
 FRAGMENTS = [
@@ -88,5 +90,14 @@ def test_a_long_conversation_can_be_spread_over_examples(spark):
     assert [text for (texts,) in parts for text in texts] == [str(n) for n in range(25)]
 
 
+def test_a_digest_spans_all_parts_of_a_conversation(spark):
+    rows = [(1, n, "assistant" if n % 3 else "user", f"é{n}") for n in range(-2, 3000)]
+    said = "".join(f"{role}\n{text}\n" for *_, role, text in rows)
+    trained = "".join(text for *_, role, text in rows if role == "assistant")
+    digests = [sha256(text.encode()).hexdigest() for text in (said, trained)]
+    (found,) = chat_digests(conversations(spark, rows)).collect()
+    assert found[:5] == (1, len(rows), digests[0], len(trained), digests[1])
+
+
 def test_no_turns_give_no_examples(spark):
     assert format_conversations(conversations(spark, [])).collect() == []
