@@ -1,5 +1,6 @@
 """Byte-level BPE encoding and decoding with a tokenization automaton."""
 
+import hashlib
 import json
 import os
 import sys
@@ -21,6 +22,7 @@ from isohyet.llm.token_automaton import TokenAutomaton
 # The endings that byte-level tokenizers split off, with the apostrophe before them.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
+_BATCH_BYTES = 2**21
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
 
@@ -37,7 +39,8 @@ class WordSplitter:
     """
 
     def __init__(self) -> None:
-        characters = "".join(map(chr, range(sys.maxunicode + 1)))
+        codes = np.arange(sys.maxunicode + 1, dtype="<u4")
+        characters = codes.tobytes().decode("utf-32-le", "surrogatepass")
         splits = ByteLevel(add_prefix_space=False).pre_tokenize_str
         self._kinds = np.full(len(characters), _OTHER, np.uint8)
         for kind, pattern in ((_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}"), (_SPACE, r"\s")):
@@ -100,7 +103,7 @@ def encode(
     or empty text has no tokens.
     """
     compute = partial(_encode_texts, tokenizer)
-    return annotate(documents, keep, [utf8()], compute, "token_ids array<int>")
+    return annotate(documents, keep, [utf8()], compute, "token_ids array<int>", _BATCH_BYTES)
 
 
 def decode(
@@ -112,7 +115,34 @@ def decode(
     bytes that are not UTF-8 become U+FFFD.
     """
     compute = partial(_decode_ids, tokenizer.labels)
-    return annotate(encoded, keep, [F.col("token_ids")], compute, "text string")
+    return annotate(encoded, keep, [F.col("token_ids")], compute, "text string", _BATCH_BYTES)
+
+
+def round_trip(
+    documents: DataFrame, tokenizer: Tokenizer, keep: Sequence[str] = ("doc_id",), ids: bool = True
+) -> DataFrame:
+    """:func:`encode` and :func:`decode` in one step, which needs one Python worker instead of two.
+
+    After the ``keep`` columns come ``n_tokens``, ``ids_sha256`` (of the ids as little-endian 32-bit
+    integers), ``decoded_sha256``, ``round_trips`` and, with ``ids``, the ``token_ids``.
+    """
+    fields = "n_tokens long, ids_sha256 string, decoded_sha256 string, round_trips boolean"
+    fields += ", token_ids array<int>" if ids else ""
+    compute = partial(_there_and_back, tokenizer, ids)
+    return annotate(documents, keep, [utf8()], compute, fields, _BATCH_BYTES)
+
+
+def _there_and_back(tokenizer: Tokenizer, with_ids: bool, texts: pa.Array) -> list:
+    (token_ids,) = _encode_texts(tokenizer, texts)
+    (decoded,) = _decode_ids(tokenizer.labels, pa.array(token_ids, pa.list_(pa.int32())))
+    decoded = [text.encode() for text in decoded]
+    columns = [
+        [len(ids) for ids in token_ids],
+        [hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in token_ids],
+        [hashlib.sha256(text).hexdigest() for text in decoded],
+        [before == after for before, after in zip(texts.to_pylist(), decoded)],
+    ]
+    return [*columns, token_ids] if with_ids else columns
 
 
 def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple:

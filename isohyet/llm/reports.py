@@ -3,16 +3,10 @@
 Reports give sizes and digests in place of long outputs, so that two runs are cheap to compare.
 """
 
-import hashlib
-from itertools import pairwise
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isohyet.llm import bpe, chat, warc
-from isohyet.llm.batches import annotate
 from isohyet.llm.corpus import read_table
 from isohyet.llm.decontamination import find_contamination
 from isohyet.llm.jaccard import jaccard_components
@@ -63,11 +57,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 def token_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's tokens under the default vocabulary, and the text that they decode to."""
     tokenizer = bpe.Tokenizer(bpe.default_tokenizer_path())
-    encoded = bpe.encode(read_table(spark, corpus_dir, "documents"), tokenizer)
-    fields = "n_tokens long, ids_sha256 string"
-    counted = annotate(encoded, encoded.columns, [F.col("token_ids")], _id_digests, fields)
-    decoded = bpe.decode(counted, tokenizer, keep=["doc_id", "n_tokens", "ids_sha256"])
-    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+    return bpe.round_trip(read_table(spark, corpus_dir, "documents"), tokenizer, ids=False)
 
 
 def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -149,9 +139,3 @@ def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def _page_id(metadata: Column) -> Column:
     return F.get(metadata, 0)["fields"][warc.PAGE_ID_FIELD].cast("long")
-
-
-def _id_digests(token_ids: pa.ListArray) -> tuple:
-    ids, bounds = token_ids.values.to_numpy().view("<u4"), token_ids.offsets.to_numpy()
-    digests = [hashlib.sha256(ids[start:end]).hexdigest() for start, end in pairwise(bounds)]
-    return np.diff(bounds), digests

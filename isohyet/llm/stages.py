@@ -56,13 +56,5 @@ def redact_secrets(spark: SparkSession, documents: DataFrame, corpus_dir: str) -
 def tokenize(spark: SparkSession, documents: DataFrame, corpus_dir: str) -> DataFrame:
     """Each document's ``token_ids`` and ``n_tokens``, and whether they decode to its text again."""
     tokenizer = bpe.Tokenizer(bpe.default_tokenizer_path())
-    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-    described = ["doc_id", "lang", "source"]
-    before = documents.select(*described, "text", digest.alias("digest"))
-    encoded = bpe.encode(before, tokenizer, keep=[*described, "digest"])
-    return bpe.decode(encoded, tokenizer, keep=encoded.columns).select(
-        *described,
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (digest == F.col("digest")).alias("round_trips"),
-    )
+    encoded = bpe.round_trip(documents, tokenizer, keep=["doc_id", "lang", "source"])
+    return encoded.select("doc_id", "lang", "source", "token_ids", "n_tokens", "round_trips")

@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import groupby
 
 import pytest
+from xxhash import xxh3_128_intdigest
 
 from isohyet.llm.repeats import remove_repeats
 from tests.cluster_like import NO_BROADCAST
@@ -14,11 +15,15 @@ CLASHING = ("kept", "spans", "owner", "data", "_data", "n_bytes")
 
 def brute_force(rows, length):
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in rows]
-    counts = Counter(d[n : n + length] for _, d in encoded for n in range(len(d) - length + 1))
+
+    def window(data, start):
+        return xxh3_128_intdigest(data[start : start + length])
+
+    counts = Counter(window(data, n) for _, data in encoded for n in range(len(data) - length + 1))
     for doc_id, data in encoded:
         gone, reach = [], 0
         for start in range(len(data)):
-            reach = start + length if counts[data[start : start + length]] > 1 else reach
+            reach = start + length if counts[window(data, start)] > 1 else reach
             gone.append(start < reach)
         runs = [list(run) for cut, run in groupby(range(len(data)), gone.__getitem__) if cut]
         kept = bytes(byte for byte, cut in zip(data, gone) if not cut)

@@ -1,13 +1,19 @@
 """The corpus reports on the sample tables, against SQL and held-out labels."""
 
+from hashlib import sha256
+from struct import pack
+
 import duckdb
 import pytest
+import tokenizers
 from pyspark.sql import functions as F
 
 from isohyet.llm import reports
+from isohyet.llm.bpe import default_tokenizer_path
 from isohyet.llm.corpus import read_table
 from isohyet.llm.sql import corpus_sql
 from tests.comparison import assert_same_rows
+from tests.llm.test_repeats import brute_force
 
 TABLES = ("documents", "benchmark", "embeddings", "pages", "conversations")
 STATED = (
@@ -25,6 +31,10 @@ def stated_rows(report, corpus_dir):
         return connection.sql(corpus_sql(report)).to_arrow_table()
 
 
+def sample_texts(spark, corpus_dir):
+    return sorted(read_table(spark, corpus_dir, "documents").select("doc_id", "text").collect())
+
+
 def held_out_accuracy(rows, right):
     return rows.where("held_out").agg(F.avg(F.expr(right).cast("int"))).first()[0]
 
@@ -41,6 +51,29 @@ def test_chat_digests_equal_their_sql(spark, sample_tables):
     assert_same_rows(found.select(expected.column_names), expected)
 
 
+def test_token_digests_equal_those_of_the_library(spark, sample_tables):
+    library, expected = tokenizers.Tokenizer.from_file(default_tokenizer_path()), []
+    for doc_id, text in sample_texts(spark, sample_tables):
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        decoded = library.decode(ids, skip_special_tokens=False).encode()
+        digests = (sha256(data).hexdigest() for data in (pack(f"<{len(ids)}I", *ids), decoded))
+        expected.append((doc_id, len(ids), *digests, True))
+    assert sorted(reports.token_round_trip(spark, sample_tables).collect()) == expected
+
+
+def test_repeated_passages_equal_brute_force(spark, sample_tables):
+    removed = brute_force(sample_texts(spark, sample_tables), 400)
+    expected = [(*sizes, len(spans), sha256(kept).hexdigest()) for *sizes, spans, kept in removed]
+    assert sorted(reports.repeated_passages(spark, sample_tables).collect()) == expected
+
+
+def test_the_assigned_tokens_are_the_only_secrets(spark, sample_tables):
+    assigned = F.regexp_count("text", F.lit('(?i)token = "[0-9a-f]{40}"')).cast("long")
+    expected = read_table(spark, sample_tables, "documents").withColumn("n_secrets", assigned)
+    found = reports.secret_counts(spark, sample_tables)
+    assert_same_rows(*(rows.select("doc_id", "n_secrets") for rows in (found, expected)))
+
+
 def test_held_out_quality(spark, sample_tables):
     labels = read_table(spark, sample_tables, "labels")
     scored = reports.quality_scores(spark, sample_tables).join(labels, "doc_id")
