@@ -19,6 +19,11 @@ def utf8(text: str = "text") -> Column:
     return F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once per row, however often ``body`` uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def carried(keep: Sequence[str], added: Iterable[str]) -> list[str]:
     """The columns of ``keep`` that no added column replaces."""
     taken = {name.lower() for name in added}

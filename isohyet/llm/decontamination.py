@@ -78,9 +78,9 @@ def find_contamination(
         marked = annotate(source, travelling, inputs, mark, _FIELDS, shard_bytes)
 
     n_hit = F.aggregate("spans.n_words", F.lit(0).cast("long"), lambda total, n: total + n)
-    remainder = without_spans(F.col("_data"), F.col("spans")).cast("string")
+    remainder = without_spans(utf8(), F.col("spans")).cast("string")
     clean_text = F.when(F.col("text").isNotNull(), remainder)
-    return marked.withColumn("_data", utf8()).select(
+    return marked.select(
         *kept, "n_words", n_hit.alias("n_hit"), "item_ids", "spans", clean_text.alias("clean_text")
     )
 

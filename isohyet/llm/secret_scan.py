@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.llm.batches import carried
+from isohyet.llm.batches import carried, let
 from isohyet.llm.forest import MAX_FEATURE, Forest, fit_forest
 
 REDACTION = "[SECRET]"
@@ -117,8 +117,8 @@ def scan_secrets(
 
     def judged(found: Column) -> Column:
         parts = (found[name] for name in ("before", "candidate", "after"))
-        score = _let(_features(F.col("_path"), *parts, model.dictionary), model.forest.probability)
-        return _let(
+        score = let(_features(F.col("_path"), *parts, model.dictionary), model.forest.probability)
+        return let(
             score, lambda p: found.withField("score", p).withField("is_secret", p >= threshold)
         )
 
@@ -186,10 +186,5 @@ def _features(
     return F.array(*(F.least(value.cast("int"), F.lit(MAX_FEATURE)) for value in features.values()))
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _once(value: Column) -> Column:
     return F.explode(F.array(value))

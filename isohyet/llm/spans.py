@@ -4,6 +4,8 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from isohyet.llm.batches import let
+
 
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The maximal runs that the spans cover, in order; spans that touch become one."""
@@ -19,6 +21,9 @@ def without_spans(data: Column, spans: Column) -> Column:
     """The bytes outside ``spans``, an ordered array of disjoint ``start`` and ``end`` offsets."""
     starts = F.concat(F.array(F.lit(0)), spans["end"])
     ends = F.concat(spans["start"], F.array(F.octet_length(data)))
-    pieces = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start))
+
+    def pieces(whole: Column) -> Column:
+        return F.zip_with(starts, ends, lambda a, b: F.substring(whole, a + 1, b - a))
+
     # A cast between bytes and strings changes no byte, even within a character.
-    return F.concat_ws("", pieces.cast("array<string>")).cast("binary")
+    return F.concat_ws("", let(data, pieces).cast("array<string>")).cast("binary")
