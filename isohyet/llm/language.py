@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.llm.batches import annotate, bounded, offsets, run_starts, utf8
-from isohyet.llm.sampling import labelled_sample
+from isohyet.llm.sampling import labelled_sample, takes_its_turn
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 3
@@ -138,6 +138,8 @@ def _follow_the_leader(
     for _ in range(-(-_LEAST_UPDATES // len(examples)) if examples else 0):
         for index in random.permutation(len(examples)):
             text, language = examples[index]
+            if not takes_its_turn(text, random):
+                continue
             features, values, _ = _tf_idf([text], idf)
             pull, square = pulls.take(features, axis=0), squares.take(features, axis=0)
             current = weights(pull, square)

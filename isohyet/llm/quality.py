@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.llm.batches import annotate, offsets, ranges, utf8
-from isohyet.llm.sampling import labelled_sample
+from isohyet.llm.sampling import labelled_sample, takes_its_turn
 
 CHUNK_BYTES, STRIDE = 136, 128
 FILTER_WIDTH, N_FILTERS, N_HIDDEN = 4, 32, 24
@@ -83,7 +83,9 @@ def train(texts: Sequence[bytes], labels: Sequence[int], seed: int = 0) -> Quali
     order = np.concatenate([random.permutation(len(texts)) for _ in range(epochs)])
     moments = [np.zeros((2, *weights.shape)) for weights in model]
     for step in range(1, steps + 1):
-        batch = np.unique(order[(step - 1) * _BATCH_DOCUMENTS : step * _BATCH_DOCUMENTS])
+        due = np.unique(order[(step - 1) * _BATCH_DOCUMENTS : step * _BATCH_DOCUMENTS])
+        if not (batch := [n for n in due if takes_its_turn(texts[n], random)]):
+            continue
         slopes = gradients(model, [texts[n] for n in batch], np.take(labels, batch))
         rate = _LEARNING_RATE * (1 - step / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for weights, slope, (mean, square) in zip(model, slopes, moments):

@@ -1,5 +1,6 @@
 """Folds, and the bounded samples on which classifiers are fitted."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +8,8 @@ from isohyet.joins import lookup_join
 from isohyet.llm.batches import utf8
 from isohyet.workspace import Scratch
 
+_BYTES_PER_TURN = 2**15
+
 
 def held_out(folds: int = 5) -> Column:
     """Whether a document lies in the fold that no model may learn from; null without an id."""
@@ -41,6 +44,11 @@ def labelled_sample(
     return sample["text"].to_pylist(), sample["label"].to_pylist()
 
 
+def takes_its_turn(text: bytes, random: np.random.Generator) -> bool:
+    """Whether to train on a text this time. A very long one is read whole, but less often."""
+    return len(text) <= _BYTES_PER_TURN or random.random() * len(text) < _BYTES_PER_TURN
+
+
 def _fitting(sizes: list[tuple[float, int, int]], rows_left: int, bytes_left: int) -> list[float]:
     lots = []
     for lot, n_rows, n_bytes in sizes:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from isohyet.llm import quality
 from isohyet.llm.language import fit_language, identify_language
-from isohyet.llm.sampling import labelled_sample
+from isohyet.llm.sampling import labelled_sample, takes_its_turn
 from tests.llm.corpora import documents
 
 SYLLABLES = {
@@ -123,3 +123,12 @@ def test_a_sample_is_bounded_balanced_and_repeatable(spark):
     texts, found = labelled_sample(corpus, marks, 60, 500, balanced=True)
     assert len(texts) == 50 and 15 < sum(found) < 35
     assert labelled_sample(corpus.repartition(5), marks, 50, 9999, balanced=True) == (texts, found)
+
+
+def test_a_very_long_example_costs_no_more_than_a_long_one():
+    draw = np.random.default_rng(0)
+    read = [
+        sum(len(text) for _ in range(10_000) if takes_its_turn(text, draw))
+        for text in (b"x" * 2**15, b"x" * 2**21)
+    ]
+    assert read[0] == 10_000 * 2**15 == pytest.approx(read[1], rel=0.25)
