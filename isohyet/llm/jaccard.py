@@ -28,6 +28,8 @@ from isohyet.session import shuffle_partitions
 from isohyet.workspace import Scratch, materialize
 
 BLOCK_SETS = 256
+# Up to this many ids are sent to the texts. With more, the texts are shuffled to the ids.
+MAX_BROADCAST_IDS = 4_000_000
 
 # A longer set takes the room of several in a block, which bounds a tile's memory.
 _SHINGLES_PER_PLACE = 2048
@@ -74,10 +76,13 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
     Rows without an id belong to no component and all stay.
     """
     components = jaccard_components(documents, width, percent)
-    leaders = components.where("doc_id = component_id").select("doc_id")
-    first = F.expr("row_number() OVER (PARTITION BY doc_id ORDER BY text NULLS LAST) = 1")
-    kept = documents.join(leaders, "doc_id", "semi").withColumn("_first", first).where("_first")
-    return documents.where("doc_id IS NULL").unionByName(kept.select(*documents.columns))
+    leads = F.bool_or(F.col("doc_id") == F.col("component_id"))
+    ids = components.dropna().groupBy("doc_id").agg(leads.alias("leads"), F.count("*").alias("n"))
+    surplus = materialize(ids.where("NOT leads OR n > 1"))
+    first = F.expr("row_number() OVER (PARTITION BY doc_id ORDER BY text NULLS LAST)")
+    repeated = _by_ids(documents, surplus.where("leads"), "semi").withColumn("_nth", first)
+    once = repeated.where("_nth = 1").select(*documents.columns)
+    return _by_ids(documents, surplus, "anti").union(once)
 
 
 def _join(
@@ -139,7 +144,7 @@ def _ordered_sets(
     """The distinct open sets, each with the shingles that another has too, rarest first."""
     wanted = members.where("open AND doc_id = set_id").select("doc_id", "digest")
     sets = scratch.hold(
-        _shingled(texts.join(wanted, "doc_id", "semi"), width, 1.0)
+        _shingled(_by_ids(texts, wanted, "semi"), width, 1.0)
         .dropDuplicates(["doc_id", "digest"])
         .join(wanted, ["doc_id", "digest"], "semi")
         .withColumn("row", F.monotonically_increasing_id())
@@ -233,6 +238,14 @@ def _tile_links(tile: pa.Table, percent: int, spanning: bool) -> pa.Table:
     )
 
 
+def _by_ids(documents: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on ``doc_id`` that leaves the texts in place if the ids are few."""
+    ids = listed.select("doc_id")
+    if ids.count() <= MAX_BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return documents.join(ids, "doc_id", how).select(*documents.columns)
+
+
 def _least_overlap(percent: int) -> Column:
     return F.expr(f"(n_shingles * {percent} + 99) div 100")
 

@@ -91,7 +91,9 @@ def test_repeated_and_missing_ids(spark):
     assert Counter(found) == Counter([*expected, (7, 0, 7)])
 
 
-def test_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("max_broadcast_ids", [-1, 100])
+def test_one_row_of_each_group_stays(spark, monkeypatch, max_broadcast_ids):
+    monkeypatch.setattr("isohyet.llm.jaccard.MAX_BROADCAST_IDS", max_broadcast_ids)
     same = prose(1, 60)
     rows = [(3, same), (3, same), (4, f"{same} more"), (None, same), (5, ""), (6, "")]
     kept = drop_near_duplicates(documents(spark, rows, CLASHING))
