@@ -100,7 +100,8 @@ def encode(
     """The ``keep`` columns and the ``token_ids`` of each whole text, one result per input row.
 
     No token is added, but the string of a special token within a text becomes that token. A null
-    or empty text has no tokens.
+    or empty text has no tokens, and none is truncated. Other columns are ignored, and no rows give
+    no rows.
     """
     compute = partial(_encode_texts, tokenizer)
     return annotate(documents, keep, [utf8()], compute, "token_ids array<int>", _BATCH_BYTES)

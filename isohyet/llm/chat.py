@@ -38,6 +38,7 @@ def format_conversations(turns: DataFrame, turns_per_example: int = TURNS_PER_EX
 
     A null text or role is empty, and the rows without a ``conv_id`` form one conversation. Turns
     without a number come last, ties go by role and text, and a repeated row is a repeated turn.
+    No text is shortened, other columns are ignored, and no rows give no examples.
 
     An example is one row, so it must fit a task. Turns are numbered from 0, and a conversation
     with more than ``turns_per_example`` goes on in further examples, which ``part`` counts. No turn

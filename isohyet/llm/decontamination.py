@@ -54,7 +54,8 @@ def find_contamination(
     - ``clean_text``: the text without those spans.
 
     A null text has no words and stays null. An item without an id marks words but is not listed,
-    and an empty benchmark marks nothing. A text longer than a shard is a shard of its own.
+    and an empty benchmark marks nothing. A text longer than a shard is a shard of its own. Other
+    columns are ignored, and no rows give no rows.
 
     Shards are indexed where they are read, so the corpus is not shuffled. The benchmark travels
     to them; one above ``benchmark_bytes_per_pass`` is split and takes a pass per part.

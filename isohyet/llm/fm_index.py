@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from isohyet.llm.batches import offsets, ranges
+from isohyet.llm.batches import ranges
 from isohyet.llm.bit_vector import BitVector
 from isohyet.llm.suffixes import bucket_pointers
 

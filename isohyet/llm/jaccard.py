@@ -47,7 +47,8 @@ def jaccard_components(
 
     A null or blank text has an empty set and links with nothing. A row without an id links with
     nothing and has no component. Repeated rows give repeated results; rows that share an id but
-    not a text are each judged by their own text.
+    not a text are each compared by their own text. Texts of any length count whole, other columns
+    are ignored, and no rows give no rows.
     """
     with Scratch() as scratch:
         members, links = _join(scratch, documents, width, percent, block_sets, spanning=True)
@@ -80,9 +81,9 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
     ids = components.dropna().groupBy("doc_id").agg(leads.alias("leads"), F.count("*").alias("n"))
     surplus = materialize(ids.where("NOT leads OR n > 1"))
     first = F.expr("row_number() OVER (PARTITION BY doc_id ORDER BY text NULLS LAST)")
-    repeated = _by_ids(documents, surplus.where("leads"), "semi").withColumn("_nth", first)
-    once = repeated.where("_nth = 1").select(*documents.columns)
-    return _by_ids(documents, surplus, "anti").union(once)
+    repeated = _by_ids(documents, surplus.where("leads"), "semi")
+    once = repeated.select(F.struct("*").alias("row"), first.alias("nth")).where("nth = 1")
+    return _by_ids(documents, surplus, "anti").union(once.select("row.*"))
 
 
 def _join(
@@ -128,14 +129,14 @@ def _members(scratch: Scratch, texts: DataFrame, width: int, percent: int) -> Da
     )
     may_share = F.col("n_shingles") - F.coalesce("n_private", F.lit(0))
     may_match = (may_share >= _least_overlap(percent)) & (may_share > 0)
-    judged = profiles.join(private, "row", "left").select(
+    screened = profiles.join(private, "row", "left").select(
         "doc_id", "n_shingles", "digest", (may_match & F.col("doc_id").isNotNull()).alias("open")
     )
-    judged = scratch.replace(profiles, judged)
-    names = judged.where("open").groupBy("digest").agg(F.min("doc_id").alias("set_id"))
-    named = lookup_join(judged.where("open"), names, "digest")
-    alone = judged.where("NOT open").withColumn("set_id", F.col("doc_id"))
-    return scratch.replace(judged, named.unionByName(alone))
+    screened = scratch.replace(profiles, screened)
+    names = screened.where("open").groupBy("digest").agg(F.min("doc_id").alias("set_id"))
+    named = lookup_join(screened.where("open"), names, "digest")
+    alone = screened.where("NOT open").withColumn("set_id", F.col("doc_id"))
+    return scratch.replace(screened, named.unionByName(alone))
 
 
 def _ordered_sets(

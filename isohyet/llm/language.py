@@ -81,7 +81,8 @@ def identify_language(
     """The ``keep`` columns, ``lang_pred`` and its probability ``score``, for each input row.
 
     The whole text counts. One that is null or has no letter is ``und`` with score 0, and so is
-    every text if the model saw no example. A tie goes to the language that sorts first.
+    every text if the model saw no example. A tie goes to the language that sorts first. Other
+    columns are ignored, and no rows give no rows.
     """
     fields = "lang_pred string, score double"
     return annotate(documents, keep, [utf8()], partial(_identify, model), fields, _BATCH_BYTES)

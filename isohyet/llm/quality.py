@@ -61,7 +61,8 @@ def score_quality(
 ) -> DataFrame:
     """The ``keep`` columns and ``score``, the chance that the text is good, for each input row.
 
-    Every byte of a text counts, however long it is. A null text is scored as an empty one.
+    Every byte of a text counts, however long it is. A null text is scored as an empty one. Other
+    columns are ignored, and no rows give no rows.
     """
     return annotate(documents, keep, [utf8()], partial(_score, model), "score double")
 

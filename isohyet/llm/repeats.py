@@ -55,6 +55,8 @@ def remove_repeats(
     removed runs, as byte offsets) and ``kept``. That is binary, as a run may end in a character.
 
     A null text is empty and a null id is an id like any other. Repeated rows repeat each other.
+    Other columns are ignored, and no rows give no rows.
+
     No sort holds more than about ``max_anchor_bytes``, however long or common a text is.
     """
     kept = carried(keep, ["n_bytes", "n_removed", "spans", "kept"])

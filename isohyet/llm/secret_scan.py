@@ -4,7 +4,7 @@ A generous pattern proposes candidates. A random forest, trained on labelled fin
 the false positives: checksums, identifiers, paths and placeholders.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -102,7 +102,8 @@ def scan_secrets(
       ``score``, and ``is_secret``, true from ``threshold`` on;
     - ``n_secrets``, and ``redacted``: the text with ``[SECRET]`` in place of each of them.
 
-    A null text has no findings and stays null. A null path is an empty one.
+    A null or empty text has no findings and stays as it is. A null path is an empty one. Other
+    columns are ignored, and no rows give no rows.
     """
     kept = carried(keep, ["findings", "n_secrets", "redacted"])
     text, candidates, gaps = F.col("_text"), F.col("_candidates"), F.col("_gaps")
@@ -115,7 +116,7 @@ def scan_secrets(
             F.left(gaps[index + 1], F.lit(CONTEXT_CHARS)).alias("after"),
         )
 
-    def judged(found: Column) -> Column:
+    def scored(found: Column) -> Column:
         parts = (found[name] for name in ("before", "candidate", "after"))
         score = let(_features(F.col("_path"), *parts, model.dictionary), model.forest.probability)
         return let(
@@ -134,7 +135,7 @@ def scan_secrets(
         .withColumn("_candidates", matches)
         .withColumn("_gaps", between)
         # A generator keeps later filters from being rewritten into copies of the whole scan.
-        .withColumn("findings", _once(F.transform(F.transform(candidates, in_context), judged)))
+        .withColumn("findings", _once(F.transform(F.transform(candidates, in_context), scored)))
         .select(
             *kept,
             "findings",

@@ -1,7 +1,8 @@
 """Steps of corpus preparation, each a function of ``(spark, documents, corpus_dir)``.
 
-All but :func:`tokenize` return the columns of a document and drop any other. Each takes nulls,
-repeated rows and empty input as its operator does; an empty input gives an empty result.
+All but :func:`tokenize` return the columns of a document and drop any other. Each reads whole
+texts, lets nulls in the other columns pass, and gives an empty result for an empty input. Only
+:func:`keep_one_per_group` treats a repeated row differently from its first copy.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ def keep_known_languages(spark: SparkSession, documents: DataFrame, corpus_dir:
     """Drop the documents without a letter, and those in which no language is more likely than not.
 
     The languages are learned from the documents' own ``lang``. If none has one, there is nothing
-    to judge by and only the documents without a letter go.
+    to go by and only the documents without a letter go. Null and empty texts have none.
     """
     model = fit_language(documents.where(~held_out()))
     if not model.languages:
@@ -33,19 +34,28 @@ def keep_known_languages(spark: SparkSession, documents: DataFrame, corpus_dir:
 
 
 def keep_one_per_group(spark: SparkSession, documents: DataFrame, corpus_dir: str) -> DataFrame:
-    """Keep the least id of each group linked by 80% of their five-word shingles."""
+    """Keep the least id of each group linked by 80% of their five-word shingles.
+
+    A repeated row stays once. Null and blank texts, and rows without an id, join no group and stay.
+    """
     return drop_near_duplicates(documents.select(*DOCUMENT_COLUMNS), width=5, percent=80)
 
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, corpus_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item."""
+    """Drop the documents that hold ten consecutive words of a benchmark item.
+
+    Null and empty texts hold none and stay.
+    """
     benchmark = read_table(spark, corpus_dir, "benchmark")
     marked = find_contamination(documents, benchmark, window=10, keep=DOCUMENT_COLUMNS)
     return marked.where("n_hit = 0").select(*DOCUMENT_COLUMNS)
 
 
 def redact_secrets(spark: SparkSession, documents: DataFrame, corpus_dir: str) -> DataFrame:
-    """Replace every credential by a marker, and restate the length of the texts that change."""
+    """Replace every credential by a marker, and restate the length of the texts that change.
+
+    No row is dropped, and null and empty texts stay as they are.
+    """
     model = fit_secret_model(starter_findings(spark))
     scanned = scan_secrets(documents, model, keep=DOCUMENT_COLUMNS)
     n_chars = F.when(F.col("n_secrets") > 0, F.length("redacted")).otherwise(F.col("n_chars"))
@@ -54,7 +64,10 @@ def redact_secrets(spark: SparkSession, documents: DataFrame, corpus_dir: str) -
 
 
 def tokenize(spark: SparkSession, documents: DataFrame, corpus_dir: str) -> DataFrame:
-    """Each document's ``token_ids`` and ``n_tokens``, and whether they decode to its text again."""
+    """Each document's ``token_ids`` and ``n_tokens``, and whether they decode to its text again.
+
+    Null and empty texts have no tokens.
+    """
     tokenizer = bpe.Tokenizer(bpe.default_tokenizer_path())
     encoded = bpe.round_trip(documents, tokenizer, keep=["doc_id", "lang", "source"])
     return encoded.select("doc_id", "lang", "source", "token_ids", "n_tokens", "round_trips")

@@ -1,7 +1,7 @@
 """Labelled findings to train the secret scanner on, until a team has reviewed its own.
 
 Every value is made up, from a hash of its row number; none is a real credential. Each row puts one
-kind of value into one kind of context and path, and is labelled as a reviewer would label it.
+kind of value into one kind of context and path, and that combination decides its label.
 """
 
 from collections.abc import Sequence

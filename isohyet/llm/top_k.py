@@ -59,7 +59,7 @@ def top_inner_products(
     is no candidate, and ties go to the smaller id. Rows with a null id, vector or component take
     no part. A shorter vector counts as filled up with zeros. A repeated candidate can take several
     ranks, while a repeated query is asked once, with its least vector. Vectors whose products may
-    not fit 64 bits are refused.
+    not fit 64 bits are refused. Other columns are ignored, and an empty input gives no rows.
 
     A task holds about ``block_rows`` queries and as many candidates.
     """

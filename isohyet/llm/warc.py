@@ -64,6 +64,7 @@ def write_warc(
     Of the pages with one payload of ``revisit_from_bytes`` or more, that with the largest id (then
     the largest URL) is a response and the others revisit it. Null html is empty, a null URL is
     ``about:blank``, and a null id counts as the least. Repeated rows give repeated records.
+    Payloads of any size are written whole. Other columns are ignored, and no rows give no records.
 
     The ``.warc.gz`` files are committed by Spark's own writer, so a retried task leaves no trace.
     """

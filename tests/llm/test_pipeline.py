@@ -1,6 +1,7 @@
 """The pipeline on a made-up corpus with one planted case for each stage, the token included."""
 
 import hashlib
+from collections import Counter
 
 import pytest
 import tokenizers
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from isohyet.llm.bpe import default_tokenizer_path
-from isohyet.llm.corpus import DOCUMENT_COLUMNS
+from isohyet.llm.corpus import DOCUMENT_COLUMNS, read_table
 from tests.llm.corpora import prose
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -23,15 +24,17 @@ PLANTED = {
     35: f"{prose(35, 60)} {prose(99, 12)}",
     36: f'{prose(36, 60)} token = "{TOKEN}" end',
 }
+REPEATED_ID = 3
+DROPPED = {"language_id": [30, 31, 32], "jaccard_join": [3, 33, 34], "decontamination": [35]}
 
 
 @pytest.fixture(scope="module")
 def corpus_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     rows = [(n, text, "xx" if n else None, None, None) for n, text in (CLEAN | PLANTED).items()]
-    clashing = {name: F.lit("x") for name in ("score", "component_id", "spans", "token_ids")}
-    documents = spark.createDataFrame([*rows, rows[3]], SCHEMA).withColumns(clashing)
-    documents.coalesce(2).write.parquet(f"{folder}/documents.parquet")
+    clashing = dict.fromkeys(["score", "component_id", "spans", "findings", "n_tokens"], F.lit("x"))
+    documents = spark.createDataFrame([*rows, rows[REPEATED_ID]], SCHEMA).coalesce(2)
+    documents.withColumns(clashing).write.parquet(f"{folder}/documents.parquet")
     items = spark.createDataFrame([(1, prose(99, 30))], "item_id long, text string")
     items.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
@@ -51,3 +54,10 @@ def test_a_stage_takes_an_empty_table(spark, corpus_dir, name, stage):
     result = stage(spark, spark.createDataFrame([], SCHEMA).limit(0), corpus_dir)
     assert result.collect() == []
     assert name == "bpe" or tuple(result.columns) == DOCUMENT_COLUMNS
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_a_stage_alone_drops_only_its_own_cases(spark, corpus_dir, name, stage):
+    result = stage(spark, read_table(spark, corpus_dir, "documents"), corpus_dir)
+    expected = Counter([*CLEAN, *PLANTED, REPEATED_ID]) - Counter(DROPPED.get(name))
+    assert Counter(row.doc_id for row in result.collect()) == expected
