@@ -1,8 +1,8 @@
 """The stored archive: loading it, merging deliveries into it and applying the feed to it.
 
-It is partitioned by month and by a hash bucket of station and day, which also spreads a station that
-reports far more than the others. A change reads only the partitions that it concerns, and rewrites
-only those in which it replaces or removes a row.
+It is partitioned by month and by a hash bucket of station and day, which also spreads a station
+that reports far more than the others. A change reads only the partitions that it concerns, and
+rewrites only those in which it replaces or removes a row.
 """
 
 from pyspark.sql import DataFrame

@@ -123,8 +123,8 @@ def fit_variogram(blocks: DataFrame, radius_m: float) -> Variogram:
     """Fit the covariance to how much blocks of one month differ by distance, over all months.
 
     Spark reduces the pairs to a few distance bins. For each trial range, nugget and sill then
-    follow from those by weighted least squares, and the best fitting range wins. The trials end with
-    the limit of an infinite range, a straight line, so the fit never rests on a bound.
+    follow from those by weighted least squares, and the best fitting range wins. The trials end
+    with the limit of an infinite range, a straight line, so the fit never rests on a bound.
     """
     bins = np.array(_semivariances(blocks, radius_m).collect(), dtype=float).reshape(-1, 4)
     distance, noise_share, semivariance, n_pairs = bins.T
