@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BATCH_BYTES = 2**22
+BATCH_BYTES = 2**20
 BATCH_ROWS = 2**13
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def utf8(text: str = "text") -> Column:
     """The bytes of a text column; null counts as empty."""
@@ -54,7 +56,18 @@ def annotate(
             columns = [pa.array(values, kind) for values, kind in zip(computed, types, strict=True)]
             yield pa.record_batch([*batch.columns[: len(kept)], *columns], names)
 
-    return source.mapInArrow(run, StructType(source.schema.fields[: len(kept)] + added.fields))
+    return map_batches(source, run, StructType(source.schema.fields[: len(kept)] + added.fields))
+
+
+def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow``, with batches of 2 MB unless the session has chosen their size.
+
+    Spark's own 64 MB are held several times over, outside the heap of the executor and again in
+    its Python worker. The size is read when the plan runs, so the session keeps the setting.
+    """
+    if rows.sparkSession.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_ARROW_BATCH_BYTES, "2000k")
+    return rows.mapInArrow(function, schema)
 
 
 def bounded(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:

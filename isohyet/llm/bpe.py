@@ -22,7 +22,6 @@ from isohyet.llm.token_automaton import TokenAutomaton
 # The endings that byte-level tokenizers split off, with the apostrophe before them.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
-_BATCH_BYTES = 2**21
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
 
@@ -104,7 +103,7 @@ def encode(
     no rows.
     """
     compute = partial(_encode_texts, tokenizer)
-    return annotate(documents, keep, [utf8()], compute, "token_ids array<int>", _BATCH_BYTES)
+    return annotate(documents, keep, [utf8()], compute, "token_ids array<int>")
 
 
 def decode(
@@ -116,7 +115,7 @@ def decode(
     bytes that are not UTF-8 become U+FFFD.
     """
     compute = partial(_decode_ids, tokenizer.labels)
-    return annotate(encoded, keep, [F.col("token_ids")], compute, "text string", _BATCH_BYTES)
+    return annotate(encoded, keep, [F.col("token_ids")], compute, "text string")
 
 
 def round_trip(
@@ -130,7 +129,7 @@ def round_trip(
     fields = "n_tokens long, ids_sha256 string, decoded_sha256 string, round_trips boolean"
     fields += ", token_ids array<int>" if ids else ""
     compute = partial(_there_and_back, tokenizer, ids)
-    return annotate(documents, keep, [utf8()], compute, fields, _BATCH_BYTES)
+    return annotate(documents, keep, [utf8()], compute, fields)
 
 
 def _there_and_back(tokenizer: Tokenizer, with_ids: bool, texts: pa.Array) -> list:

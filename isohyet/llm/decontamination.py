@@ -16,7 +16,7 @@ from isohyet.llm.spans import merge_spans, without_spans
 from isohyet.llm.words import ASCII_NON_ALPHANUMERIC, Words, split_words
 from isohyet.workspace import materialize
 
-SHARD_BYTES = 2**22
+SHARD_BYTES = 2**21
 BENCHMARK_BYTES_PER_PASS = 2**23
 
 _SPANS = "array<struct<first_word: int, n_words: int, start: int, end: int>>"

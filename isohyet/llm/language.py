@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.llm.batches import annotate, bounded, offsets, run_starts, utf8
+from isohyet.llm.batches import annotate, bounded, map_batches, offsets, run_starts, utf8
 from isohyet.llm.sampling import labelled_sample, takes_its_turn
 
 UNDETERMINED = "und"
@@ -64,7 +64,7 @@ def fit_language(
     """
     labelled = documents.where(F.col("lang").isNotNull())
     counts = labelled.where(F.col("text").isNotNull()).select(utf8().alias("text"))
-    counts = counts.mapInArrow(_document_frequencies, "feature int, n long")
+    counts = map_batches(counts, _document_frequencies, "feature int, n long")
     totals = counts.groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
     frequency = np.zeros(2**FEATURE_BITS)
     frequency[totals["feature"].to_numpy()] = totals["n"].to_numpy()

@@ -23,6 +23,7 @@ from isohyet.llm.batches import (
     annotate,
     bounded,
     carried,
+    map_batches,
     mix,
     offsets,
     ranges,
@@ -108,7 +109,8 @@ def _repeated_spans(
 def _shared_pieces(scratch: Scratch, texts: DataFrame, length: int, slack: int) -> DataFrame:
     """The pieces whose anchor occurs twice; no other can hold a repeated window."""
     runs = scratch.hold(
-        texts.mapInArrow(
+        map_batches(
+            texts,
             partial(_anchor_batches, length, slack),
             "owner binary, offset int, size int, anchor long, occurrences long",
         )
@@ -127,9 +129,8 @@ def _shared_pieces(scratch: Scratch, texts: DataFrame, length: int, slack: int)
 
 def _sorted_repeats(pieces: DataFrame, length: int) -> DataFrame:
     parts = pieces.repartition(shuffle_partitions(pieces.sparkSession), "anchor")
-    return parts.sortWithinPartitions("anchor").mapInArrow(
-        partial(_sort_anchors, length), "owner binary, start int, end int"
-    )
+    in_order = parts.sortWithinPartitions("anchor")
+    return map_batches(in_order, partial(_sort_anchors, length), "owner binary, start int, end int")
 
 
 def _digest(data: Column) -> Column:

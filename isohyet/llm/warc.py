@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from isohyet.joins import lookup_join
 from isohyet.llm import warc_format
-from isohyet.llm.batches import BATCH_BYTES, annotate, utf8
+from isohyet.llm.batches import BATCH_BYTES, annotate, map_batches, utf8
 from isohyet.sources import filesystem
 from isohyet.workspace import Scratch
 
@@ -96,9 +96,8 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataF
     ``error``. A task holds a whole compressed file, which Spark limits to 2 GB.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select("path", "content").mapInArrow(
-        partial(_decode_files, payloads), from_arrow_schema(_RECORD)
-    )
+    decode = partial(_decode_files, payloads)
+    return map_batches(files.select("path", "content"), decode, from_arrow_schema(_RECORD))
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
