@@ -30,6 +30,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 _URI_PARTS = re.compile(r"(?:[^:/?#]+:)?(?://(?:[^/?#@]*@)?([^/?#]*))?([^#]*)")
 _CAPTURE_TYPES = ("response", "revisit", "resource")
+_KIND = "record.record_type"
 _RECORD = pa.schema(
     {
         "archive": pa.string(),
@@ -106,31 +107,48 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     The records of a capture may lie in any file. A request or metadata record belongs to the
     response that it names or that names it, and metadata may also name the request. Those whose
     response is missing form a capture without one. ``original`` is the response that a revisit
-    refers to, with its ``metadata``, or null if the archives lack it. A repeated response gives a
-    repeated capture. ``records`` is read several times, so it is best stored first.
+    refers to, with its ``metadata``, or null if the archives lack it.
+
+    Records with one id are copies. Each copy of a response gives a capture, which lists only the
+    first copy of any other record, so the result grows no faster than the archives. A record
+    without an id goes by ``archive#position``. ``records`` is read several times, so it is best
+    stored first.
     """
+    own_id = F.coalesce("record_id", F.concat_ws("#", "archive", "position"))
     record = F.struct(*(name for name in records.columns if name != "error"))
-    kind = F.col("record_type")
-    responses = records.where(kind.isin(*_CAPTURE_TYPES))
+    rows, kind = records.select(own_id.alias("id"), record.alias("record")), F.col(_KIND)
+    responses = rows.where(kind.isin(*_CAPTURE_TYPES))
+    gathered = _by_capture(rows.where(kind.isin("request", "metadata")), responses)
 
-    named = responses.select(F.explode("concurrent_to").alias("id"), F.col("record_id").alias("by"))
-    naming = records.where(kind == "request").select("record_id", F.get("concurrent_to", 0))
-    owners = named.union(naming).groupBy("id").agg(F.min("by").alias("owner"))
-    companions = records.where(kind.isin("request", "metadata")).select(
-        "record_id", kind, F.get("concurrent_to", 0).alias("target"), record.alias("record")
+    # Unlike a full join, a left join and an anti join can each spread a much repeated response.
+    heads = responses.toDF("capture_id", "response")
+    answered = lookup_join(heads, gathered, "capture_id").withColumns(
+        {name: F.coalesce(name, F.array()) for name in ("requests", "metadata")}
     )
-    companions = lookup_join(companions, owners.toDF("record_id", "own_owner"), "record_id")
-    companions = lookup_join(companions, owners.toDF("target", "target_owner"), "target")
-    capture_id = F.coalesce("own_owner", "target_owner", "target", "record_id")
-    gathered = companions.groupBy(capture_id.alias("capture_id")).agg(
+    unanswered = gathered.join(heads.select("capture_id").distinct(), "capture_id", "anti")
+    captures = _with_originals(answered, _originals(responses, gathered))
+    return captures.unionByName(unanswered, allowMissingColumns=True)
+
+
+def _by_capture(companions: DataFrame, responses: DataFrame) -> DataFrame:
+    """The ``requests`` and ``metadata`` of each capture, from rows of ``id`` and ``record``."""
+    target = F.get("record.concurrent_to", 0)
+    named = responses.select(F.explode("record.concurrent_to"), "id").toDF("id", "by")
+    naming = companions.where(F.col(_KIND) == "request").select("id", target)
+    owners = named.union(naming).groupBy("id").agg(F.min("by").alias("owner"))
+
+    placed = _first_copies(companions).join(owners, "id", "left")
+    # A record that names nothing looks up its own id, so no task gets all the null keys.
+    placed = placed.withColumn("target", F.coalesce(target, "id"))
+    placed = lookup_join(placed, owners.toDF("target", "target_owner"), "target")
+    return placed.groupBy(F.coalesce("owner", "target_owner", "target").alias("capture_id")).agg(
         _records_of("request").alias("requests"), _records_of("metadata").alias("metadata")
     )
 
-    heads = responses.select(F.col("record_id").alias("capture_id"), record.alias("response"))
-    captures = heads.join(gathered, "capture_id", "full").withColumns(
-        {name: F.coalesce(name, F.array()) for name in ("requests", "metadata")}
-    )
-    return _with_originals(captures, responses.where(kind == "revisit").select("refers_to"))
+
+def _first_copies(rows: DataFrame) -> DataFrame:
+    place = F.struct("record.archive", "record.position")
+    return rows.groupBy("id").agg(F.min_by("record", place).alias("record"))
 
 
 def _records_of(record_type: str) -> Column:
@@ -140,15 +158,25 @@ def _records_of(record_type: str) -> Column:
         here, there = (F.struct(record.archive, record.position) for record in (one, other))
         return F.when(here < there, -1).when(here > there, 1).otherwise(0)
 
-    wanted = F.when(F.col("record_type") == record_type, F.col("record"))
+    wanted = F.when(F.col(_KIND) == record_type, F.col("record"))
     return F.array_sort(F.collect_list(wanted), compare)
 
 
-def _with_originals(captures: DataFrame, references: DataFrame) -> DataFrame:
-    revisited = captures.join(references.distinct().toDF("capture_id"), "capture_id", "semi")
-    place = F.struct("response.archive", "response.position")
-    originals = revisited.where("response IS NOT NULL").groupBy(F.col("capture_id").alias("source"))
-    originals = originals.agg(F.min_by(F.struct("response", "metadata"), place).alias("original"))
+def _originals(responses: DataFrame, gathered: DataFrame) -> DataFrame:
+    """Each response that is revisited, under its id as ``source``."""
+    references = responses.where(F.col(_KIND) == "revisit").select("record.refers_to").distinct()
+    original = F.struct(
+        F.col("record").alias("response"), F.coalesce("metadata", F.array()).alias("metadata")
+    )
+    return (
+        _first_copies(responses)
+        .join(references.toDF("id"), "id", "semi")
+        .join(gathered.withColumnRenamed("capture_id", "id"), "id", "left")
+        .select(F.col("id").alias("source"), original.alias("original"))
+    )
+
+
+def _with_originals(captures: DataFrame, originals: DataFrame) -> DataFrame:
     # A capture that refers to nothing looks up its own id, so no task gets all the null keys.
     is_revisit = F.col("response.record_type") == "revisit"
     source = F.coalesce(F.when(is_revisit, F.col("response.refers_to")), "capture_id")

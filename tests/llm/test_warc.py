@@ -91,6 +91,34 @@ def test_records_are_joined_across_files_in_either_direction(spark, tmp_path):
     ]
 
 
+def test_copies_of_a_capture_do_not_multiply(spark, tmp_path):
+    capture = (
+        record("request", "<request>", Concurrent_To="<a>")
+        + record("response", "<a>", b"page")
+        + record("metadata", "<notes>", Concurrent_To="<request>")
+    )
+    revisit = record("revisit", "<b>", Refers_To="<a>")
+    (tmp_path / "copies.warc").write_bytes(capture * 5000 + revisit)
+    captures = assemble_captures(read_records(spark, str(tmp_path))).select(
+        "capture_id", F.size("requests"), F.size("metadata"), "original.response.position"
+    )
+    assert Counter(captures.collect()) == {("<a>", 1, 1, None): 5000, ("<b>", 0, 0, 1): 1}
+
+
+def test_records_without_an_id_stay_apart(spark, tmp_path):
+    nameless = [record(kind, "") for kind in ("response", "response", "request", "metadata")]
+    (tmp_path / "old.warc").write_bytes(b"".join(nameless).replace(b"WARC-Record-ID: \r\n", b""))
+    captures = assemble_captures(read_records(spark, str(tmp_path))).select(
+        F.substring_index("capture_id", "/", -1), F.size("requests"), F.size("metadata")
+    )
+    assert sorted(captures.collect()) == [
+        ("old.warc#0", 0, 0),
+        ("old.warc#1", 0, 0),
+        ("old.warc#2", 1, 0),
+        ("old.warc#3", 0, 1),
+    ]
+
+
 def test_damage_is_reported_after_the_sound_records(spark, tmp_path):
     # These files are corrupted on purpose.
     sound, other = record("response", "<a>", b"sound"), record("response", "<b>", b"cut off here")
