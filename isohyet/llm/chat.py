@@ -10,9 +10,11 @@ first character is written as an HTML entity, so no text can pose as a turn and
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from isohyet.workspace import materialize
+
 BEGIN, NEXT = "<s>", "[NEXT]"
 BLOCK_MARKERS = {
     "system": ("[SYSTEM]", "[/SYSTEM]"),
@@ -33,37 +35,42 @@ _ENTITIES = {"&": "&amp;", "<": "&lt;", "[": "&#91;"}
 def format_conversations(turns: DataFrame, turns_per_example: int = TURNS_PER_EXAMPLE) -> DataFrame:
     """One example per conversation, from rows of ``conv_id``, ``turn``, ``role``, ``text``.
 
-    The result has ``conv_id``, ``part``, ``n_blocks``, ``formatted`` and ``loss_spans``: the
-    ``start`` (from 0) and ``length`` in code points of each assistant text, without any marker.
+    The result has ``conv_id``, ``part``, ``n_parts``, ``n_blocks``, ``formatted`` and
+    ``loss_spans``: the ``start`` (from 0) and ``length`` in code points of each assistant text,
+    without any marker.
 
     A null text or role is empty, and the rows without a ``conv_id`` form one conversation. Turns
     without a number come last, ties go by role and text, and a repeated row is a repeated turn.
     No text is shortened, other columns are ignored, and no rows give no examples.
 
-    An example is one row, so it must fit a task. Turns are numbered from 0, and a conversation
-    with more than ``turns_per_example`` goes on in further examples, which ``part`` counts. No turn
-    is lost; those without a number close the first part.
+    An example is one row, so it must fit a task. A conversation of more than ``turns_per_example``
+    rows goes on in further examples, which ``part`` counts from 0, and no turn is lost. Turn
+    numbers give only the order: they may have gaps, or all be equal.
     """
-    part = F.greatest(F.floor(F.col("turn") / turns_per_example), F.lit(0))
+    if turns_per_example < 1:
+        raise ValueError("turns_per_example must be positive")
     turn = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
+    # Within a struct, a null id joins like any other.
+    rows = turns.select(F.struct("conv_id").alias("conversation"), turn.alias("turn"))
+    example = ("conv_id", "part", "n_parts")
     return (
-        turns.groupBy("conv_id", part.cast("long").alias("part"))
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        _in_parts(rows, turns_per_example)
+        .withColumn("conv_id", F.col("conversation.conv_id"))
+        .groupBy(*example)
+        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
         .select(
-            "conv_id",
-            "part",
+            *example,
             F.col("turns.role").alias("roles"),
             F.transform("turns.text", escape).alias("texts"),
         )
         .withColumn("blocks", _merged_blocks(F.col("roles"), F.col("texts")))
         .select(
-            "conv_id",
-            "part",
+            *example,
             F.size("blocks").alias("n_blocks"),
             _rendered(F.col("blocks"), F.col("texts")).alias("formatted"),
             F.flatten("blocks.loss_spans").alias("loss_spans"),
@@ -111,6 +118,38 @@ def unescape(text: Column) -> Column:
     return text
 
 
+def _in_parts(rows: DataFrame, size: int) -> DataFrame:
+    """Each turn with its ``part`` and ``n_parts``. Only long conversations need to be ranked."""
+    long = materialize(rows.groupBy("conversation").count().where(F.col("count") > size))
+    short = rows.join(long, "conversation", "anti").selectExpr("*", "0L AS part", "1L AS n_parts")
+    cut = _ranked(rows.join(long, "conversation", "semi")).selectExpr(
+        "conversation", "turn", f"position div {size}", f"(n_turns + {size} - 1) div {size}"
+    )
+    return short.union(cut)
+
+
+def _ranked(rows: DataFrame) -> DataFrame:
+    """Each turn's ``position`` among the ``n_turns`` of its conversation.
+
+    A window would rank a conversation in one task. Here a sort spreads it over many, and each
+    task's run of turns is shifted by the counts of the runs before it.
+    """
+    # The last sort key lets even equal turns go to different tasks.
+    ordered = rows.withColumn("origin", F.spark_partition_id()).sort(*rows.columns, "origin")
+    numbering = {"run": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
+    numbered = materialize(ordered.withColumns(numbering))
+
+    whole, count = Window.partitionBy("conversation"), F.col("count")
+    earlier = F.sum(count).over(whole.orderBy("run")) - count
+    runs = (
+        numbered.groupBy("conversation", "run")
+        .agg(F.count("*").alias("count"), F.min("row").alias("first"))
+        .withColumns({"shift": earlier - F.col("first"), "n_turns": F.sum(count).over(whole)})
+    )
+    position = F.col("row") + F.col("shift")
+    return numbered.join(runs, ["conversation", "run"]).withColumn("position", position)
+
+
 def _merged_blocks(roles: Column, texts: Column) -> Column:
     """Fold the turns into runs of one role, keeping track of where each text will stand.
 

@@ -30,19 +30,21 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     """The turns and the trained text of each conversation, as read back from its formatted text.
 
     The parts of a long conversation are formatted and read apart, and meet only for their digest.
+    Any other conversation is digested where it was formatted.
     """
-    formatted = F.col("formatted")
+    formatted, whole = F.col("formatted"), F.col("n_parts") == 1
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     trained = F.array_join(chat.loss_texts(formatted, F.col("loss_spans")), "")
 
     def digest(text: Column) -> Column:
-        parts = F.sort_array(F.collect_list(F.struct("part", text.alias("text"))))
-        return F.sha2(F.array_join(parts["text"], ""), 256)
+        sent = F.when(whole, F.sha2(text, 256)).otherwise(text).alias("sent")
+        joined = F.array_join(F.sort_array(F.collect_list(F.struct("part", sent)))["sent"], "")
+        return F.when(whole, joined).otherwise(F.sha2(joined, 256))
 
     return (
         chat.format_conversations(turns)
         .withColumns({"turns": chat.parse_turns(formatted), "trained": trained})
-        .groupBy("conv_id")
+        .groupBy("conv_id", "n_parts")
         .agg(
             F.sum(F.size("turns")).alias("n_turns"),
             digest(F.array_join(lines, "")).alias("turns_sha256"),
@@ -51,6 +53,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
             F.sum(F.length(formatted)).alias("formatted_chars"),
             F.sum("n_blocks").alias("n_blocks"),
         )
+        .drop("n_parts")
     )
 
 

@@ -3,6 +3,7 @@
 import random
 from hashlib import sha256
 
+import pytest
 from pyspark.sql import functions as F
 
 from isohyet.llm.chat import format_conversations, loss_texts, parse_turns
@@ -90,6 +91,33 @@ def test_a_long_conversation_can_be_spread_over_examples(spark):
     assert [text for (texts,) in parts for text in texts] == [str(n) for n in range(25)]
 
 
+def test_parts_follow_the_order_of_turns_whatever_their_numbers(spark, settings):
+    numbers = {
+        1: [n * 10**12 for n in range(-3, 7)],
+        2: [n * 10**12 for n in range(35)],
+        3: [5] * 120,
+        4: [*range(15), *[None] * 15],
+        None: [None] * 21,
+    }
+    said = {key: [f"{n // 4:02}" for n in range(len(own))] for key, own in numbers.items()}
+    rows = [(key, n, "user", text) for key in said for n, text in zip(numbers[key], said[key])]
+    random.Random(0).shuffle(rows)
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        examples = format_conversations(conversations(spark, rows), turns_per_example=10)
+    texts = parse_turns(F.col("formatted"))["text"]
+    found = examples.select(F.struct("conv_id", "part", "n_parts"), texts).collect()
+    assert dict(found) == {
+        (key, start // 10, -(-len(own) // 10)): own[start : start + 10]
+        for key, own in said.items()
+        for start in range(0, len(own), 10)
+    }
+
+
+def test_an_example_has_room_for_a_turn(spark):
+    with pytest.raises(ValueError, match="positive"):
+        format_conversations(conversations(spark, []), turns_per_example=0)
+
+
 def test_a_digest_spans_all_parts_of_a_conversation(spark):
     rows = [(1, n, "assistant" if n % 3 else "user", f"é{n}") for n in range(-2, 3000)]
     said = "".join(f"{role}\n{text}\n" for *_, role, text in rows)
