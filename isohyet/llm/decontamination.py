@@ -14,7 +14,7 @@ from isohyet.llm.batches import annotate, carried, offsets, ranges, utf8
 from isohyet.llm.fm_index import NO_SYMBOL, FmIndex
 from isohyet.llm.spans import merge_spans, without_spans
 from isohyet.llm.words import ASCII_NON_ALPHANUMERIC, Words, split_words
-from isohyet.workspace import materialize
+from isohyet.workspace import Scratch, materialize
 
 SHARD_BYTES = 2**21
 BENCHMARK_BYTES_PER_PASS = 2**23
@@ -58,9 +58,10 @@ def find_contamination(
     columns are ignored, and no rows give no rows.
 
     Shards are indexed where they are read, so the corpus is not shuffled. The benchmark travels
-    to them; one above ``benchmark_bytes_per_pass`` is split and takes a pass per part.
+    to them; one above ``benchmark_bytes_per_pass`` is split and takes a pass per part. Each pass
+    stores its result for the next, and only the last of those tables outlives the call.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), utf8().alias("text"))
+    items = benchmark.select(F.col("item_id").cast("string"), utf8().alias("text")).distinct()
     benchmark_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = benchmark_bytes // benchmark_bytes_per_pass + 1
 
@@ -71,12 +72,19 @@ def find_contamination(
         F.array().cast("array<string>").alias("item_ids"),
         F.array().cast(_SPANS).alias("spans"),
     )
-    for part in range(passes):
-        share = items.where(F.pmod(F.xxhash64("item_id", "text"), passes) == part).distinct()
+
+    def searched(rows: DataFrame, part: int) -> DataFrame:
+        share = items.where(F.pmod(F.xxhash64("item_id", "text"), passes) == part)
         mark = partial(_mark_shard, _phrases(share.toArrow(), window))
         inputs = [utf8(), F.col("item_ids"), F.col("spans")]
-        source = materialize(marked) if part else marked
-        marked = annotate(source, travelling, inputs, mark, _FIELDS, shard_bytes)
+        return annotate(rows, travelling, inputs, mark, _FIELDS, shard_bytes)
+
+    with Scratch() as scratch:
+        for part in range(2, passes):
+            marked = scratch.replace(marked, searched(marked, part))
+        if passes > 1:
+            marked = materialize(searched(marked, 1))
+    marked = searched(marked, 0)
 
     n_hit = F.aggregate("spans.n_words", F.lit(0).cast("long"), lambda total, n: total + n)
     remainder = without_spans(utf8(), F.col("spans")).cast("string")

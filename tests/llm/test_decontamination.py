@@ -2,10 +2,12 @@
 
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from isohyet.llm.decontamination import find_contamination
+from isohyet.workspace import shared_folder
 from tests.llm.corpora import documents, plan_of, prose, words
 
 ITEMS = [
@@ -62,6 +64,17 @@ def test_hits_equal_brute_force(spark, options):
     assert all(len(split(row.clean_text)) == row.n_words - row.n_hit for row in found)
 
 
+def test_many_passes_leave_one_table_behind(spark):
+    def tables():
+        return set(Path(shared_folder(spark)).rglob("_SUCCESS"))
+
+    before, items = tables(), benchmark(spark, [(n, f"item {n}") for n in range(4)])
+    corpus = documents(spark, [(1, "item 0 item 1 item 2 item 3 and more")])
+    marked = find_contamination(corpus, items, benchmark_bytes_per_pass=7)
+    assert len(tables() - before) == 1
+    assert marked.select("n_hit", "item_ids").collect() == [(8, list("0123"))]
+
+
 def test_touching_windows_are_cut_out_as_one_span(spark):
     corpus = documents(spark, [(1, "Ça va: a b, C d e f! Rest a b."), (2, None)])
     marked = find_contamination(corpus, benchmark(spark, [(1, "a b c"), (2, "d e f")]), window=3)
