@@ -61,13 +61,14 @@ def top_inner_products(
     ranks, while a repeated query is asked once, with its least vector. Vectors whose products may
     not fit 64 bits are refused. Other columns are ignored, and an empty input gives no rows.
 
-    A task holds about ``block_rows`` queries and as many candidates.
+    A task holds about ``block_rows`` queries and as many candidates, even if they share one id.
     """
     if k < 1:
         raise ValueError("k must be positive")
     spark = vectors.sparkSession
     with Scratch() as scratch:
-        items = scratch.hold(_measured(_usable(vectors)))
+        numbered = _usable(vectors).withColumn("row", F.monotonically_increasing_id())
+        items = scratch.hold(_measured(numbered))
         asked = _measured(_usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")))
         # Lengths grow by a fixed ratio from band to band, so there are at most a few hundred.
         bands = items.groupBy("band").agg(F.max("length"), F.ceil(F.count("*") / block_rows))
@@ -119,7 +120,7 @@ def _search_blocks(
     )
     met = (
         items.join(bands, "band")
-        .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("n_blocks")))
+        .withColumn("block", F.pmod(F.xxhash64("row"), F.col("n_blocks")))
         .withColumn("query_block", each_of(F.lit(n_query_blocks)))
         .select(*tile, "vec_id", "vector", F.lit(None).alias("floor"))
     )

@@ -68,6 +68,20 @@ def test_odd_rows(spark):
     assert top_inner_products(alone, alone, 3).collect() == []
 
 
+def test_candidates_with_one_id_are_spread_over_blocks(spark, monkeypatch):
+    search_tile = top_k._search_tile
+
+    def checking(rows, k):
+        if rows.num_rows > 200:
+            raise AssertionError(f"a tile has {rows.num_rows} rows")
+        return search_tile(rows, k)
+
+    monkeypatch.setattr(top_k, "_search_tile", checking)
+    rows = [(0, [1, 2]), *[(7, [3, 1])] * 1000]
+    found = top_inner_products(frame(spark, rows[:1]), frame(spark, rows), 2, block_rows=100)
+    assert sorted(found.collect()) == [(0, 1, 7, 5), (0, 2, 7, 5)]
+
+
 def test_products_beyond_64_bits_are_refused(spark):
     huge = frame(spark, [(1, [2**32]), (2, [2**32])])
     with pytest.raises(ValueError, match="64 bits"):
