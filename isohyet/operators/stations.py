@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.readings import country_code, element_in
-from isohyet.joins import lookup_join
+from isohyet.joins import banded_join, lookup_join
 from isohyet.operators.inventory import active_in, station_coverage, station_element_profile
 from isohyet.operators.places import stations_with_country, stations_with_state
 from isohyet.operators.rows import label_matches, with_country_code
 from isohyet.schema import CORE_ELEMENTS
+from isohyet.sizing import fits_broadcast, is_large
 from isohyet.workspace import materialize
 
 # The coordinate that decides each hemisphere, and the sign that it has there.
@@ -113,8 +114,16 @@ def stations_with_observations(
     A station without observations keeps one row; observations of unlisted stations are dropped.
     As a left join this could neither broadcast the stations nor split a station that holds much
     of the archive. An inner join can do both, so the silent stations are added separately.
+
+    The observations are the left side: a merge join holds all right rows of a key in memory.
     """
     profiled = materialize(stations_with_inventory(with_country_code(stations), inventory))
-    reporting = observations.select("station_id").distinct()
+    reporting = observations.groupBy("station_id").count()
+    if is_large(observations.count()) and not fits_broadcast(profiled):
+        reporting = materialize(reporting)
+        observed = banded_join(observations, profiled, "station_id", reporting)
+    else:
+        observed = observations.join(profiled, "station_id")
     silent = lookup_join(profiled, reporting, "station_id", "left_anti")
-    return profiled.join(observations, "station_id").unionByName(silent, allowMissingColumns=True)
+    columns = [*profiled.columns, *observations.drop("station_id").columns]
+    return observed.select(*columns).unionByName(silent, allowMissingColumns=True)

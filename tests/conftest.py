@@ -4,7 +4,9 @@ import os
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from isohyet import sizing
 from isohyet.session import build_session
 from isohyet.sources.archive_folder import ArchiveFolder
 from tests.awkward import write_awkward_tables, write_empty_tables
@@ -49,6 +51,34 @@ def settings(spark):
     return changed
 
 
+@pytest.fixture
+def small_tasks(settings, monkeypatch):
+    """Makes a few hundred rows a large input for a session that has one shuffle partition."""
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    with settings(
+        {
+            "spark.sql.shuffle.partitions": "1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        }
+    ):
+        yield
+
+
+@pytest.fixture
+def written_plans(monkeypatch, capsys):
+    """The physical plan of every Parquet write from here on."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        writer._df.explain()
+        plans.append(capsys.readouterr().out)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def sample_tables():
     if "TEST_DATA_DIR" not in os.environ:
