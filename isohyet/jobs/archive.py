@@ -12,8 +12,9 @@ from isohyet.functions.dates import year_month
 from isohyet.jobs.history import MessageHistory
 from isohyet.operators.rows import deduplicate, with_country_code, with_year
 from isohyet.schema import OBSERVATION_COLUMNS, READING_KEY
+from isohyet.sizing import bounded_tasks, is_large
 from isohyet.sources.layouts import by_month_and_bucket, month_of
-from isohyet.sources.stored_table import StoredTable
+from isohyet.sources.stored_table import StoredTable, is_clustered
 from isohyet.workspace import Scratch
 
 # ``feed_id`` names the message that a row came from, and is null for rows from files.
@@ -29,13 +30,18 @@ def load_archive(
 ) -> StoredTable:
     """Make the observations the whole archive. Loading again replaces them; nothing doubles.
 
-    Earlier feed messages no longer count. Unless ``buckets`` says into how many partitions to cut
-    a month, the observations are counted first to find that out.
+    Earlier feed messages no longer count. The observations are counted first, to size the tasks
+    and, unless ``buckets`` says so, to find into how many partitions to cut a month. A large input
+    that already lies roughly by date, as yearly files do, is stored without a shuffle.
     """
-    buckets = buckets or _buckets_for(observations)
+    months = observations.groupBy(year_month("obs_date")).count()
+    n_rows, busiest = (n or 0 for n in months.agg(F.sum("count"), F.max("count")).first())
+    buckets = buckets or max(LEAST_BUCKETS, busiest // ROWS_PER_PARTITION + 1)
     archive = StoredTable(observations.sparkSession, table_dir)
     layout = by_month_and_bucket("obs_date", "station_id, obs_date", buckets)
-    archive.replace(_archive_rows(observations), layout)
+    with bounded_tasks(archive.spark, n_rows):
+        clustered = is_large(n_rows) and is_clustered(observations, layout)
+        archive.replace(_archive_rows(observations), layout, clustered)
     MessageHistory(archive).forget()
     return archive
 
@@ -76,19 +82,13 @@ def apply_feed(archive: StoredTable, feed: DataFrame) -> None:
     even across calls, and applying them again changes nothing.
     """
     history = MessageHistory(archive)
-    with Scratch() as scratch:
+    with bounded_tasks(archive.spark, feed.count()), Scratch() as scratch:
         deciding = scratch.hold(history.deciding(feed))
         history.record(deciding)
         changes = deciding.transform(with_year).transform(with_country_code)
         archive.upsert(changes, READING_KEY, keep=~F.col("withdrawn"))
 
 
-def _buckets_for(observations: DataFrame) -> int:
-    months = observations.groupBy(year_month("obs_date")).count()
-    busiest = months.agg(F.max("count")).first()[0] or 0
-    return max(LEAST_BUCKETS, busiest // ROWS_PER_PARTITION + 1)
-
-
 def _archive_rows(observations: DataFrame) -> DataFrame:
     keyed = observations.transform(with_year).transform(with_country_code)
     return keyed.withColumn("feed_id", F.lit(None).cast("long")).select(*ARCHIVE_COLUMNS)

@@ -9,7 +9,7 @@ read before a change stays valid after it.
 import json
 import re
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +17,17 @@ from pyspark.sql.types import StructType
 
 from isohyet.joins import filter_by_key
 from isohyet.session import no_rows
+from isohyet.sizing import bounded_tasks, is_large
 from isohyet.sources import filesystem
+from isohyet.workspace import materialized_briefly
 
 Partition = int | None
 
+# The most changed keys that are sent to the stored rows at once.
+MAX_BROADCAST_KEYS = 400_000
+# Rows that would make smaller files than this, on average, are gathered by partition first.
+LEAST_ROWS_PER_FILE = 25_000
+
 _PART = "part"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -80,21 +87,20 @@ class StoredTable:
         partitions = rows.selectExpr(self._state["partition_by"]).distinct()
         return {row[0] for row in partitions.collect()}
 
-    def replace(self, rows: DataFrame, partition_by: str) -> None:
-        """Make ``rows`` the whole table, whether or not there is one yet."""
+    def replace(self, rows: DataFrame, partition_by: str, clustered: bool = False) -> None:
+        """Make ``rows`` the whole table, whether or not there is one yet.
+
+        Rows that are ``clustered`` (see :func:`is_clustered`) are written without a shuffle.
+        """
         schema = rows.schema.toNullable().json()
-        folders = self._write(rows, partition_by)
+        folders = self._write(rows, partition_by, clustered)
         self._commit(schema=schema, partition_by=partition_by, folders=folders)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[Partition], batch: int = -1
     ) -> None:
         """Drop the given partitions and add ``rows``, in one step."""
-        kept = {
-            folder: partition
-            for folder, partition in self._state["folders"].items()
-            if partition not in partitions
-        }
+        kept = self._folders_outside(partitions)
         written = self._write(rows, self._state["partition_by"])
         self._commit(folders=kept | written, last_batch=max(batch, self.last_batch))
 
@@ -118,11 +124,20 @@ class StoredTable:
         A change for which ``keep`` is not true only deletes. The key must determine the partition.
         Only the partitions that hold a changed key are rewritten; new keys are appended.
         """
-        partitions = self.partitions_of(self._stored_matches(changes, keys))
-        stored = self.read(partitions)
-        added = changes if keep is None else changes.where(keep)
-        unchanged = filter_by_key(stored, changes, keys, "anti")
-        self.replace_partitions(unchanged.union(added.select(*stored.columns)), partitions)
+        offered = self._rows_per_partition(changes) if self.partitions else {}
+        searched = {partition: offered[partition] for partition in self.partitions & set(offered)}
+        stored = self.read(searched)
+        added = (changes if keep is None else changes.where(keep)).select(*stored.columns)
+        n_stored = stored.count() if searched else 0
+        with bounded_tasks(self.spark, n_stored + sum(offered.values())):
+            if is_large(n_stored):
+                partitions, written = self._rewrite_without(changes, keys, searched)
+                written |= self._write(added, self._state["partition_by"])
+                self._commit(folders=self._folders_outside(partitions) | written)
+            else:
+                partitions = self.partitions_of(filter_by_key(stored, changes, keys, "semi"))
+                unchanged = filter_by_key(self.read(partitions), changes, keys, "anti")
+                self.replace_partitions(unchanged.union(added), partitions)
 
     def unused_folders(self) -> list[str]:
         """Folders that this version does not use, for a retention policy to expire by age.
@@ -147,11 +162,50 @@ class StoredTable:
         searched = self.partitions_of(rows) if self.partitions else ()
         return filter_by_key(self.read(searched), rows, keys, "semi")
 
-    def _write(self, rows: DataFrame, partition_by: str) -> dict[str, Partition]:
+    def _rows_per_partition(self, rows: DataFrame) -> dict[Partition, int]:
+        return dict(rows.groupBy(F.expr(self._state["partition_by"])).count().collect())
+
+    def _rewrite_without(
+        self, changes: DataFrame, keys: Sequence[str], n_changes: Mapping[Partition, int]
+    ) -> tuple[set[Partition], dict[str, Partition]]:
+        """The partitions that hold a changed key, and uncommitted copies without those keys.
+
+        The keys go to the stored rows, for a few partitions at a time so that each broadcast is
+        bounded. A partition that alone has too many changes for that is shuffled instead.
+        """
+        partition_by = self._state["partition_by"]
+        replaced, written = set(), {}
+        placed = changes.select(*keys, F.expr(partition_by).alias(_PART))
+        relevant = placed.where(_is_among(n_changes)).sort(_PART)
+        with materialized_briefly(relevant, self.spark) as changed:
+            for batch, n_keys in _batches(n_changes):
+                sent = n_keys <= MAX_BROADCAST_KEYS
+                own = changed.where(_is_among(batch))
+                own = F.broadcast(own) if sent else own
+                touched = self.partitions_of(filter_by_key(self.read(batch), own, keys, "semi"))
+                if touched:
+                    stored = self.read(touched)
+                    unchanged = filter_by_key(stored, own, keys, "anti")
+                    clustered = sent and is_clustered(stored, partition_by)
+                    written |= self._write(unchanged, partition_by, clustered)
+                    replaced |= touched
+        return replaced, written
+
+    def _folders_outside(self, partitions: Collection[Partition]) -> dict[str, Partition]:
+        return {
+            folder: partition
+            for folder, partition in self._state["folders"].items()
+            if partition not in partitions
+        }
+
+    def _write(
+        self, rows: DataFrame, partition_by: str, clustered: bool = False
+    ) -> dict[str, Partition]:
         if partition_by not in rows.columns:
-            # Unclustered, every task would write a file into each of the many partitions.
-            rows = rows.withColumn(_PART, F.expr(partition_by)).hint("rebalance", _PART)
+            rows = rows.withColumn(_PART, F.expr(partition_by))
             partition_by = _PART
+            # Unclustered, every task would write a file into each of the many partitions.
+            rows = rows if clustered else rows.hint("rebalance", _PART)
         write = f"write=w{uuid.uuid4().hex}"
         rows.write.partitionBy(partition_by).parquet(f"{self.path}/{write}")
         return self._partition_folders(write)
@@ -180,3 +234,27 @@ class StoredTable:
         names = filesystem.child_names(self.spark, folder)
         commits = (re.fullmatch(r"([0-9]+)\.json", name) for name in names)
         return max((int(commit[1]) for commit in commits if commit), default=0)
+
+
+def is_clustered(rows: DataFrame, partition_by: str) -> bool:
+    """Whether the tasks that read ``rows`` each have enough of a partition to fill a file."""
+    files = rows.select(F.spark_partition_id().alias("task"), F.expr(partition_by).alias(_PART))
+    mean_rows = files.groupBy("task", _PART).count().agg(F.avg("count")).first()[0]
+    return (mean_rows or 0) >= LEAST_ROWS_PER_FILE
+
+
+def _is_among(partitions: Collection[Partition]) -> Column:
+    listed = F.col(_PART).isin(*(partition for partition in partitions if partition is not None))
+    return listed | F.col(_PART).isNull() if None in partitions else listed
+
+
+def _batches(n_keys: Mapping[Partition, int]) -> Iterator[tuple[set[Partition], int]]:
+    """Runs of partitions with their number of keys; only a lone partition can exceed the bound."""
+    batch, total = set(), 0
+    for partition in sorted(n_keys, key=lambda partition: partition or 0):
+        if batch and total + n_keys[partition] > MAX_BROADCAST_KEYS:
+            yield batch, total
+            batch, total = set(), 0
+        batch.add(partition)
+        total += n_keys[partition]
+    yield batch, total
