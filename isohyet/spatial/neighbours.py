@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isohyet.functions.dates import year_month
-from isohyet.functions.sphere import chord_m
+from isohyet.functions.sphere import chord_m, great_circle_m, millimetres
 from isohyet.joins import lookup_join
 from isohyet.operators.day_values import day_series
+from isohyet.sizing import bounded_tasks
 from isohyet.spatial.cubes import SLACK_M, in_cubes_around, own_cube, with_cartesian
 from isohyet.spatial.distances import PAIR_IDS
 from isohyet.spatial.radius import pairs_within
@@ -24,9 +25,13 @@ NEIGHBOUR_RADIUS_M = 20_000.0
 # Nearer neighbours weigh as much as one at this distance, so that no weight is infinite.
 LEAST_WEIGHING_DISTANCE_M = 100.0
 
+# An area with more sites than this in reach in one month is not compared site by site.
+CROWDED_SITES = 1024
+
 # Values are summarised in bins of a fraction of the tolerance; the outermost take all the rest.
 _BINS_PER_TOLERANCE, _OUTERMOST_BIN = 8, 128
 
+_AREA = ["cube", "month"]
 _SPOT_DAY = [*SPOT, "obs_date"]
 _OWN_SPOT = {"latitude_a": "latitude", "longitude_a": "longitude"}
 
@@ -111,10 +116,70 @@ def neighbour_temperature_check(
     radius_m: float = NEIGHBOUR_RADIUS_M,
     tolerance: float = 80.0,
     min_neighbours: int = 2,
+    crowded_sites: int = CROWDED_SITES,
 ) -> DataFrame:
     """The day values that differ by more than ``tolerance`` from the median of their neighbours.
 
-    That takes half of the neighbours to be off by as much on one side. Counts per area rule this
+    A site's month travels as one row to every *area*, a cube and a month, in which it may have a
+    neighbour. The medians are taken there, so no pair of stations is shuffled. Crowded areas get
+    the same result by a way that pairs only doubtful values.
+    """
+    reach = radius_m + SLACK_M
+    limits = (radius_m, tolerance, min_neighbours)
+    with bounded_tasks(observations.sparkSession, observations.count()), Scratch() as scratch:
+        months = scratch.hold(_located_months(observations, stations))
+        visits = in_cubes_around(with_cartesian(months), reach, 3 * reach).select(
+            *months.columns, "cube", (F.col("cube") == own_cube(3 * reach)).alias("at_home")
+        )
+        crowded = scratch.hold(visits.groupBy(*_AREA).count().where(F.col("count") > crowded_sites))
+        if crowded.isEmpty():
+            return materialize(_check_areas(visits, *limits))
+        in_crowds = _check_crowds(visits.join(crowded, _AREA, "semi"), scratch, *limits)
+        elsewhere = _check_areas(visits.join(crowded, _AREA, "anti"), *limits)
+        return materialize(elsewhere.union(in_crowds))
+
+
+def _check_areas(
+    visits: DataFrame, radius_m: float, tolerance: float, min_neighbours: int
+) -> DataFrame:
+    """Compare each site that is at home in an area with the others in range there, day by day."""
+    site, others = F.col("site"), F.col("others")
+
+    def is_neighbour(other: Column) -> Column:
+        distance = great_circle_m(site.latitude, site.longitude, other.latitude, other.longitude)
+        in_range = millimetres(distance) <= millimetres(F.lit(float(radius_m)))
+        return (other.station_id != site.station_id) & in_range
+
+    that_day = F.array_compact(F.transform("near", lambda values: values[F.col("day")]))
+    n = F.size(others)
+    median = (F.get(others, F.shiftright(n - 1, 1)) + F.get(others, F.shiftright(n, 1))) / 2
+    return (
+        visits.groupBy(*_AREA)
+        .agg(F.collect_list(F.struct("station_id", *SPOT, "at_home", "values")).alias("sites"))
+        .where(F.size("sites") > min_neighbours)
+        .withColumn("site", F.explode(F.filter("sites", lambda visitor: visitor.at_home)))
+        .select("month", "site.*", F.filter("sites", is_neighbour)["values"].alias("near"))
+        .select("month", "station_id", "near", F.posexplode("values").alias("day", "tmax"))
+        .where(F.col("tmax").isNotNull())
+        # As a plain column, the list would be sorted again for each mention in the filter below.
+        .withColumn("others", F.explode(F.array(F.sort_array(that_day))))
+        .where((n >= min_neighbours) & (F.abs(F.col("tmax") - median) > tolerance))
+        .select(
+            "station_id",
+            F.date_add("month", "day").alias("obs_date"),
+            "tmax",
+            median.alias("neighbour_median"),
+            n.cast("long").alias("n_neighbours"),
+        )
+    )
+
+
+def _check_crowds(
+    visits: DataFrame, scratch: Scratch, radius_m: float, tolerance: float, min_neighbours: int
+) -> DataFrame:
+    """Check the sites that are at home in crowded areas.
+
+    A failure takes half of the neighbours to be off by the tolerance on one side. Counts rule this
     out for most values without pairing any stations. Only the rest are paired, in tiles, and get
     their exact medians.
     """
@@ -125,16 +190,23 @@ def neighbour_temperature_check(
         return F.when(found < F.col("value"), found).otherwise(F.col(f"after_{position}"))
 
     median = (without_own_value("lower") + without_own_value("upper")) / 2
-    with Scratch() as scratch:
-        days = scratch.hold(_located_days(observations, stations))
-        suspects = scratch.hold(_suspect_spot_days(days, radius_m, tolerance, min_neighbours))
-        middles = scratch.hold(_middle_values(suspects, days, radius_m))
-        return materialize(
-            days.join(middles.where(F.col("n_neighbours") >= min_neighbours), _SPOT_DAY)
-            .withColumns({"tmax": F.col("value"), "neighbour_median": median})
-            .where(F.abs(F.col("tmax") - F.col("neighbour_median")) > tolerance)
-            .select("station_id", "obs_date", "tmax", "neighbour_median", "n_neighbours")
-        )
+    days = scratch.hold(
+        visits.groupBy("station_id", *SPOT, "month")
+        .agg(F.bool_or("at_home").alias("at_home"), F.first("values").alias("values"))
+        .select("*", F.posexplode("values").alias("day", "value"))
+        .withColumn("obs_date", F.date_add("month", "day"))
+        .where(F.col("value").isNotNull())
+        .select("station_id", *_SPOT_DAY, "value", "at_home")
+    )
+    suspects = scratch.hold(_suspect_spot_days(days, radius_m, tolerance, min_neighbours))
+    middles = scratch.hold(_middle_values(suspects, days, radius_m))
+    return (
+        days.where("at_home")
+        .join(middles.where(F.col("n_neighbours") >= min_neighbours), _SPOT_DAY)
+        .withColumns({"tmax": F.col("value"), "neighbour_median": median})
+        .where(F.abs(F.col("tmax") - F.col("neighbour_median")) > tolerance)
+        .select("station_id", "obs_date", "tmax", "neighbour_median", "n_neighbours")
+    )
 
 
 def _suspect_spot_days(
@@ -202,3 +274,15 @@ def _middle_values(suspects: DataFrame, days: DataFrame, radius_m: float) -> Dat
 
 def _located_days(observations: DataFrame, stations: DataFrame) -> DataFrame:
     return day_series(observations, "TMAX").join(sites_at_spots(stations), "station_id")
+
+
+def _located_months(observations: DataFrame, stations: DataFrame) -> DataFrame:
+    """One row per site and ``month``, its first date, with 31 ``values``; null on missing days."""
+    by_day = F.map_from_entries(F.collect_list(F.struct(F.dayofmonth("obs_date"), "value")))
+    values = F.array(*(F.try_element_at("by_day", F.lit(day)) for day in range(1, 32)))
+    return (
+        _located_days(observations, stations)
+        .groupBy("station_id", *SPOT, F.trunc("obs_date", "month").alias("month"))
+        .agg(by_day.alias("by_day"))
+        .select("station_id", *SPOT, "month", values.alias("values"))
+    )
