@@ -5,6 +5,7 @@ that reason it imports nothing from the package.
 """
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,9 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# About this many pairs of a node and a block are held in memory at once.
+_PAIRS_AT_ONCE = 200_000
+
 
 def clip_histograms(
     values: pd.Series, counts: pd.Series, sigmas: float, tolerance: float
@@ -70,6 +74,49 @@ def keep_spaced(tile: pd.DataFrame, chord_m: float) -> pd.DataFrame:
     return tile.loc[kept, ["station_id", "latitude", "longitude", "record_years"]]
 
 
+def krige_areas(
+    areas: pd.DataFrame,
+    *,
+    radius_m: float,
+    cube_per_distance: float,
+    leave_out: bool,
+    earth_radius_m: float,
+    **variogram: float,
+) -> Iterator[pd.DataFrame]:
+    """Krige each area's ``nodes`` from those of its ``blocks`` that are in range of them.
+
+    Nodes are laid end to end as latitude and longitude, and blocks as latitude, longitude, gauges,
+    value and side. A node with a block in range gives one row, with its area's other columns.
+    """
+    nodes = np.concatenate(areas["nodes"].to_numpy()).reshape(-1, 2)
+    blocks = np.concatenate(areas["blocks"].to_numpy()).reshape(-1, 5)
+    node_points, block_points = _unit_vectors(*nodes.T), _unit_vectors(*blocks.T[:2])
+    area = np.repeat(np.arange(len(areas)), areas["nodes"].map(len) // 2)
+    labels = areas.drop(columns=["nodes", "blocks"])
+    for node, block in _pairs_in_areas(area, areas["blocks"].map(len).to_numpy() // 5):
+        chord = np.linalg.norm(node_points[node] - block_points[block], axis=1)
+        distance = 2 * earth_radius_m * np.arcsin((chord / 2).clip(max=1))
+        near = np.flatnonzero(np.floor(distance * 1000 + 0.5) <= np.floor(radius_m * 1000 + 0.5))
+        if leave_out:
+            near = near[(nodes[node[near]] != blocks[block[near], :2]).any(axis=1)]
+        if not len(near):
+            continue
+        node, block, distance = node[near], block[near], distance[near]
+        n_gauges, value, side = blocks[block, 2:].T
+        side = side * 2 ** np.floor(np.log2((distance * cube_per_distance / side).clip(min=1)))
+        cube = np.floor((block_points[block] + 1) * earth_radius_m / side[:, None])
+        keys = np.column_stack([node, side, cube])
+        owner, merged = _merge_blocks(keys, block_points[block], n_gauges, value)
+        served, starts = np.unique(owner, return_index=True)
+        found = labels.iloc[area[served]].reset_index(drop=True)
+        found[["latitude", "longitude"]] = nodes[served]
+        found["n_stations"] = np.add.reduceat(merged[:, 2], starts).astype("int64")
+        systems = pd.Series(np.split(merged.ravel(), 4 * starts[1:]))
+        position = found["latitude"], found["longitude"]
+        solution = solve_kriging(*position, systems, earth_radius_m=earth_radius_m, **variogram)
+        yield found.join(solution)
+
+
 def solve_kriging(
     latitude: pd.Series,
     longitude: pd.Series,
@@ -112,6 +159,32 @@ def solve_kriging(
     return pd.DataFrame({"estimate": estimate, "variance": variance.clip(min=0)})
 
 
+def _pairs_in_areas(area: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The index of each node beside that of every block of its ``area``, some nodes at a time."""
+    n_blocks, first_block = sizes[area], (sizes.cumsum() - sizes)[area]
+    cuts = np.flatnonzero(np.diff(n_blocks.cumsum() // _PAIRS_AT_ONCE)) + 1
+    for nodes in np.split(np.arange(len(area)), cuts):
+        n = n_blocks[nodes]
+        offsets = np.repeat(first_block[nodes] - (n.cumsum() - n), n)
+        yield np.repeat(nodes, n), offsets + np.arange(n.sum())
+
+
+def _merge_blocks(
+    keys: np.ndarray, points: np.ndarray, n_gauges: np.ndarray, value: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pool the blocks with equal ``keys``, of which the first is the node, in order of node.
+
+    Returns each pool's node, and its latitude, longitude, gauges and mean value.
+    """
+    order = np.lexsort(keys.T[::-1])
+    keys = keys[order]
+    starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1)])
+    parts = np.column_stack([points, n_gauges, n_gauges * value])[order]
+    x, y, z, n, total = np.add.reduceat(parts, starts).T
+    centre = np.degrees([np.arctan2(z, np.hypot(x, y)), np.arctan2(y, x)])
+    return keys[starts, 0].astype(int), np.column_stack([*centre, n, total / n])
+
+
 def _unit_vectors(latitude: np.ndarray, longitude: np.ndarray) -> np.ndarray:
     lat, lon = np.radians(latitude), np.radians(longitude)
     return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=-1)

@@ -13,14 +13,23 @@ import math
 from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isohyet.functions.dates import days_in_month
 from isohyet.functions.sphere import EARTH_RADIUS_M
-from isohyet.kernels import solve_kriging
+from isohyet.kernels import krige_areas
 from isohyet.operators.day_values import monthly_means
-from isohyet.spatial.cubes import AXES, centre_of_points, own_cube, with_cartesian
+from isohyet.session import shuffle_partitions
+from isohyet.sizing import bounded_tasks, is_large
+from isohyet.spatial.cubes import (
+    AXES,
+    SLACK_M,
+    centre_of_points,
+    in_cubes_around,
+    own_cube,
+    with_cartesian,
+)
 from isohyet.spatial.radius import pairs_within
 from isohyet.spatial.sites import SPOT, station_sites
 from isohyet.workspace import materialize
@@ -30,6 +39,10 @@ _BLOCKS_PER_STEP = 8
 # A merged cube is at most this share of its distance from the node wide.
 _CUBE_PER_DISTANCE = 0.5
 _LAG_BINS = 16
+# Nodes are solved together in cubes this many radii wide.
+_AREA_PER_RADIUS = 2
+# Pairs of blocks are summed where they are formed, so large tiles cost little and save copies.
+_TILE_BLOCKS = 8192
 # Fewer errors than this say too little to correct the model by.
 _LEAST_TRIALS = 30
 
@@ -67,7 +80,10 @@ def kriged_rainfall_grid(
     )
     block_m = math.radians(step_degrees) * EARTH_RADIUS_M / _BLOCKS_PER_STEP
     nodes = grid_nodes(observations.sparkSession, step_degrees)
-    return interpolate_totals(gauges, nodes, block_m, radius_m)
+    n_rows = observations.count()
+    with bounded_tasks(observations.sparkSession, n_rows):
+        grid = interpolate_totals(gauges, nodes, block_m, radius_m)
+        return materialize(grid) if is_large(n_rows) else grid
 
 
 def interpolate_totals(
@@ -80,8 +96,8 @@ def interpolate_totals(
     """
     blocks = materialize(gauge_blocks(gauges.withColumn("value", F.sqrt("value")), block_m))
     variogram = fit_variogram(blocks, radius_m)
-    others = pairs_within(blocks, blocks, radius_m, _MONTH, tiled=True).where("block_a != block_b")
-    trials = _squared(_solve(others, variogram)).join(blocks, [*_MONTH, *SPOT])
+    from_others = _solve(blocks, blocks, variogram, radius_m, leave_out=True)
+    trials = _squared(from_others).join(blocks, [*_MONTH, *SPOT])
     floor, factor = _error_line(trials.withColumn("error", F.expr("estimate - value * value")))
     calibrated = F.sqrt(floor + factor * F.col("standard_error") ** 2)
     totals = _squared(krige(blocks, nodes, variogram, radius_m))
@@ -154,7 +170,7 @@ def krige(blocks: DataFrame, nodes: DataFrame, variogram: Variogram, radius_m: f
 
     The standard error is that of a gauge placed at the node, so it includes the nugget.
     """
-    return _solve(pairs_within(blocks, nodes, radius_m), variogram)
+    return _solve(blocks, nodes, variogram, radius_m)
 
 
 def _squared(roots: DataFrame) -> DataFrame:
@@ -183,44 +199,53 @@ def _error_line(trials: DataFrame) -> tuple[float, float]:
     return max(float(mean_found - slope * mean_expected), 0.0), slope
 
 
-def _solve(pairs: DataFrame, variogram: Variogram) -> DataFrame:
-    """Solve one system per month and node, from the pairs of a block ``a`` and a node ``b``."""
-    model = {"earth_radius_m": EARTH_RADIUS_M, **asdict(variogram)}
-    solve = F.pandas_udf(
-        lambda *columns: solve_kriging(*columns, **model), "estimate double, variance double"
-    )
-    block = F.array("latitude_a", "longitude_a", "n_gauges", "value")
+def _solve(
+    blocks: DataFrame,
+    nodes: DataFrame,
+    variogram: Variogram,
+    radius_m: float,
+    leave_out: bool = False,
+) -> DataFrame:
+    """Solve one system per month and node.
+
+    The nodes of a cube share one list of the blocks in reach of it, so a block is shuffled a few
+    times, not once for every node that it serves. With ``leave_out`` the nodes are the blocks
+    themselves, each estimated for its own month from the others.
+    """
+
+    def end_to_end(*columns: str) -> Column:
+        return F.flatten(F.collect_list(F.array(*columns)))
+
+    reach = radius_m + SLACK_M
+    side = reach * _AREA_PER_RADIUS
+    area = ["cube", *_MONTH]
+    on = area if leave_out else ["cube"]
+    known = in_cubes_around(with_cartesian(blocks), reach, side).groupBy(*area)
+    wanted = with_cartesian(nodes).withColumn("cube", own_cube(side)).groupBy(*on)
+    model = {
+        "radius_m": radius_m,
+        "cube_per_distance": _CUBE_PER_DISTANCE,
+        "leave_out": leave_out,
+        "earth_radius_m": EARTH_RADIUS_M,
+        **asdict(variogram),
+    }
     return (
-        _merging_far_blocks(pairs)
-        .groupBy(*_MONTH, *SPOT)
-        .agg(
-            F.sum("n_gauges").alias("n_stations"),
-            F.flatten(F.collect_list(block)).alias("blocks"),
+        known.agg(end_to_end(*SPOT, "n_gauges", "value", "side_m").alias("blocks"))
+        .join(wanted.agg(end_to_end(*SPOT).alias("nodes")), on)
+        .repartition(shuffle_partitions(blocks.sparkSession), *area)
+        .drop("cube")
+        .mapInPandas(
+            lambda batches: (part for areas in batches for part in krige_areas(areas, **model)),
+            "obs_year int, obs_month int, latitude double, longitude double, n_stations long, "
+            "estimate double, variance double",
         )
-        .withColumn("solution", solve(*SPOT, "blocks"))
         .select(
             *_MONTH,
             *SPOT,
             "n_stations",
-            F.greatest("solution.estimate", F.lit(0.0)).alias("estimate"),
-            F.sqrt("solution.variance").alias("standard_error"),
-        )
-    )
-
-
-def _merging_far_blocks(pairs: DataFrame) -> DataFrame:
-    widest = F.col("distance_m") * _CUBE_PER_DISTANCE / F.col("side_m")
-    side = F.col("side_m") * 2 ** F.floor(F.log2(F.greatest(widest, F.lit(1.0))))
-    return (
-        pairs.toDF(*(name.removesuffix("_a") for name in pairs.columns))
-        .transform(with_cartesian)
-        .groupBy(*_MONTH, "latitude_b", "longitude_b", own_cube(side))
-        .agg(
-            *(centre.alias(f"{name}_a") for centre, name in zip(centre_of_points(), SPOT)),
-            F.sum("n_gauges").alias("n_gauges"),
-            (F.sum(F.col("value") * F.col("n_gauges")) / F.sum("n_gauges")).alias("value"),
+            F.greatest("estimate", F.lit(0.0)).alias("estimate"),
+            F.sqrt("variance").alias("standard_error"),
         )
-        .withColumnsRenamed({f"{name}_b": name for name in SPOT})
     )
 
 
@@ -231,7 +256,7 @@ def _semivariances(blocks: DataFrame, radius_m: float) -> DataFrame:
     bin of its own, at the distance that their gauges have from each other.
     """
     between = (
-        pairs_within(blocks, blocks, 2 * radius_m, _MONTH, tiled=True)
+        pairs_within(blocks, blocks, 2 * radius_m, _MONTH, tiled=True, tile_rows=_TILE_BLOCKS)
         .where(F.col("block_a") < F.col("block_b"))
         .select(
             F.floor(F.col("distance_m") * (_LAG_BINS / (2 * radius_m))).alias("lag"),

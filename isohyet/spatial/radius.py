@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.sphere import millimetres
-from isohyet.joins import tiled_join
+from isohyet.joins import TILE_ROWS, tiled_join
 from isohyet.spatial.cubes import AXES, SLACK_M, in_cubes_around, length, own_cube, with_cartesian
 from isohyet.spatial.distances import PAIR_IDS, as_side, with_pair_distance
 from isohyet.spatial.sites import station_sites
@@ -22,6 +22,7 @@ def pairs_within(
     radius_m: Column | float,
     on: Sequence[str] = (),
     tiled: bool = False,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Join rows that agree in ``on`` and whose positions are at most ``radius_m`` apart.
 
@@ -35,7 +36,10 @@ def pairs_within(
     keys = ["cube", *on]
     seekers = as_side(in_cubes_around(with_cartesian(left), reach, side), "a", keys)
     residents = as_side(with_cartesian(right).withColumn("cube", own_cube(side)), "b", keys)
-    candidates = tiled_join(seekers, residents, keys) if tiled else seekers.join(residents, keys)
+    if tiled:
+        candidates = tiled_join(seekers, residents, keys, tile_rows)
+    else:
+        candidates = seekers.join(residents, keys)
     straight_line = length(F.col(f"{axis}_a") - F.col(f"{axis}_b") for axis in AXES)
     return (
         with_pair_distance(candidates.where(straight_line <= reach))
