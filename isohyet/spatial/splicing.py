@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from isohyet.operators.day_values import station_days
 from isohyet.schema import CORE_ELEMENTS
+from isohyet.sizing import in_bounded_tasks
 from isohyet.spatial.groups import station_site_groups
 
 
@@ -30,7 +31,7 @@ def merged_site_records(
     )
     places = station_site_groups(stations, link_m).select("station_id", "group_id")
     best = F.min(F.struct(-F.col("record_days"), "station_id", "value"))
-    return (
+    merged = (
         station_days(observations)
         .select("station_id", "obs_date", F.array(*offers).alias("offers"))
         .join(places, "station_id", "left")
@@ -43,3 +44,4 @@ def merged_site_records(
             F.count("*").alias("n_stations"),
         )
     )
+    return in_bounded_tasks(merged, observations)
