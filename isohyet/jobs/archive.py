@@ -63,7 +63,7 @@ def append_delivery(archive: StoredTable, delivery: DataFrame) -> DataFrame:
     Returns each year's ``n_before``, ``n_added`` and ``n_after``, counted in the stored table.
     """
     before = archive.read()
-    with Scratch() as scratch:
+    with bounded_tasks(archive.spark, delivery.count()), Scratch() as scratch:
         offered = scratch.hold(_archive_rows(deduplicate(delivery)))
         archive.append_missing(offered, OBSERVATION_COLUMNS)
     versions = before.select("obs_year", F.lit(False).alias("after")).union(

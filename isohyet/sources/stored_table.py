@@ -113,10 +113,15 @@ class StoredTable:
 
         The key must determine the partition, and only the partitions of ``rows`` are searched.
         Asking first which stored keys are on offer lets Spark broadcast a small offer and leave
-        the stored rows where they are. ``rows`` is read several times.
+        the stored rows where they are. A large offer meets them in one join instead, so that each
+        side is shuffled once. ``rows`` is read several times.
         """
-        stored = self._stored_matches(rows, keys).select(*keys).distinct()
-        self.append(filter_by_key(rows, stored, keys, "anti"))
+        offered = self._rows_per_partition(rows) if self.partitions else {}
+        stored, n_offered = self.read(offered), sum(offered.values())
+        with bounded_tasks(self.spark, n_offered + (stored.count() if offered else 0)):
+            if n_offered <= MAX_BROADCAST_KEYS:
+                stored = filter_by_key(stored, rows, keys, "semi").select(*keys).distinct()
+            self.append(filter_by_key(rows, stored, keys, "anti"))
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
         """Replace the stored rows of every key in ``changes``; null equals null.
@@ -158,10 +163,6 @@ class StoredTable:
             raise FileNotFoundError(f"no table at {self.path}")
         return self._committed
 
-    def _stored_matches(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        searched = self.partitions_of(rows) if self.partitions else ()
-        return filter_by_key(self.read(searched), rows, keys, "semi")
-
     def _rows_per_partition(self, rows: DataFrame) -> dict[Partition, int]:
         return dict(rows.groupBy(F.expr(self._state["partition_by"])).count().collect())
 
