@@ -20,6 +20,7 @@ from isohyet.functions.readings import (
 from isohyet.operators.day_values import day_series
 from isohyet.operators.stations import station_attribute
 from isohyet.schema import CORE_ELEMENTS, WET_DAY_PRCP
+from isohyet.sizing import in_bounded_tasks
 from isohyet.workspace import materialize
 
 EULER_GAMMA = 0.5772156649
@@ -128,7 +129,7 @@ def wettest_periods(observations: DataFrame, length: int = 5) -> DataFrame:
     in_order = Window.partitionBy("station_id").orderBy("obs_date")
     days_spanned = F.datediff("obs_date", F.lag("obs_date", length - 1).over(in_order)) + 1
     wettest_and_earliest = F.struct(-F.round("total_prcp", 6), "obs_date", "total_prcp")
-    return (
+    wettest = (
         day_series(observations, "PRCP")
         .withColumn("total_prcp", F.sum("value").over(in_order.rowsBetween(1 - length, 0)))
         .withColumn("days_spanned", days_spanned)
@@ -142,6 +143,7 @@ def wettest_periods(observations: DataFrame, length: int = 5) -> DataFrame:
             F.col("period.obs_date").alias("end_date"),
         )
     )
+    return in_bounded_tasks(wettest, observations)
 
 
 def rainfall_return_levels(
