@@ -10,6 +10,7 @@ from isohyet.functions.readings import has_station_and_date, is_finite, is_measu
 from isohyet.operators.networks import in_any_network
 from isohyet.operators.rows import count_copies
 from isohyet.schema import CORE_ELEMENTS, LOST_VALUE, READING_KEY, TEMPERATURE_ELEMENTS
+from isohyet.sizing import in_bounded_tasks
 from isohyet.workspace import materialize
 
 # The days of a year fit in six 64-bit words.
@@ -48,7 +49,7 @@ def observation_flag_profile(observations: DataFrame) -> DataFrame:
     value, copies = F.col("value"), F.col("n_copies")
     missing = value.isNull() | F.isnan(value) | (value == LOST_VALUE)
     flagged = F.col("quality_flag").isNotNull()
-    return (
+    profile = (
         count_copies(observations)
         .groupBy("source_flag", "element", obs_year())
         .agg(
@@ -59,6 +60,7 @@ def observation_flag_profile(observations: DataFrame) -> DataFrame:
         )
         .withColumn("flagged_share", F.col("n_flagged") / F.col("n_rows"))
     )
+    return in_bounded_tasks(profile, observations)
 
 
 def station_year_completeness(

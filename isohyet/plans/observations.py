@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from isohyet.operators import observations, rainfall, rows
 from isohyet.plans import STUDY_COUNTRY
 from isohyet.schema import CORE_ELEMENTS
+from isohyet.sizing import in_bounded_tasks
 from isohyet.sources.tables import Tables
 
 
@@ -26,7 +27,8 @@ def temperature_years_covered(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def archive_deduplicate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The distinct observations, with how often each occurs."""
-    return rows.count_copies(Tables(spark, tables_dir).daily())
+    daily = Tables(spark, tables_dir).daily()
+    return in_bounded_tasks(rows.count_copies(daily), daily)
 
 
 def other_element_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
