@@ -62,5 +62,13 @@ def test_removal_equals_brute_force(spark, settings, length, max_anchor_bytes):
     assert comparable == Counter(brute_force(rows, length))
 
 
+def test_a_text_without_an_id_does_not_lend_its_spans_to_another(spark):
+    short = prose(1, 200)[:399]
+    rows = [(5, short), (None, f"5:{short}"), (None, f"5:{short}")]
+    found = remove_repeats(documents(spark, rows), 400).collect()
+    cuts = Counter((row.doc_id, row.n_removed, len(row.spans), bytes(row.kept)) for row in found)
+    assert cuts == {(5, 0, 0, short.encode()): 1, (None, 401, 1, b""): 2}
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
